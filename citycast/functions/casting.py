@@ -27,7 +27,7 @@ def to_int(c: Column, type_name: str = "int") -> Column:
 
 def to_date(c: Column) -> Column:
     """A real calendar date written 'yyyy-MM-dd'."""
-    return F.when(c.rlike(_ISO_DATE), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(_ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def to_type(c: Column, data_type: T.DataType) -> Column:

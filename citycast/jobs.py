@@ -17,9 +17,15 @@ from citycast.functions.time import epoch_date, epoch_hour
 from citycast.operators import diagnostics as D
 from citycast.operators import documents as docs
 from citycast.operators import geography as G
+from citycast.operators import loading
 from citycast.operators import responses as R
-from citycast.session import read_table
-from citycast.sources import html, tables
+from citycast.plans import loads
+from citycast.session import new_table_name, new_work_path, read_table
+from citycast.sinks import files, jdbc
+from citycast.sinks import tables as sinks
+from citycast.sinks.tables import ensure_table
+from citycast.sources import html, stage_csv, tables
+from citycast.streaming import appends
 
 
 # ----------------------------------------------------------------- inputs
@@ -268,3 +274,182 @@ def city_name_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_forecast_keys(spark: SparkSession, root: str) -> DataFrame:
     return D.duplicate_forecast_keys(full_rows(spark, root, extra=("run_date",)))
+
+
+# ------------------------------------------------------------ stage files
+
+def _stage_files(spark, root):
+    return read_table(spark, root, "stage_files")
+
+
+def scan_stage_csv(spark: SparkSession, root: str, layout: str = "basic") -> DataFrame:
+    return stage_csv.scan_stage_csv(_stage_files(spark, root), layout)
+
+
+def scan_skip_empty(spark: SparkSession, root: str, layout: str = "full") -> DataFrame:
+    return stage_csv.scan_skip_empty(_stage_files(spark, root), layout)
+
+
+def cast_to_sink(spark: SparkSession, root: str) -> DataFrame:
+    scanned = stage_csv.scan_stage_csv(_stage_files(spark, root), "basic")
+    return loading.cast_to_sink(scanned.filter(~F.col("_corrupt")), "basic")
+
+
+def _new_table(spark, kind, columns, partition_by=()):
+    name = new_table_name(f"citycast_{kind}")
+    ensure_table(spark, name, columns, new_work_path(spark, f"tables/{kind}"), partition_by)
+    return name
+
+
+def bulk_load_skip_file(spark: SparkSession, root: str, layout: str = "basic") -> DataFrame:
+    target = _new_table(spark, f"{layout}_load", S.LAYOUTS[layout])
+    return loading.bulk_load_skip_file(_stage_files(spark, root), target, layout).loaded
+
+
+def bulk_load_continue(spark: SparkSession, root: str, layout: str = "full") -> DataFrame:
+    target = _new_table(spark, f"{layout}_load", S.LAYOUTS[layout])
+    rejects = _new_table(spark, f"{layout}_rejects",
+                         [("file_name", S.T.StringType()), ("line_no", S.T.IntegerType()),
+                          ("line", S.T.StringType())])
+    return loading.bulk_load_continue(_stage_files(spark, root), target, rejects, layout).loaded
+
+
+def bulk_load_report(spark: SparkSession, root: str) -> DataFrame:
+    return loading.bulk_load_report(_stage_files(spark, root))
+
+
+# ------------------------------------------------------------------ sinks
+
+def write_stage_csv(spark: SparkSession, root: str) -> DataFrame:
+    path = new_work_path(spark, "stage/core")
+    files.write_stage_csv(core_rows(spark, root), path)
+    return files.read_stage_csv(spark, path, S.struct(S.CORE_COLUMNS))
+
+
+def write_by_continent(spark: SparkSession, root: str) -> DataFrame:
+    path = new_work_path(spark, "stage/by_continent")
+    rows = loads.full_rows(_landing(spark, root))
+    files.write_by_continent(rows, path)
+    back = files.read_by_continent(spark, path, S.struct(S.FULL_COLUMNS + [
+        ("route_continent", S.T.StringType())]))
+    return back.select("route_continent", "city", "date", "hour", "temperature", "country",
+                       "continent")
+
+
+def append_jdbc(spark: SparkSession, root: str) -> DataFrame:
+    """Append the basic rows twice to an empty table of a database held by this process."""
+    url = f"jdbc:derby:memory:{new_table_name('citycast')};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    rows = G.project_basic(core_rows(spark, root)).select(
+        "city", F.col("date").cast("date").alias("date"), "hour", "temperature", "windspeed",
+        "winddirection", "weathercode")
+    for _ in range(2):
+        jdbc.append_jdbc(rows, url, "weather_forecast", props,
+                         column_types="city VARCHAR(1024), hour VARCHAR(8)")
+    return jdbc.read_jdbc(spark, url, "weather_forecast", props)
+
+
+def append_atomic(spark: SparkSession, root: str) -> DataFrame:
+    """Load the latest run date onto a table already holding every earlier run."""
+    columns = S.FULL_COLUMNS + [("run_date", S.T.DateType())]
+    target = _new_table(spark, "atomic", columns, partition_by=("run_date",))
+    rows = full_rows(spark, root, extra=("run_date",)).select(*S.names(columns))
+    last = rows.agg(F.max("run_date")).first()[0]
+    earlier = sinks.append_atomic(rows.filter(F.col("run_date") < last), target)
+    latest = sinks.append_atomic(rows.filter(F.col("run_date") >= last), target)
+    return earlier.unionByName(latest)
+
+
+def upsert_latest_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Merge every forecast entry into a keyed table, then merge the same input again."""
+    columns = [("city", S.T.StringType()), ("country", S.T.StringType()),
+               ("hour", S.T.StringType()), ("response_id", S.T.LongType()),
+               ("fetched_at", S.T.TimestampType()), ("temperature", S.T.DoubleType()),
+               ("windspeed", S.T.DoubleType()), ("weathercode", S.T.IntegerType()),
+               ("continent", S.T.StringType()), ("entry_pos", S.T.IntegerType()),
+               ("date", S.T.StringType())]
+    target = _new_table(spark, "latest", columns, partition_by=("date",))
+    batch = full_rows(spark, root, extra=("fetched_at",)).select(*S.names(columns))
+    key = ["city", "country", "date", "hour"]
+    order = [F.col("fetched_at"), F.col("response_id"), -F.col("entry_pos")]
+    for _ in range(2):
+        sinks.merge_latest(batch, target, key, order, "date")
+    return spark.table(target).select("city", "country", "date", "hour", "response_id",
+                                      "fetched_at", "temperature", "windspeed", "weathercode",
+                                      "continent")
+
+
+# ------------------------------------------------------------------ loads
+
+def _landing(spark, root) -> loads.Landing:
+    return loads.Landing(_index(spark, root), _city_pages(spark, root), _responses(spark, root),
+                         tables.scan_continent_codes(spark, root),
+                         tables.scan_continent_names(spark, root))
+
+
+def basic_forecast_load(spark: SparkSession, root: str, n: int | None = 1) -> DataFrame:
+    name = new_table_name("citycast_basic")
+    return loads.basic_forecast_load(_landing(spark, root), name,
+                                     new_work_path(spark, "tables/basic"), n).rows
+
+
+def enriched_forecast_load(spark: SparkSession, root: str) -> DataFrame:
+    name = new_table_name("citycast_enriched")
+    run = loads.enriched_forecast_load(_landing(spark, root), name,
+                                       new_work_path(spark, "stage/enriched"),
+                                       new_work_path(spark, "tables/enriched"))
+    return run.rows
+
+
+def full_forecast_load(spark: SparkSession, root: str) -> DataFrame:
+    run = loads.full_forecast_load(
+        _landing(spark, root), new_table_name("citycast_full"),
+        new_table_name("citycast_full_rejects"), new_table_name("citycast_full_quarantine"),
+        new_work_path(spark, "stage/full"), new_work_path(spark, "tables/full"),
+        new_work_path(spark, "tables/full_rejects"), new_work_path(spark, "tables/full_quarantine"))
+    return run.rows
+
+
+def forecast_for_continent(spark: SparkSession, root: str, continent: str = "Asia") -> DataFrame:
+    return loads.forecast_for_continent(_landing(spark, root), continent,
+                                        new_work_path(spark, "stage/continent"))
+
+
+def route_continent_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    rows = loads.full_rows(_landing(spark, root),
+                           extra=("run_date", "country_name", "response_id"))
+    return D.route_continent_mismatch(rows).select(
+        "run_date", "country_name", "city", "response_id", "route_continent", "continent",
+        "n_rows")
+
+
+# -------------------------------------------------------------- streaming
+
+def _stream_job(spark, root, transform, columns, kind):
+    target = new_table_name(f"citycast_{kind}")
+    location = new_work_path(spark, f"tables/{kind}")
+    checkpoint = new_work_path(spark, f"checkpoints/{kind}")
+    for _ in range(2):
+        stream = appends.landed_responses(spark, root, "forecast_responses.parquet")
+        result = appends.incremental_append(spark, stream, transform, target, columns,
+                                            location, checkpoint)
+    return result
+
+
+def incremental_forecast_append(spark: SparkSession, root: str) -> DataFrame:
+    codes = tables.scan_continent_codes(spark, root)
+    out = _stream_job(spark, root, appends.full_forecast_rows(codes), appends.FULL_TARGET,
+                      "stream_full")
+    return out.select("response_id", "entry_pos", *S.names(S.FULL_COLUMNS))
+
+
+def stream_forecast_rejects(spark: SparkSession, root: str) -> DataFrame:
+    out = _stream_job(spark, root, appends.reject_rows, appends.REJECT_TARGET, "stream_rejects")
+    return out.select("response_id", "city", "run_date", "reason", "landed_at")
+
+
+def stream_basic_forecast(spark: SparkSession, root: str) -> DataFrame:
+    out = _stream_job(spark, root, appends.basic_forecast_rows, appends.BASIC_TARGET,
+                      "stream_basic")
+    return out.select("response_id", "entry_pos", "city", "date", "hour", "temperature",
+                      "windspeed", "winddirection", "weathercode")
