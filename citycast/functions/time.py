@@ -22,8 +22,9 @@ def epoch_date(seconds: Column) -> Column:
 def epoch_hour(seconds: Column) -> Column:
     """Epoch seconds as the UTC time of day 'HH:mm:ss'."""
     sod = F.pmod(seconds, F.lit(_DAY))
-    return F.format_string("%02d:%02d:%02d", (sod / 3600).cast("int"),
+    text = F.format_string("%02d:%02d:%02d", (sod / 3600).cast("int"),
                            ((sod % 3600) / 60).cast("int"), (sod % 60).cast("int"))
+    return F.when(seconds.isNotNull(), text)
 
 
 def epoch_datetime(seconds: Column) -> Column:

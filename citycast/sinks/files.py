@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV options that round-trip text exactly: '"' quoting with doubled quotes,
@@ -10,7 +11,10 @@ from pyspark.sql import types as T
 _CSV_WRITE = {"header": "true", "quote": '"', "escape": '"',
               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _CSV_READ = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
-             "mode": "FAILFAST"}
+             "mode": "FAILFAST", "emptyValue": "\u0000"}
+# The writer marks an empty text as '""' and a null as an empty field. The reader
+# returns '""' as this placeholder, turned back into empty text after the read.
+_EMPTY_TEXT = "\u0000"
 
 
 def write_stage_csv(df: DataFrame, path: str) -> None:
@@ -20,7 +24,10 @@ def write_stage_csv(df: DataFrame, path: str) -> None:
 
 def read_stage_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a stage folder written by :func:`write_stage_csv` with a declared schema."""
-    return spark.read.schema(schema).options(**_CSV_READ).csv(path)
+    df = spark.read.schema(schema).options(**_CSV_READ).csv(path)
+    cols = [F.when(F.col(f.name) == _EMPTY_TEXT, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields]
+    return df.select(*cols)
 
 
 def write_by_continent(df: DataFrame, path: str, column: str = "route_continent") -> None:

@@ -85,5 +85,10 @@ def merge_latest(batch: DataFrame, name: str, key: list[str], order: list,
                .select(*columns))
     staging = new_work_path(spark, "staging")
     winners.write.parquet(staging)
-    (spark.read.parquet(staging).select(*columns).write
-     .option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True))
+    mode_key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(mode_key)
+    spark.conf.set(mode_key, "dynamic")
+    try:
+        spark.read.parquet(staging).select(*columns).write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(mode_key, previous)

@@ -38,6 +38,7 @@ def append_new(batch: DataFrame, target: str, key: str = "response_id",
     runs = [r[0] for r in batch.select(run_column).distinct().collect()]
     if not runs:
         return
+    spark.catalog.refreshTable(target)
     table = spark.table(target)
     held = table.filter(F.col(run_column).isin(runs)).select(run_column, key).distinct()
     new = batch.join(held, [run_column, key], "left_anti")
@@ -96,4 +97,5 @@ def incremental_append(spark: SparkSession, stream: DataFrame,
     """Create the run-partitioned target if absent, run the stream, return the target."""
     ensure_table(spark, target, columns, location, partition_by=("run_date",))
     run_once_each(stream, transform, target, checkpoint)
+    spark.catalog.refreshTable(target)
     return spark.table(target)
