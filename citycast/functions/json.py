@@ -15,8 +15,12 @@ _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
 def parse_object(body: Column) -> Column:
-    """The body as a VARIANT when it is one well-formed JSON object, else null."""
-    return F.when(body.rlike(r"^\s*\{"), F.try_parse_json(body))
+    """The body as a VARIANT when it is one well-formed JSON object, else null.
+
+    The parser stops after the first complete value, so text after the closing
+    brace is ruled out separately.
+    """
+    return F.when(body.rlike(r"^\s*\{") & body.rlike(r"\}\s*$"), F.try_parse_json(body))
 
 
 def node(v: Column, path: str) -> Column:

@@ -24,7 +24,7 @@ from citycast.session import new_table_name, new_work_path, read_table
 from citycast.sinks import files, jdbc
 from citycast.sinks import tables as sinks
 from citycast.sinks.tables import ensure_table
-from citycast.sources import html, stage_csv, tables
+from citycast.sources import html, http, stage_csv, tables
 from citycast.streaming import appends
 
 
@@ -180,8 +180,16 @@ def flatten_full(spark: SparkSession, root: str, count: int = S.FULL_COUNT) -> D
     return full_rows(spark, root, count)
 
 
+def _quarantine(spark, kind, rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to a new quarantine table and return the table."""
+    columns = [(f.name, f.dataType) for f in rows.schema.fields]
+    name = _new_table(spark, kind, columns)
+    rows.write.insertInto(name)
+    return spark.table(name)
+
+
 def forecast_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return docs.forecast_rejects(_served(spark, root))
+    return _quarantine(spark, "forecast_rejects", docs.forecast_rejects(_served(spark, root)))
 
 
 def primary_condition(spark: SparkSession, root: str) -> DataFrame:
@@ -232,7 +240,7 @@ def scan_country_stats(spark: SparkSession, root: str,
 # ---------------------------------------------------------- diagnostics
 
 def failed_requests(spark: SparkSession, root: str) -> DataFrame:
-    return R.failed_requests(_responses(spark, root))
+    return _quarantine(spark, "failed_requests", R.failed_requests(_responses(spark, root)))
 
 
 def failed_runs(spark: SparkSession, root: str) -> DataFrame:
@@ -240,7 +248,7 @@ def failed_runs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def skipped_city_pages(spark: SparkSession, root: str) -> DataFrame:
-    return D.skipped_city_pages(_city_pages(spark, root))
+    return _quarantine(spark, "skipped_city_pages", D.skipped_city_pages(_city_pages(spark, root)))
 
 
 def countries_without_cities(spark: SparkSession, root: str) -> DataFrame:
@@ -453,3 +461,50 @@ def stream_basic_forecast(spark: SparkSession, root: str) -> DataFrame:
                       "stream_basic")
     return out.select("response_id", "entry_pos", "city", "date", "hour", "temperature",
                       "windspeed", "winddirection", "weathercode")
+
+
+# ---------------------------------------------------------------- fetching
+
+# Where fetch jobs send requests unless the session names a service: a closed
+# local port, so that without a configured service every request fails in transport.
+OFFLINE_BASE_URL = "http://127.0.0.1:9"
+
+
+def forecast_requests(spark: SparkSession, root: str, count: int = S.FULL_COUNT) -> DataFrame:
+    cities = html.extract_cities(_city_pages(spark, root), "skip")
+    return http.forecast_requests(cities, count)
+
+
+def _fetch_conf(spark):
+    base = spark.conf.get("citycast.fetch.baseUrl", OFFLINE_BASE_URL)
+    key = spark.conf.get("citycast.forecast.apiKey", None) or None
+    return base, key
+
+
+def http_fetch(spark: SparkSession, root: str) -> DataFrame:
+    """Fetch the forecast of every listed city row and store the responses once.
+
+    The service and key come from the session settings ``citycast.fetch.baseUrl``
+    and ``citycast.forecast.apiKey``.
+    """
+    base, key = _fetch_conf(spark)
+    requests = forecast_requests(spark, root, S.FULL_COUNT)
+    fetched = http.http_fetch(requests, base, key, require_key=False, min_interval_s=0.0,
+                              timeout_s=5.0)
+    path = new_work_path(spark, "landing/forecast_fetches")
+    fetched.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def live_daily_run(spark: SparkSession, root: str) -> DataFrame:
+    """Fetch today's index page, its countries' city pages and their forecasts, then load.
+
+    Fetched pages and responses are stored next to the stored landing tables,
+    and the basic load runs over both. A run whose index fetch fails fetches
+    nothing else; forecast requests need an API key.
+    """
+    base, key = _fetch_conf(spark)
+    return loads.live_daily_run(_landing(spark, root), base, key,
+                                new_work_path(spark, "landing/live"),
+                                new_table_name("citycast_live_basic"),
+                                new_work_path(spark, "tables/live_basic"))

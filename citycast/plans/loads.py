@@ -29,7 +29,7 @@ from citycast.operators.responses import filter_responses
 from citycast.sinks import files
 from citycast.session import new_work_path
 from citycast.sinks.tables import append_by_position, ensure_table
-from citycast.sources import html
+from citycast.sources import html, http
 
 
 @dataclass
@@ -108,11 +108,13 @@ def parse_stage_folder(spark: SparkSession, path: str, columns,
     """
     extra = [(c, T.StringType()) for c in partition_columns]
     schema = S.struct(list(columns) + [("_corrupt_record", T.StringType())] + extra)
-    parsed = (spark.read.schema(schema)
-              .options(header="true", quote='"', escape='"', multiLine="true", mode="PERMISSIVE",
-                       columnNameOfCorruptRecord="_corrupt_record")
-              .csv(path)
-              .select("*", F.col("_metadata.file_path").alias("_file")))
+    parsed = files.restore_empty_text(
+        spark.read.schema(schema)
+        .options(header="true", quote='"', escape='"', multiLine="true", mode="PERMISSIVE",
+                 columnNameOfCorruptRecord="_corrupt_record",
+                 emptyValue=files.EMPTY_TEXT_PLACEHOLDER)
+        .csv(path)
+        .select("*", F.col("_metadata.file_path").alias("_file")))
     staging = new_work_path(spark, "staging")
     parsed.write.parquet(staging)
     return spark.read.parquet(staging)
@@ -140,10 +142,7 @@ def enriched_forecast_load(land: Landing, target: str, stage_path: str,
     spark = land.index_pages.sparkSession
     ensure_table(spark, target, S.ENRICHED_TABLE, location)
     rows = enriched_rows(land)
-    (rows.write.mode("errorifexists").partitionBy("run_date")
-     .options(header="true", quote='"', escape='"', ignoreLeadingWhiteSpace="false",
-              ignoreTrailingWhiteSpace="false")
-     .csv(stage_path))
+    rows.write.mode("errorifexists").partitionBy("run_date").options(**files.CSV_WRITE).csv(stage_path)
     loaded, rejected, bad_files = load_stage_csv_skip_file(
         spark, stage_path, S.ENRICHED_TABLE, target, "run_date")
     return LoadRun(spark.table(target), D.failed_runs(land.index_pages), loaded, rejected,
@@ -202,9 +201,7 @@ def full_forecast_load(land: Landing, target: str, reject_table: str, quarantine
                   ("run_date", T.DateType()), ("reason", T.StringType())], quarantine_location)
     rows = full_rows(land)
     (rows.write.mode("errorifexists").partitionBy("route_continent")
-     .options(header="true", quote='"', escape='"', ignoreLeadingWhiteSpace="false",
-              ignoreTrailingWhiteSpace="false")
-     .csv(stage_path))
+     .options(**files.CSV_WRITE).csv(stage_path))
     stage = parse_stage_folder(spark, stage_path, S.FULL_COLUMNS, ("route_continent",))
     outputs = [stage.filter(F.col("route_continent") == c).drop("route_continent")
                for c in S.ROUTED_CONTINENTS]
@@ -223,3 +220,60 @@ def full_forecast_load(land: Landing, target: str, reject_table: str, quarantine
     return LoadRun(spark.table(target), D.failed_runs(land.index_pages), loaded, rejected_count,
                    rejected=spark.table(reject_table), quarantined=spark.table(quarantine_table))
 
+
+
+def _store(df: DataFrame, path: str) -> DataFrame:
+    """Write fetched rows once and read them back, so later steps never fetch again."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _next_ids(df: DataFrame, stored: DataFrame, id_column: str) -> DataFrame:
+    """Give fetched rows ids above every stored id."""
+    top = stored.agg(F.max(id_column)).first()[0]
+    start = (top if top is not None else -1) + 1
+    return df.withColumn(id_column, F.monotonically_increasing_id() + F.lit(start))
+
+
+def live_daily_run(land: Landing, base_url: str, api_key: str | None, landing_path: str,
+                   target: str, location: str | None = None, index_path: str = "/",
+                   n: int | None = 1, run_date=None, parallelism: int = 8) -> DataFrame:
+    """Fetch and store one run's pages and forecasts, then run the basic load over all stored rows.
+
+    The index page is fetched once; each of its countries' city page is fetched
+    with the fixed pause between country pages; each listed city's forecast
+    needs ``api_key``, checked before any forecast request is sent.
+    """
+    import datetime
+
+    spark = land.index_pages.sparkSession
+    day = run_date or datetime.datetime.now(datetime.timezone.utc).date()
+    index_request = spark.createDataFrame(
+        [(day, "index", index_path, {})],
+        "run_date date, key string, path string, params map<string,string>")
+    index = http.http_fetch(index_request, base_url, parallelism=1)
+    index = _store(_next_ids(index, land.index_pages, "fetch_id").select(
+        "fetch_id", "run_date", "fetched_at", "status", "body", "error"), f"{landing_path}/index")
+
+    countries = G.top_countries(html.extract_countries(index), n)
+    page_requests = http.city_page_requests(countries).drop("row_pos")
+    pages = http.http_fetch(page_requests, base_url, min_interval_s=http.COUNTRY_PAGE_PAUSE_S,
+                            parallelism=parallelism)
+    pages = _store(_next_ids(pages, land.city_pages, "page_id").select(
+        "page_id", F.col("key").alias("slug"), F.lit(1).alias("page_no"), "run_date",
+        "fetched_at", "status", "body", "error"), f"{landing_path}/city_pages")
+
+    cities = html.extract_cities(pages, "skip")
+    requests = http.forecast_requests(cities, S.CORE_COUNT).drop("page_id", "row_pos")
+    if not requests.isEmpty():
+        fetched = http.http_fetch(requests, base_url, api_key, require_key=True,
+                                  parallelism=parallelism)
+        responses = _store(_next_ids(fetched, land.responses, "response_id").select(
+            "response_id", F.col("key").alias("city"), F.lit(S.CORE_COUNT).alias("cnt"),
+            "run_date", "fetched_at", F.col("fetched_at").alias("landed_at"), "status", "body",
+            "error"), f"{landing_path}/responses")
+    else:
+        responses = land.responses.limit(0)
+    stored = Landing(land.index_pages.unionByName(index), land.city_pages.unionByName(pages),
+                     land.responses.unionByName(responses))
+    return basic_forecast_load(stored, target, location, n).rows

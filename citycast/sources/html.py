@@ -214,8 +214,11 @@ def extract_countries(index_pages: DataFrame) -> DataFrame:
 
 
 def parse_city_pages(city_pages: DataFrame) -> DataFrame:
-    """Outcome and raw rows of each city page's first table, each page_id once."""
-    pages = city_pages.dropDuplicates(["page_id"])
+    """Outcome and raw rows of each city page's first table, each page_id once.
+
+    Stored copies of one fetch are identical rows, so a whole-row distinct keeps one.
+    """
+    pages = city_pages.select("page_id", "slug", "page_no", "run_date", "status", "body").distinct()
     return parse_pages(pages, ["page_id", "slug", "page_no", "run_date"], None,
                        need_th=True, need_td=True)
 
