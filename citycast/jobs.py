@@ -369,7 +369,7 @@ def append_atomic(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_latest_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Merge every forecast entry into a keyed table, then merge the same input again."""
+    """Merge every forecast entry into a keyed table, keeping the latest fetch per slot."""
     columns = [("city", S.T.StringType()), ("country", S.T.StringType()),
                ("hour", S.T.StringType()), ("response_id", S.T.LongType()),
                ("fetched_at", S.T.TimestampType()), ("temperature", S.T.DoubleType()),
@@ -380,8 +380,7 @@ def upsert_latest_forecast(spark: SparkSession, root: str) -> DataFrame:
     batch = full_rows(spark, root, extra=("fetched_at",)).select(*S.names(columns))
     key = ["city", "country", "date", "hour"]
     order = [F.col("fetched_at"), F.col("response_id"), -F.col("entry_pos")]
-    for _ in range(2):
-        sinks.merge_latest(batch, target, key, order, "date")
+    sinks.merge_latest(batch, target, key, order, "date")
     return spark.table(target).select("city", "country", "date", "hour", "response_id",
                                       "fetched_at", "temperature", "windspeed", "weathercode",
                                       "continent")
@@ -437,11 +436,9 @@ def _stream_job(spark, root, transform, columns, kind):
     target = new_table_name(f"citycast_{kind}")
     location = new_work_path(spark, f"tables/{kind}")
     checkpoint = new_work_path(spark, f"checkpoints/{kind}")
-    for _ in range(2):
-        stream = appends.landed_responses(spark, root, "forecast_responses.parquet")
-        result = appends.incremental_append(spark, stream, transform, target, columns,
-                                            location, checkpoint)
-    return result
+    stream = appends.landed_responses(spark, root, "forecast_responses.parquet")
+    return appends.incremental_append(spark, stream, transform, target, columns, location,
+                                      checkpoint)
 
 
 def incremental_forecast_append(spark: SparkSession, root: str) -> DataFrame:

@@ -61,6 +61,16 @@ def listed_cities(land: Landing, n: int | None) -> DataFrame:
     return G.join_country_cities(countries, cities)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session's checkpoint folder and cut its lineage.
+
+    City rows come from parsing HTML on Python workers and feed two branches of
+    a load (the response filter and the final join); stored once, they are not
+    parsed twice, and a lost executor does not send the load back to the pages.
+    """
+    return df.checkpoint(eager=True)
+
+
 def listed_responses(land: Landing, city_rows: DataFrame) -> DataFrame:
     """Served responses whose run and exact city name some city row lists."""
     keys = city_rows.select("run_date", "city").distinct()
@@ -69,7 +79,7 @@ def listed_responses(land: Landing, city_rows: DataFrame) -> DataFrame:
 
 def basic_rows(land: Landing, n: int | None = 1) -> DataFrame:
     """Seven basic columns per (city row, response, entry), date typed as DATE."""
-    city_rows = listed_cities(land, n)
+    city_rows = materialize(listed_cities(land, n))
     core = docs.flatten_core(listed_responses(land, city_rows), S.CORE_COUNT, extra=("run_date",))
     rows = city_rows.select("run_date", "city").join(core, ["run_date", "city"])
     return rows.select("city", F.col("date").cast("date").alias("date"), "hour", "temperature",
@@ -88,7 +98,7 @@ def basic_forecast_load(land: Landing, target: str, location: str | None = None,
 
 def enriched_rows(land: Landing) -> DataFrame:
     """Basic rows of every country with the response's country code and continent by code."""
-    city_rows = listed_cities(land, None)
+    city_rows = materialize(listed_cities(land, None))
     core = docs.flatten_core(listed_responses(land, city_rows), S.CORE_COUNT, extra=("run_date",))
     joined = G.join_continent_by_code(core, land.continent_codes)
     rows = city_rows.select("run_date", "city").join(joined, ["run_date", "city"])
@@ -131,9 +141,10 @@ def load_stage_csv_skip_file(spark: SparkSession, path: str, columns, target: st
                  .groupBy("_file").agg(F.count(F.lit(1)).alias("bad_rows")))
     good = rows.join(bad_files.select("_file"), "_file", "left_anti")
     append_by_position(good.select(*S.names(columns)), target)
-    loaded = good.count()
-    rejected = rows.join(bad_files.select("_file"), "_file", "left_semi").count()
-    return loaded, rejected, bad_files
+    marked = rows.join(bad_files.select("_file", F.lit(True).alias("_rejected")), "_file", "left")
+    counts = marked.agg(F.count(F.when(F.col("_rejected").isNull(), 1)).alias("loaded"),
+                        F.count(F.when(F.col("_rejected"), 1)).alias("rejected")).first()
+    return counts["loaded"], counts["rejected"], bad_files
 
 
 def enriched_forecast_load(land: Landing, target: str, stage_path: str,
@@ -157,13 +168,14 @@ def routed_city_rows(land: Landing, continents=S.ROUTED_CONTINENTS) -> DataFrame
 
 
 def full_rows(land: Landing, continents=S.ROUTED_CONTINENTS,
-              extra: tuple[str, ...] = ()) -> DataFrame:
+              extra: tuple[str, ...] = (), routed: DataFrame | None = None) -> DataFrame:
     """The 28 full columns per (routed city row, response, entry), with ``route_continent``.
 
     ``extra`` city-row or response columns (such as run_date, country_name or
-    response_id) are carried along.
+    response_id) are carried along. ``routed`` may pass city rows already routed.
     """
-    routed = routed_city_rows(land, continents)
+    if routed is None:
+        routed = materialize(routed_city_rows(land, continents))
     full = docs.flatten_full(listed_responses(land, routed), land.continent_codes,
                              S.FULL_COUNT, extra=("run_date",))
     city_side = routed.select("run_date", "city", "route_continent",
@@ -199,7 +211,8 @@ def full_forecast_load(land: Landing, target: str, reject_table: str, quarantine
     ensure_table(spark, quarantine_table,
                  [("response_id", T.LongType()), ("city", T.StringType()),
                   ("run_date", T.DateType()), ("reason", T.StringType())], quarantine_location)
-    rows = full_rows(land)
+    routed = materialize(routed_city_rows(land))
+    rows = full_rows(land, routed=routed)
     (rows.write.mode("errorifexists").partitionBy("route_continent")
      .options(**files.CSV_WRITE).csv(stage_path))
     stage = parse_stage_folder(spark, stage_path, S.FULL_COLUMNS, ("route_continent",))
@@ -211,9 +224,10 @@ def full_forecast_load(land: Landing, target: str, reject_table: str, quarantine
     bad = staged.filter(F.col("_corrupt_record").isNotNull()).select(
         F.col("_file").alias("file"), F.col("_corrupt_record").alias("record"))
     append_by_position(bad, reject_table)
-    loaded = good.count()
-    rejected_count = spark.table(reject_table).count()
-    routed = routed_city_rows(land)
+    counts = staged.agg(F.count(F.when(F.col("_corrupt_record").isNull(), 1)).alias("loaded"),
+                        F.count(F.when(F.col("_corrupt_record").isNotNull(), 1)).alias("rejected")
+                        ).first()
+    loaded, rejected_count = counts["loaded"], counts["rejected"]
     quarantined = docs.forecast_rejects(listed_responses(land, routed))
     append_by_position(quarantined.select("response_id", "city", "run_date", "reason"),
                        quarantine_table)
