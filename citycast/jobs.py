@@ -505,3 +505,21 @@ def live_daily_run(spark: SparkSession, root: str) -> DataFrame:
                                 new_work_path(spark, "landing/live"),
                                 new_table_name("citycast_live_basic"),
                                 new_work_path(spark, "tables/live_basic"))
+
+
+# ---------------------------------------------------------------- reports
+
+def forecast_coverage_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """How complete each run's load is, from listed countries to cities with forecast rows."""
+    city_rows = loads.materialize(listed_cities(spark, root))
+    forecasts = core_rows(spark, root, S.CORE_COUNT, extra=("run_date",))
+    return D.forecast_coverage(run_countries(spark, root), city_rows, _responses(spark, root),
+                               forecasts)
+
+
+def continent_route_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and routing continent, city rows routed and full forecast rows produced."""
+    land = _landing(spark, root)
+    routed = loads.materialize(loads.routed_city_rows(land))
+    rows = loads.full_rows(land, extra=("run_date",), routed=routed)
+    return D.continent_routes(routed, rows)

@@ -106,3 +106,42 @@ def duplicate_forecast_keys(rows: DataFrame) -> DataFrame:
                  F.countDistinct("response_id").alias("n_responses"),
                  F.countDistinct("run_date").alias("n_runs"))
             .filter(F.col("n_rows") > 1))
+
+
+def forecast_coverage(countries: DataFrame, city_rows: DataFrame, responses: DataFrame,
+                      forecasts: DataFrame) -> DataFrame:
+    """Per run: countries listed, city rows and names, names served, names with forecast rows.
+
+    Each measure is aggregated per run before the runs are joined, so no city's
+    rows are ever gathered together.
+    """
+    listed = city_rows.select("run_date", "city").distinct()
+    served = (responses.filter(F.col("status") == 200).select("run_date", "city").distinct()
+              .join(listed, ["run_date", "city"], "left_semi"))
+    flattened = forecasts.select("run_date", "city").distinct()
+    per_run = [
+        countries.groupBy("run_date").agg(F.count(F.lit(1)).alias("n_countries")),
+        city_rows.groupBy("run_date").agg(F.count(F.lit(1)).alias("n_city_rows")),
+        listed.groupBy("run_date").agg(F.count(F.lit(1)).alias("n_cities")),
+        served.groupBy("run_date").agg(F.count(F.lit(1)).alias("n_served_cities")),
+        flattened.join(listed, ["run_date", "city"], "left_semi")
+        .groupBy("run_date").agg(F.count(F.lit(1)).alias("n_forecast_cities")),
+    ]
+    out = per_run[0]
+    for part in per_run[1:]:
+        out = out.join(part, "run_date", "left")
+    counts = ["n_countries", "n_city_rows", "n_cities", "n_served_cities", "n_forecast_cities"]
+    return out.select("run_date", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                                    for c in counts])
+
+
+def continent_routes(routed: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per run and routing continent: city rows routed, distinct cities, forecast rows produced."""
+    cities = (routed.groupBy("run_date", "route_continent")
+              .agg(F.count(F.lit(1)).alias("n_city_rows"),
+                   F.countDistinct("city").alias("n_cities")))
+    produced = (rows.groupBy("run_date", "route_continent")
+                .agg(F.count(F.lit(1)).alias("n_forecast_rows")))
+    return (cities.join(produced, ["run_date", "route_continent"], "left")
+            .select("run_date", "route_continent", "n_city_rows", "n_cities",
+                    F.coalesce("n_forecast_rows", F.lit(0)).cast("bigint").alias("n_forecast_rows")))

@@ -125,3 +125,27 @@ def test_routing(spark, root, parts):
     got = jobs.unrouted_cities(spark, root).toPandas()
     cols = ["run_date", "country_name", "route_continent", "n_city_rows"]
     assert bag(got, cols) == bag(g, cols)
+
+
+def test_forecast_coverage(spark, root, parts):
+    pairs = parts["chosen"].merge(parts["cities"], on=["run_date", "slug"], suffixes=("_c", ""))
+    listed = pairs[["run_date", "city"]].drop_duplicates()
+    r = parts["responses"]
+    served = r[r.status.eq(200)][["run_date", "city"]].drop_duplicates().merge(listed)
+    flattened = parts["core"][["run_date", "city"]].drop_duplicates().merge(listed)
+    want = (parts["chosen"].groupby("run_date").size().rename("n_countries").to_frame()
+            .join(pairs.groupby("run_date").size().rename("n_city_rows"))
+            .join(listed.groupby("run_date").size().rename("n_cities"))
+            .join(served.groupby("run_date").size().rename("n_served_cities"))
+            .join(flattened.groupby("run_date").size().rename("n_forecast_cities"))
+            .fillna(0).astype(int).reset_index())
+    got = jobs.forecast_coverage_by_run(spark, root).toPandas()
+    cols = ["run_date", "n_countries", "n_city_rows", "n_cities", "n_served_cities",
+            "n_forecast_cities"]
+    assert bag(got, cols) == bag(want, cols)
+
+
+def test_continent_routes_add_up(spark, root):
+    report = jobs.continent_route_report(spark, root).toPandas()
+    assert int(report.n_forecast_rows.sum()) == jobs.full_forecast_load(spark, root).count()
+    assert int(report.n_city_rows.sum()) == jobs.filter_continents(spark, root).count()
