@@ -353,7 +353,7 @@ def append_jdbc(spark: SparkSession, root: str) -> DataFrame:
         "winddirection", "weathercode")
     for _ in range(2):
         jdbc.append_jdbc(rows, url, "weather_forecast", props,
-                         column_types="city VARCHAR(1024), hour VARCHAR(8)")
+                         column_types="city VARCHAR(32672), hour VARCHAR(8)")
     return jdbc.read_jdbc(spark, url, "weather_forecast", props)
 
 

@@ -18,14 +18,28 @@ def distinct_responses(responses: DataFrame, columns=None) -> DataFrame:
     return responses.distinct()
 
 
-def filter_responses(responses: DataFrame) -> DataFrame:
+def apply_fetch_policy(fetches: DataFrame, on_error: str, what: str) -> DataFrame:
+    """Keep status-200 fetches; others give no rows (``'drop'``) or fail the job (``'fail'``)."""
+    ok = F.col("status") == 200
+    if on_error == "drop":
+        return fetches.filter(ok)
+    if on_error == "fail":
+        message = F.concat(F.lit(f"{what} fetch failed with status "),
+                           F.coalesce(F.col("status").cast("string"), F.lit("none")))
+        return fetches.filter(F.when(F.coalesce(ok, F.lit(False)), F.lit(True))
+                              .otherwise(F.raise_error(message)))
+    raise ValueError("on_error must be 'drop' or 'fail'")
+
+
+def filter_responses(responses: DataFrame, on_error: str = "drop") -> DataFrame:
     """Responses that can carry a forecast: status 200.
 
-    Any other status, or a transport failure (null status), gives no rows and is
-    never fatal for forecasts. The body is not checked here.
+    Under the forecast policy (``'drop'``) any other status, or a transport
+    failure (null status), gives no rows and is never fatal. The body is not
+    checked here.
     """
     kept = ["response_id", "city", "cnt", "run_date", "fetched_at", "body"]
-    return distinct_responses(responses.filter(F.col("status") == 200), kept)
+    return distinct_responses(apply_fetch_policy(responses, on_error, "forecast"), kept)
 
 
 def failure_class(status):

@@ -191,8 +191,14 @@ def _full_stage_schema() -> T.StructType:
 
 def forecast_for_continent(land: Landing, continent: str, stage_path: str | None = None
                            ) -> DataFrame:
-    """One continent's share of the full load, before loading, as its own stage output."""
-    rows = full_rows(land, (continent,)).filter(F.col("route_continent") == continent)
+    """One continent's share of the full load, before loading, as its own stage output.
+
+    A continent outside the six routed ones has no share and gives no rows.
+    """
+    routed = tuple(c for c in S.ROUTED_CONTINENTS if c == continent)
+    rows = full_rows(land, routed).filter(F.col("route_continent") == continent)
+    if not routed:
+        rows = rows.limit(0)
     if stage_path is None:
         return rows.select(*S.names(S.FULL_COLUMNS))
     files.write_stage_csv(rows.select(*S.names(S.FULL_COLUMNS)), stage_path)

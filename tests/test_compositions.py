@@ -149,3 +149,8 @@ def test_continent_routes_add_up(spark, root):
     report = jobs.continent_route_report(spark, root).toPandas()
     assert int(report.n_forecast_rows.sum()) == jobs.full_forecast_load(spark, root).count()
     assert int(report.n_city_rows.sum()) == jobs.filter_continents(spark, root).count()
+
+
+def test_continent_outside_the_six_has_no_share(spark, root):
+    assert jobs.forecast_for_continent(spark, root, "Antarctica").count() == 0
+    assert jobs.forecast_for_continent(spark, root, "oceania").count() == 0
