@@ -42,8 +42,10 @@ def _responses(spark, root):
     return read_table(spark, root, "forecast_responses")
 
 
-def _served(spark, root):
-    return R.filter_responses(_responses(spark, root))
+def _served(spark, root, *extra):
+    """Served responses with the columns document jobs read, and ``extra`` ones."""
+    return R.filter_responses(_responses(spark, root),
+                              columns=["response_id", "city", "body", *extra])
 
 
 def run_countries(spark: SparkSession, root: str, n: int | None = None) -> DataFrame:
@@ -60,13 +62,13 @@ def listed_cities(spark: SparkSession, root: str, n: int | None = None) -> DataF
 
 def core_rows(spark: SparkSession, root: str, count: int = S.CORE_COUNT,
               extra: tuple[str, ...] = ()) -> DataFrame:
-    return docs.flatten_core(_served(spark, root), count, extra)
+    return docs.flatten_core(_served(spark, root, *extra), count, extra)
 
 
 def full_rows(spark: SparkSession, root: str, count: int = S.FULL_COUNT,
               extra: tuple[str, ...] = ()) -> DataFrame:
     codes = tables.scan_continent_codes(spark, root)
-    return docs.flatten_full(_served(spark, root), codes, count, extra)
+    return docs.flatten_full(_served(spark, root, *extra), codes, count, extra)
 
 
 def routed_cities(spark: SparkSession, root: str) -> DataFrame:
@@ -152,7 +154,7 @@ def union_forecasts(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ documents
 
 def filter_responses(spark: SparkSession, root: str) -> DataFrame:
-    return _served(spark, root)
+    return R.filter_responses(_responses(spark, root))
 
 
 def parse_forecast(spark: SparkSession, root: str) -> DataFrame:
@@ -189,7 +191,8 @@ def _quarantine(spark, kind, rows: DataFrame) -> DataFrame:
 
 
 def forecast_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return _quarantine(spark, "forecast_rejects", docs.forecast_rejects(_served(spark, root)))
+    rejects = docs.forecast_rejects(_served(spark, root, "run_date"))
+    return _quarantine(spark, "forecast_rejects", rejects)
 
 
 def primary_condition(spark: SparkSession, root: str) -> DataFrame:

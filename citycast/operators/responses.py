@@ -31,15 +31,19 @@ def apply_fetch_policy(fetches: DataFrame, on_error: str, what: str) -> DataFram
     raise ValueError("on_error must be 'drop' or 'fail'")
 
 
-def filter_responses(responses: DataFrame, on_error: str = "drop") -> DataFrame:
-    """Responses that can carry a forecast: status 200.
+SERVED_COLUMNS = ("response_id", "city", "cnt", "run_date", "fetched_at", "body")
+
+
+def filter_responses(responses: DataFrame, on_error: str = "drop", columns=SERVED_COLUMNS
+                     ) -> DataFrame:
+    """Responses that can carry a forecast: status 200, each response_id once.
 
     Under the forecast policy (``'drop'``) any other status, or a transport
     failure (null status), gives no rows and is never fatal. The body is not
-    checked here.
+    checked here. ``columns`` names what the caller needs, so that the
+    deduplicating shuffle carries nothing else.
     """
-    kept = ["response_id", "city", "cnt", "run_date", "fetched_at", "body"]
-    return distinct_responses(apply_fetch_policy(responses, on_error, "forecast"), kept)
+    return distinct_responses(apply_fetch_policy(responses, on_error, "forecast"), list(columns))
 
 
 def failure_class(status):

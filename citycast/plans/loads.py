@@ -74,7 +74,8 @@ def materialize(df: DataFrame) -> DataFrame:
 def listed_responses(land: Landing, city_rows: DataFrame) -> DataFrame:
     """Served responses whose run and exact city name some city row lists."""
     keys = city_rows.select("run_date", "city").distinct()
-    return filter_responses(land.responses).join(keys, ["run_date", "city"], "left_semi")
+    served = filter_responses(land.responses, columns=("response_id", "city", "run_date", "body"))
+    return served.join(keys, ["run_date", "city"], "left_semi")
 
 
 def basic_rows(land: Landing, n: int | None = 1) -> DataFrame:

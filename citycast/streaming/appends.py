@@ -73,8 +73,8 @@ def basic_forecast_rows(batch: DataFrame) -> DataFrame:
 
 def reject_rows(batch: DataFrame) -> DataFrame:
     """Batch transform: documents the full check rejects, with reason and landing time."""
-    served = filter_responses(batch).join(
-        batch.select("response_id", "landed_at").distinct(), "response_id")
+    served = filter_responses(batch, columns=("response_id", "city", "run_date", "landed_at",
+                                              "body"))
     rejects = docs.forecast_rejects(served, S.FULL_COUNT, extra=("landed_at",))
     return rejects.select("response_id", "city", "reason", "landed_at", "run_date")
 
