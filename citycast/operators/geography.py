@@ -12,7 +12,7 @@ from citycast.schemas import MISSING_COLUMN_CONTINENT, ROUTED_CONTINENTS, UNKNOW
 from citycast.session import bounded_broadcast
 
 # Lookup files are dimension tables; above this many rows they are joined by shuffle.
-LOOKUP_BROADCAST_ROWS = 1_000_000
+LOOKUP_BROADCAST_ROWS = 100_000
 
 
 def run_index_fetch(index_pages: DataFrame) -> DataFrame:
