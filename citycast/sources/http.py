@@ -84,7 +84,10 @@ def _fetch_batches(batches, base_url, api_key, pause_s, timeout_s, transport, pa
                 if wait > 0:
                     time.sleep(wait)
             last = time.monotonic()
-            s, b, e = get(url, timeout_s)
+            try:
+                s, b, e = get(url, timeout_s)
+            except Exception as exc:
+                s, b, e = None, None, f"{type(exc).__name__}: {exc}"
             if e and api_key:
                 e = e.replace(api_key, "***")
             status.append(s)
