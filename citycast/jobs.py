@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from citycast import schemas as S
 from citycast.functions import text as X
-from citycast.functions.time import epoch_date, epoch_hour
 from citycast.operators import diagnostics as D
 from citycast.operators import documents as docs
 from citycast.operators import geography as G

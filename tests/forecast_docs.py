@@ -1,6 +1,5 @@
 """Forecast response rows built for tests; every body is invented."""
 
-import copy
 import datetime
 import json
 

@@ -1,6 +1,5 @@
 import datetime
 
-from pyspark.sql import functions as F
 
 from citycast.operators import diagnostics as D
 from citycast.operators import geography as G
