@@ -434,11 +434,16 @@ def route_continent_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 # -------------------------------------------------------------- streaming
 
+# Landed files per micro-batch: bounds each batch's size, and so its anti-join and write.
+STREAM_FILES_PER_BATCH = 1000
+
+
 def _stream_job(spark, root, transform, columns, kind):
     target = new_table_name(f"citycast_{kind}")
     location = new_work_path(spark, f"tables/{kind}")
     checkpoint = new_work_path(spark, f"checkpoints/{kind}")
-    stream = appends.landed_responses(spark, root, "forecast_responses.parquet")
+    stream = appends.landed_responses(spark, root, "forecast_responses.parquet",
+                                      max_files_per_trigger=STREAM_FILES_PER_BATCH)
     return appends.incremental_append(spark, stream, transform, target, columns, location,
                                       checkpoint)
 

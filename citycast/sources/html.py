@@ -193,13 +193,13 @@ def _enforce(parsed: DataFrame, fatal: tuple[str, ...], what: str, key: str) ->
     return parsed.filter(F.when(bad, F.raise_error(message)).otherwise(F.col("outcome") == OK))
 
 
-def parse_index_pages(index_pages: DataFrame) -> DataFrame:
+def parse_index_pages(index_pages: DataFrame, table_class: str = RANKING_TABLE_CLASS) -> DataFrame:
     """Outcome and raw rows of each index page's ranking table."""
-    return parse_pages(index_pages, ["fetch_id", "run_date"], RANKING_TABLE_CLASS,
+    return parse_pages(index_pages, ["fetch_id", "run_date"], table_class,
                        need_th=False, need_td=True)
 
 
-def extract_countries(index_pages: DataFrame) -> DataFrame:
+def extract_countries(index_pages: DataFrame, table_class: str = RANKING_TABLE_CLASS) -> DataFrame:
     """Ordered country names and slugs from each successful index page.
 
     The table is the first whose class has the ranking token; rows are those of
@@ -207,7 +207,8 @@ def extract_countries(index_pages: DataFrame) -> DataFrame:
     table gives no rows; a table without tbody, or a row without a data cell,
     fails the job.
     """
-    parsed = _enforce(parse_index_pages(index_pages), (NO_TBODY, BAD_ROW), "index", "fetch_id")
+    parsed = _enforce(parse_index_pages(index_pages, table_class), (NO_TBODY, BAD_ROW), "index",
+                      "fetch_id")
     name = strip_text(F.col("td"))
     return parsed.select("fetch_id", "run_date", "row_pos",
                          name.alias("country_name"), slugify(name).alias("slug"))
