@@ -31,25 +31,29 @@ def landed_responses(spark: SparkSession, folder: str, file_glob: str = "*.parqu
     return reader.parquet(folder)
 
 
-def append_new(batch: DataFrame, target: str, key: str = "response_id",
+def append_new(rows: DataFrame, runs: list, target: str, key: str = "response_id",
                run_column: str = "run_date") -> None:
-    """Append rows of responses the target does not hold yet, by column name."""
-    spark = batch.sparkSession
-    runs = [r[0] for r in batch.select(run_column).distinct().collect()]
+    """Append ``rows`` of responses the target does not hold yet, by column name.
+
+    ``runs`` are the run dates the rows may carry; only those target partitions
+    are read for the anti-join.
+    """
     if not runs:
         return
+    spark = rows.sparkSession
     spark.catalog.refreshTable(target)
     table = spark.table(target)
     held = table.filter(F.col(run_column).isin(runs)).select(run_column, key).distinct()
-    new = batch.join(held, [run_column, key], "left_anti")
+    new = rows.join(held, [run_column, key], "left_anti")
     new.select(*table.columns).write.insertInto(target)
 
 
 def run_once_each(stream: DataFrame, transform: Callable[[DataFrame], DataFrame],
-                  target: str, checkpoint: str) -> None:
+                  target: str, checkpoint: str, run_column: str = "run_date") -> None:
     """Run the stream until all landed input is consumed, appending each response once."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        append_new(transform(batch), target)
+        runs = [r[0] for r in batch.select(run_column).distinct().collect()]
+        append_new(transform(batch), runs, target, run_column=run_column)
 
     query = (stream.writeStream.foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint)
