@@ -27,7 +27,7 @@ from citycast.operators import documents as docs
 from citycast.operators import geography as G
 from citycast.operators.responses import filter_responses
 from citycast.sinks import files
-from citycast.session import new_work_path
+from citycast.session import bounded_broadcast, new_work_path
 from citycast.sinks.tables import append_by_position, ensure_table
 from citycast.sources import html, http
 
@@ -71,9 +71,34 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Listed (run, city) pairs broadcast to filter responses when at most this many;
+# beyond it the filter is a shuffle join.
+LISTED_KEYS_BROADCAST_ROWS = 1_000_000
+
+
+# City rows broadcast to meet forecast rows when at most this many; beyond it
+# both sides are shuffled on (run, city).
+CITY_ROWS_BROADCAST_ROWS = 1_000_000
+
+
+def city_side(city_rows: DataFrame) -> DataFrame:
+    """City rows as the build side of their join with forecast rows.
+
+    Forecast rows outnumber city rows by their entries; keeping them as the
+    streamed side leaves the per-entry work spread over their own partitions.
+    """
+    return bounded_broadcast(city_rows, CITY_ROWS_BROADCAST_ROWS)
+
+
 def listed_responses(land: Landing, city_rows: DataFrame) -> DataFrame:
-    """Served responses whose run and exact city name some city row lists."""
-    keys = city_rows.select("run_date", "city").distinct()
+    """Served responses whose run and exact city name some city row lists.
+
+    The listed pairs are few next to the responses; below a checked count they
+    are broadcast, so response bodies are filtered where they are read instead
+    of being shuffled to meet the pairs.
+    """
+    keys = bounded_broadcast(city_rows.select("run_date", "city").distinct(),
+                             LISTED_KEYS_BROADCAST_ROWS)
     served = filter_responses(land.responses, columns=("response_id", "city", "run_date", "body"))
     return served.join(keys, ["run_date", "city"], "left_semi")
 
@@ -82,7 +107,7 @@ def basic_rows(land: Landing, n: int | None = 1) -> DataFrame:
     """Seven basic columns per (city row, response, entry), date typed as DATE."""
     city_rows = materialize(listed_cities(land, n))
     core = docs.flatten_core(listed_responses(land, city_rows), S.CORE_COUNT, extra=("run_date",))
-    rows = city_rows.select("run_date", "city").join(core, ["run_date", "city"])
+    rows = core.join(city_side(city_rows.select("run_date", "city")), ["run_date", "city"])
     return rows.select("city", F.col("date").cast("date").alias("date"), "hour", "temperature",
                        "windspeed", "winddirection", "weathercode")
 
@@ -102,7 +127,7 @@ def enriched_rows(land: Landing) -> DataFrame:
     city_rows = materialize(listed_cities(land, None))
     core = docs.flatten_core(listed_responses(land, city_rows), S.CORE_COUNT, extra=("run_date",))
     joined = G.join_continent_by_code(core, land.continent_codes)
-    rows = city_rows.select("run_date", "city").join(joined, ["run_date", "city"])
+    rows = joined.join(city_side(city_rows.select("run_date", "city")), ["run_date", "city"])
     return rows.select("run_date", "city", F.col("date").cast("date").alias("date"), "hour",
                        "temperature", "windspeed", "winddirection", "weathercode",
                        "country", "continent")
@@ -179,9 +204,9 @@ def full_rows(land: Landing, continents=S.ROUTED_CONTINENTS,
         routed = materialize(routed_city_rows(land, continents))
     full = docs.flatten_full(listed_responses(land, routed), land.continent_codes,
                              S.FULL_COUNT, extra=("run_date",))
-    city_side = routed.select("run_date", "city", "route_continent",
-                              *[c for c in extra if c in ("country_name", "page_id", "row_pos")])
-    rows = city_side.join(full, ["run_date", "city"])
+    cities = routed.select("run_date", "city", "route_continent",
+                           *[c for c in extra if c in ("country_name", "page_id", "row_pos")])
+    rows = full.join(city_side(cities), ["run_date", "city"])
     keep = [c for c in extra if c not in S.names(S.FULL_COLUMNS)]
     return rows.select(*S.names(S.FULL_COLUMNS), "route_continent", *keep)
 
