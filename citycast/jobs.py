@@ -96,7 +96,7 @@ def join_country_cities(spark: SparkSession, root: str) -> DataFrame:
 
 def join_city_forecasts(spark: SparkSession, root: str) -> DataFrame:
     forecasts = core_rows(spark, root, S.CORE_COUNT, extra=("run_date",))
-    joined = G.join_city_forecasts(listed_cities(spark, root), forecasts)
+    joined = G.join_city_forecasts(loads.materialize(listed_cities(spark, root)), forecasts)
     return joined.select("run_date", "country_name", "city", "response_id", "entry_pos",
                          "date", "hour", "temperature")
 

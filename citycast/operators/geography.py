@@ -46,12 +46,19 @@ def join_country_cities(countries: DataFrame, cities: DataFrame) -> DataFrame:
             .select("run_date", "country_name", "slug", "page_id", "row_pos", "city", "population"))
 
 
+# City rows broadcast to meet forecast rows when at most this many.
+CITY_ROWS_BROADCAST_ROWS = 1_000_000
+
+
 def join_city_forecasts(city_rows: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Forecast rows attached to listed cities by the exact name asked for, on the same run.
 
     A name listed twice, or under two countries, gets its forecast rows twice.
+    Forecast rows are the streamed side; city rows are broadcast when a count
+    check allows, else both sides are shuffled on (run, city).
     """
-    return city_rows.join(forecasts, ["run_date", "city"], "inner")
+    cities = bounded_broadcast(city_rows, CITY_ROWS_BROADCAST_ROWS)
+    return forecasts.join(cities, ["run_date", "city"], "inner")
 
 
 def first_continent_by_code(codes: DataFrame) -> DataFrame:

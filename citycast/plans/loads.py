@@ -76,18 +76,13 @@ def materialize(df: DataFrame) -> DataFrame:
 LISTED_KEYS_BROADCAST_ROWS = 1_000_000
 
 
-# City rows broadcast to meet forecast rows when at most this many; beyond it
-# both sides are shuffled on (run, city).
-CITY_ROWS_BROADCAST_ROWS = 1_000_000
-
-
 def city_side(city_rows: DataFrame) -> DataFrame:
     """City rows as the build side of their join with forecast rows.
 
     Forecast rows outnumber city rows by their entries; keeping them as the
     streamed side leaves the per-entry work spread over their own partitions.
     """
-    return bounded_broadcast(city_rows, CITY_ROWS_BROADCAST_ROWS)
+    return bounded_broadcast(city_rows, G.CITY_ROWS_BROADCAST_ROWS)
 
 
 def listed_responses(land: Landing, city_rows: DataFrame) -> DataFrame:
