@@ -11,7 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+# Type names a VARIANT reports for JSON numbers; decimals carry their precision.
+_INTEGRAL_OR_FLOAT = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
+
+
+def _numeric(type_name: Column) -> Column:
+    return type_name.isin(*_INTEGRAL_OR_FLOAT) | type_name.startswith("DECIMAL")
 
 
 def parse_object(body: Column) -> Column:
@@ -35,27 +40,27 @@ def has(v: Column, path: str) -> Column:
 
 def is_number(v: Column, path: str) -> Column:
     """True when ``path`` holds a non-null JSON number."""
-    return F.coalesce(F.schema_of_variant(node(v, path)).rlike(_NUMERIC), F.lit(False))
+    return F.coalesce(_numeric(F.schema_of_variant(node(v, path))), F.lit(False))
 
 
 def number(v: Column, path: str) -> Column:
     """The number at ``path`` as DOUBLE; null when absent, null or not a number."""
     x = node(v, path)
-    return F.when(F.schema_of_variant(x).rlike(_NUMERIC), F.try_variant_get(x, "$", "double"))
+    return F.when(_numeric(F.schema_of_variant(x)), F.try_variant_get(x, "$", "double"))
 
 
 def whole(v: Column, path: str, type_name: str = "int") -> Column:
     """The number at ``path`` as an integer type when it is whole, else null."""
     x = node(v, path)
     d = F.try_variant_get(x, "$", "double")
-    return F.when(F.schema_of_variant(x).rlike(_NUMERIC) & (d == F.floor(d)),
+    return F.when(_numeric(F.schema_of_variant(x)) & (d == F.floor(d)),
                   F.try_variant_get(x, "$", type_name))
 
 
 def epoch(v: Column, path: str) -> Column:
     """Epoch seconds at ``path`` as BIGINT; null when absent, null or not a number."""
     x = node(v, path)
-    return F.when(F.schema_of_variant(x).rlike(_NUMERIC), F.try_variant_get(x, "$", "bigint"))
+    return F.when(_numeric(F.schema_of_variant(x)), F.try_variant_get(x, "$", "bigint"))
 
 
 def text(v: Column, path: str) -> Column:

@@ -42,7 +42,11 @@ def parse_documents(served: DataFrame) -> DataFrame:
 
 
 def rows_where(cond: Column, values: Column) -> Column:
-    """A generator giving ``values`` (an array) when ``cond`` holds, else nothing."""
+    """The array ``values`` where ``cond`` holds, else null.
+
+    Exploding it keeps rows only where ``cond`` holds, without a filter that the
+    optimizer could move below the parse.
+    """
     return F.when(cond, values)
 
 
