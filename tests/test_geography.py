@@ -77,3 +77,11 @@ def test_union_aligns_by_name(spark):
     assert G.ensure_column(a).select("continent").first()[0] == "Unknown"
     with_col = spark.createDataFrame([(None,)], "continent string")
     assert G.ensure_column(with_col).first()[0] is None
+
+
+def test_missing_lookup_file_fails_at_once(spark, scratch):
+    import pytest
+
+    from citycast.sources import tables
+    with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
+        tables.scan_continent_codes(spark, f"{scratch}/no-such-folder")
