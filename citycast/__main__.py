@@ -33,8 +33,10 @@ def main(argv: list[str]) -> int:
         return 2
     from pyspark.sql import SparkSession
 
+    from citycast import conf
+
     name, folder, output = argv
-    spark = SparkSession.builder.appName(f"citycast-{name}").getOrCreate()
+    spark = conf.apply(SparkSession.builder.appName(f"citycast-{name}")).getOrCreate()
     getattr(jobs, name)(spark, folder).write.mode("errorifexists").parquet(output)
     return 0
 
