@@ -415,7 +415,7 @@ def append_atomic(spark: SparkSession, root: str) -> DataFrame:
     columns = S.FULL_COLUMNS + [("run_date", S.T.DateType())]
     target = _new_table(spark, "atomic", columns, partition_by=("run_date",))
     rows = full_rows(spark, root, extra=("run_date",)).select(*S.names(columns))
-    last = rows.agg(F.max("run_date")).first()[0]
+    last = _responses(spark, root).agg(F.max("run_date")).first()[0]
     earlier = sinks.append_atomic(rows.filter(F.col("run_date") < last), target)
     latest = sinks.append_atomic(rows.filter(F.col("run_date") >= last), target)
     return earlier.unionByName(latest)

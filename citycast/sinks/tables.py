@@ -69,12 +69,16 @@ def merge_latest(batch: DataFrame, name: str, key: list[str], order: list,
 
     Per key the row greatest by ``order`` wins, whichever side it comes from, so
     merging in any order, in any number of batches, or twice, gives one table.
-    Only partitions of ``partition_column`` that the batch touches are read and
-    rewritten, through a staging folder.
+    The batch is staged once, since it feeds both the list of touched
+    partitions and the merge. Only partitions of ``partition_column`` that the
+    batch touches are read and rewritten, through a staging folder.
     """
     spark = batch.sparkSession
     table = spark.table(name)
     columns = table.columns
+    staged_batch = new_work_path(spark, "staging")
+    batch.select(*columns).write.parquet(staged_batch)
+    batch = spark.read.parquet(staged_batch)
     touched = batch.select(partition_column).distinct()
     current = table.join(touched, partition_column, "left_semi")
     rows = batch.select(*columns).unionByName(current)
