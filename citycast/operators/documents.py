@@ -130,15 +130,19 @@ def drop_invalid_documents(served: DataFrame, count: int = CORE_COUNT,
     return check_documents(served, count, full).select("response_id", "accepted", "kept")
 
 
-def forecast_rejects(served: DataFrame, count: int = FULL_COUNT,
-                     extra: tuple[str, ...] = ()) -> DataFrame:
-    """Documents the full check rejects, with the first reason that applies."""
-    checked = check_documents(served, count, full=True)
+def rejects_of(checked: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Rejected documents of a :func:`check_documents` result, with their reason."""
     return checked.select("response_id", "city", "run_date", *extra,
                           F.explode(rows_where(~F.col("accepted"), F.array("reason")))
                           .alias("reason"))
 
 
+def forecast_rejects(served: DataFrame, count: int = FULL_COUNT,
+                     extra: tuple[str, ...] = ()) -> DataFrame:
+    """Documents the full check rejects, with the first reason that applies."""
+    return rejects_of(check_documents(served, count, full=True), extra)
+
+
 def _core_values(e: Column) -> list[Column]:
     dt = J.epoch(e, "$.dt")
     return [
@@ -181,7 +185,12 @@ def flatten_full(served: DataFrame, codes: DataFrame, count: int = FULL_COUNT,
     The continent is looked up once per document by its country code, before the
     entries are exploded.
     """
-    docs = check_documents(served, count, full=True)
+    return flatten_checked_full(check_documents(served, count, full=True), codes, extra)
+
+
+def flatten_checked_full(docs: DataFrame, codes: DataFrame,
+                         extra: tuple[str, ...] = ()) -> DataFrame:
+    """The 28-column rows of a full :func:`check_documents` result (or a stored copy of it)."""
     doc = F.col("doc")
     per_doc = docs.select(
         "response_id", "city", *extra,

@@ -188,17 +188,33 @@ def routed_city_rows(land: Landing, continents=S.ROUTED_CONTINENTS) -> DataFrame
     return G.filter_continents(routed, continents)
 
 
+def checked_documents(land: Landing, routed: DataFrame) -> DataFrame:
+    """The full check of every listed response, stored once with its kept entries.
+
+    Rows and rejects of the full load both come from this one parse and check.
+    """
+    checked = docs.check_documents(listed_responses(land, routed), S.FULL_COUNT, full=True)
+    stored = checked.select("response_id", "city", "run_date", "doc", "kept_list", "reason",
+                            "accepted")
+    return _store(stored, new_work_path(land.index_pages.sparkSession, "staging"))
+
+
 def full_rows(land: Landing, continents=S.ROUTED_CONTINENTS,
-              extra: tuple[str, ...] = (), routed: DataFrame | None = None) -> DataFrame:
+              extra: tuple[str, ...] = (), routed: DataFrame | None = None,
+              checked: DataFrame | None = None) -> DataFrame:
     """The 28 full columns per (routed city row, response, entry), with ``route_continent``.
 
     ``extra`` city-row or response columns (such as run_date, country_name or
-    response_id) are carried along. ``routed`` may pass city rows already routed.
+    response_id) are carried along. ``routed`` may pass city rows already routed,
+    and ``checked`` their stored document check.
     """
     if routed is None:
         routed = materialize(routed_city_rows(land, continents))
-    full = docs.flatten_full(listed_responses(land, routed), land.continent_codes,
-                             S.FULL_COUNT, extra=("run_date",))
+    if checked is None:
+        full = docs.flatten_full(listed_responses(land, routed), land.continent_codes,
+                                 S.FULL_COUNT, extra=("run_date",))
+    else:
+        full = docs.flatten_checked_full(checked, land.continent_codes, extra=("run_date",))
     cities = routed.select("run_date", "city", "route_continent",
                            *[c for c in extra if c in ("country_name", "page_id", "row_pos")])
     rows = full.join(city_side(cities), ["run_date", "city"])
@@ -239,7 +255,8 @@ def full_forecast_load(land: Landing, target: str, reject_table: str, quarantine
                  [("response_id", T.LongType()), ("city", T.StringType()),
                   ("run_date", T.DateType()), ("reason", T.StringType())], quarantine_location)
     routed = materialize(routed_city_rows(land))
-    rows = full_rows(land, routed=routed)
+    checked = checked_documents(land, routed)
+    rows = full_rows(land, routed=routed, checked=checked)
     (rows.write.mode("errorifexists").partitionBy("route_continent")
      .options(**files.CSV_WRITE).csv(stage_path))
     stage = parse_stage_folder(spark, stage_path, S.FULL_COLUMNS, ("route_continent",))
@@ -255,7 +272,7 @@ def full_forecast_load(land: Landing, target: str, reject_table: str, quarantine
                         F.count(F.when(F.col("_corrupt_record").isNotNull(), 1)).alias("rejected")
                         ).first()
     loaded, rejected_count = counts["loaded"], counts["rejected"]
-    quarantined = docs.forecast_rejects(listed_responses(land, routed))
+    quarantined = docs.rejects_of(checked)
     append_by_position(quarantined.select("response_id", "city", "run_date", "reason"),
                        quarantine_table)
     return LoadRun(spark.table(target), D.failed_runs(land.index_pages), loaded, rejected_count,
