@@ -154,3 +154,18 @@ def test_continent_routes_add_up(spark, root):
 def test_continent_outside_the_six_has_no_share(spark, root):
     assert jobs.forecast_for_continent(spark, root, "Antarctica").count() == 0
     assert jobs.forecast_for_continent(spark, root, "oceania").count() == 0
+
+
+def test_full_load_quarantine_equals_rejects_of_listed_documents(spark, root):
+    from citycast.operators import documents as docs
+    from citycast.plans import loads
+    from citycast.session import new_table_name, new_work_path
+
+    land = jobs._landing(spark, root)
+    run = loads.full_forecast_load(
+        land, new_table_name("full"), new_table_name("rejects"), new_table_name("quarantine"),
+        new_work_path(spark, "stage/test"), new_work_path(spark, "tables/test_full"),
+        new_work_path(spark, "tables/test_rejects"), new_work_path(spark, "tables/test_quarantine"))
+    direct = docs.forecast_rejects(loads.listed_responses(land, loads.routed_city_rows(land)))
+    assert sorted(map(tuple, run.quarantined.collect())) == sorted(map(tuple, direct.collect()))
+    assert run.loaded_count == run.rows.count() and run.rejected_count == 0
