@@ -85,3 +85,21 @@ def test_missing_lookup_file_fails_at_once(spark, scratch):
     from citycast.sources import tables
     with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
         tables.scan_continent_codes(spark, f"{scratch}/no-such-folder")
+
+
+def test_scan_lookup_csv_keeps_text_and_file_order(spark, scratch):
+    import os
+
+    import pytest
+
+    from citycast.sources import tables
+    # A small lookup file made up for the test.
+    folder = os.path.join(scratch, "lookup")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "codes.csv"), "w") as f:
+        f.write("cca2,Continent,note\nNV,Europe,x\nNA,Africa,\nNV,,dup\nna,Asia,\"a, b\"\n")
+    df = tables.scan_lookup_csv(spark, folder, ["cca2", "Continent"])
+    assert [tuple(r) for r in df.orderBy("row_pos").collect()] == [
+        (0, "NV", "Europe"), (1, "NA", "Africa"), (2, "NV", None), (3, "na", "Asia")]
+    with pytest.raises(Exception):
+        tables.scan_lookup_csv(spark, folder, ["cca2", "missing"]).collect()
