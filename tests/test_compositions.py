@@ -169,3 +169,17 @@ def test_full_load_quarantine_equals_rejects_of_listed_documents(spark, root):
     direct = docs.forecast_rejects(loads.listed_responses(land, loads.routed_city_rows(land)))
     assert sorted(map(tuple, run.quarantined.collect())) == sorted(map(tuple, direct.collect()))
     assert run.loaded_count == run.rows.count() and run.rejected_count == 0
+
+
+def test_full_load_with_nothing_to_load_is_a_no_op(spark, root):
+    from citycast.plans import loads
+    from citycast.session import new_table_name, new_work_path
+
+    land = jobs._landing(spark, root)
+    land.responses = land.responses.limit(0)
+    run = loads.full_forecast_load(
+        land, new_table_name("full"), new_table_name("rejects"), new_table_name("quarantine"),
+        new_work_path(spark, "stage/empty"), new_work_path(spark, "tables/empty_full"),
+        new_work_path(spark, "tables/empty_rejects"), new_work_path(spark, "tables/empty_q"))
+    assert run.rows.count() == 0 and run.loaded_count == 0 and run.rejected_count == 0
+    assert len(run.rows.columns) == 28
