@@ -63,3 +63,23 @@ def test_index_pages(spark, data_dir, folder):
     got = [tuple(r) for r in jobs.extract_countries(spark, root)
            .select("fetch_id", "row_pos", "country_name").collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_skipped_city_page_reasons(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    pages = read_table(spark, root, "city_pages").select("page_id", "status", "body").distinct().collect()
+    want = {}
+    for p in pages:
+        if p.status != 200:
+            want[p.page_id] = "fetch_failed"
+            continue
+        outcome, rows = rows_of(p.body, None)
+        if outcome != "ok":
+            want[p.page_id] = outcome
+        elif any(th is None or td is None for th, td in rows):
+            want[p.page_id] = "bad_row"
+        elif not rows:
+            want[p.page_id] = "empty"
+    got = {r.page_id: r.reason for r in jobs.skipped_city_pages(spark, root).collect()}
+    assert got == want
