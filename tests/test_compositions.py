@@ -183,3 +183,37 @@ def test_full_load_with_nothing_to_load_is_a_no_op(spark, root):
         new_work_path(spark, "tables/empty_rejects"), new_work_path(spark, "tables/empty_q"))
     assert run.rows.count() == 0 and run.loaded_count == 0 and run.rejected_count == 0
     assert len(run.rows.columns) == 28
+
+
+def test_enriched_full_loads_and_mismatch(spark, root, parts):
+    codes = read_table(spark, root, "continent_codes").toPandas()
+    names = read_table(spark, root, "continent_names").toPandas()
+    pairs = parts["chosen"].merge(parts["cities"], on=["run_date", "slug"], suffixes=("_c", ""))
+
+    core = parts["core"]
+    keyed = codes[codes.cca2.notna()].rename(columns={"cca2": "country"})[["country", "continent"]]
+    enriched = pairs[["run_date", "city"]].merge(core, on=["run_date", "city"]).merge(
+        keyed, on="country", how="left")
+    enriched = enriched.assign(date=pd.to_datetime(enriched.date).dt.date)
+    cols = ["city", "date", "hour", "temperature", "windspeed", "winddirection", "weathercode",
+            "country", "continent"]
+    assert bag(jobs.enriched_forecast_load(spark, root).toPandas(), cols) == bag(enriched, cols)
+
+    full = jobs.flatten_full(spark, root).toPandas().merge(
+        parts["responses"][["response_id", "run_date"]].drop_duplicates(), on="response_id")
+    routes = names[names.country.notna()].rename(
+        columns={"country": "country_name", "continent": "route_continent"})
+    six = ["Asia", "Europe", "Africa", "North America", "South America", "Oceania"]
+    routed = pairs.merge(routes, on="country_name")
+    routed = routed[routed.route_continent.isin(six)]
+    loaded = routed[["run_date", "city", "country_name", "route_continent"]].merge(
+        full, on=["run_date", "city"])
+    full_cols = [c for c in jobs.full_forecast_load(spark, root).columns]
+    assert bag(jobs.full_forecast_load(spark, root).toPandas(), full_cols) == bag(loaded, full_cols)
+
+    differs = loaded[loaded.continent.isna() | (loaded.continent != loaded.route_continent)]
+    keys = ["run_date", "country_name", "city", "response_id", "route_continent", "continent"]
+    g = differs.fillna({"continent": "\0"}).groupby(keys).size().reset_index(name="n_rows")
+    g = g.replace({"continent": {"\0": None}})
+    got = jobs.route_continent_mismatch(spark, root).toPandas()
+    assert bag(got, keys + ["n_rows"]) == bag(g, keys + ["n_rows"])
