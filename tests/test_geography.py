@@ -4,6 +4,7 @@ import datetime
 from citycast.operators import diagnostics as D
 from citycast.operators import geography as G
 
+# Lookup rows made up for the test, with repeated and null keys.
 CODES = [(0, "NV", None), (1, "NV", "Europe"), (2, "NA", "Africa"), (3, "na", "Asia"),
          (4, "QX", "Oceania"), (5, "QX", "Asia"), (6, None, "Europe")]
 NAMES = [(0, "North Veldt", "Europe"), (1, "North Veldt ", "Asia"), (2, "Micas", "Antarctica"),

@@ -4,6 +4,7 @@ import pytest
 
 from citycast.sources import html
 
+# Pages made up for the test, with decoy tables, nested tags and entities.
 INDEX = """<html><body>
 <table class="wide"><tbody><tr><th>Updated</th><td>decoy</td></tr></tbody></table>
 <table class="wide wpr-table"><thead><tr><th>#</th><th>Country</th></tr></thead><tbody>

@@ -11,6 +11,7 @@ from citycast.sinks import tables as sinks
 
 
 def test_stage_csv_round_trip(spark, scratch):
+    # Rows made up for the test, with commas, quotes, newlines and non-ASCII text.
     rows = [(1, 0, 'Port, "Amsel"', "2026-06-01", "03:00:00", 1.25, None, 270.0, 801, 1.0, 2.0, "NV"),
             (2, 1, "  two\nlines ", "2026-06-01", "06:00:00", -0.1, 3.3, None, None, None, None, ""),
             (3, 2, "Zürich", None, None, 1e-7, 2.0, 1.0, 1, 0.5, 0.25, None)]

@@ -8,6 +8,7 @@ AT = datetime.datetime(2026, 6, 1, 7, 0)
 
 
 def stage_files(spark):
+    # Stage files made up for the test; "mixed.csv" is deliberately corrupted line by line.
     good = (HEADER + "\r\n" + '"Port, ""Amsel""",2026-06-01,03:00:00,1.5,2.0,270.0,801\r\n'
             + "Kessary,,06:00:00,,,,\r\n\r\n")
     mixed = (HEADER.upper() + "\n" + "A,2026-06-01,00:00:00,1,2,3,4\n" + "B,2026-06-01,00:00:00,1,2\n"
