@@ -190,12 +190,12 @@ def drop_invalid_documents(spark: SparkSession, root: str, count: int = S.CORE_C
 
 def drop_invalid_documents_full(spark: SparkSession, root: str,
                                 count: int = S.FULL_COUNT) -> DataFrame:
-    """Whole-document verdict with the core keys over the first ``count`` entries."""
+    """Whole-document accept or reject with the core keys over the first ``count`` entries."""
     return docs.drop_invalid_documents(_served(spark, root), count, full=True)
 
 
 def flatten_core(spark: SparkSession, root: str, count: int = S.CORE_COUNT) -> DataFrame:
-    """Whole-document verdict with every full-flatten key over the first ``count`` entries."""
+    """Whole-document accept or reject with every full-flatten key over the first ``count`` entries."""
     return core_rows(spark, root, count)
 
 

@@ -11,7 +11,7 @@ WITH lines AS (
            list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,"]*)', 1),
                           lambda f: CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END) AS vals
     FROM data_lines
-), judged AS (
+), line_flags AS (
     SELECT file_name, NOT well_formed OR len(vals) <> 7 OR ((nullif(vals[2], '') IS NOT NULL AND NOT (regexp_full_match(vals[2], '\d{4}-\d{2}-\d{2}') AND try_strptime(vals[2], '%Y-%m-%d') IS NOT NULL)) OR (nullif(vals[4], '') IS NOT NULL AND NOT regexp_full_match(vals[4], '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?')) OR (nullif(vals[5], '') IS NOT NULL AND NOT regexp_full_match(vals[5], '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?')) OR (nullif(vals[6], '') IS NOT NULL AND NOT regexp_full_match(vals[6], '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?')) OR (nullif(vals[7], '') IS NOT NULL AND NOT (regexp_full_match(vals[7], '[+-]?\d+(\.0*)?') AND try_cast(regexp_extract(vals[7], '^[+-]?\d+') AS INTEGER) IS NOT NULL))) AS bad
     FROM unquoted WHERE layout = 'basic'
     UNION ALL
@@ -22,7 +22,7 @@ WITH lines AS (
     FROM unquoted WHERE layout = 'full'
 ), per_file AS (
     SELECT file_name, count(*) AS data_rows, count(*) FILTER (WHERE bad) AS bad_rows
-    FROM judged GROUP BY file_name
+    FROM line_flags GROUP BY file_name
 )
 SELECT s.file_name, s.layout, coalesce(p.data_rows, 0) AS data_rows, coalesce(p.bad_rows, 0) AS bad_rows,
        CASE WHEN coalesce(p.bad_rows, 0) > 0 THEN 0 ELSE coalesce(p.data_rows, 0) END AS loaded_skip_file,

@@ -19,7 +19,7 @@ WITH served AS (
            bool_and(coalesce(json_type(e, '$.dt') IN ('UBIGINT', 'BIGINT', 'DOUBLE'), false)) AS times_ok,
            bool_and(coalesce(json_extract(e, '$.main.temp') IS NOT NULL AND json_extract(e, '$.wind.speed') IS NOT NULL AND json_extract(e, '$.wind.deg') IS NOT NULL AND json_extract(e, '$.weather[0].id') IS NOT NULL, false)) AS fields_ok
     FROM entries GROUP BY response_id
-), verdicts AS (
+), doc_outcomes AS (
     SELECT p.response_id, p.city, p.run_date, p.n_kept,
            CASE WHEN NOT p.valid_json THEN 'invalid_json'
                 WHEN p.n_kept IS NULL THEN 'no_list'
@@ -28,4 +28,4 @@ WITH served AS (
            END AS reason
     FROM parsed p LEFT JOIN entry_checks c USING (response_id)
 )
-SELECT response_id, reason IS NULL AS accepted, CASE WHEN reason IS NULL THEN n_kept ELSE 0 END::INTEGER AS kept FROM verdicts
+SELECT response_id, reason IS NULL AS accepted, CASE WHEN reason IS NULL THEN n_kept ELSE 0 END::INTEGER AS kept FROM doc_outcomes

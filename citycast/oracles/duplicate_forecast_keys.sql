@@ -20,7 +20,7 @@ WITH served AS (
            bool_and(coalesce(json_type(e, '$.dt') IN ('UBIGINT', 'BIGINT', 'DOUBLE'), false)) AS times_ok,
            bool_and(coalesce(json_extract(e, '$.main.temp') IS NOT NULL AND json_extract(e, '$.wind.speed') IS NOT NULL AND json_extract(e, '$.wind.deg') IS NOT NULL AND json_extract(e, '$.weather[0].id') IS NOT NULL AND json_extract(e, '$.main.feels_like') IS NOT NULL AND json_extract(e, '$.main.temp_min') IS NOT NULL AND json_extract(e, '$.main.temp_max') IS NOT NULL AND json_extract(e, '$.main.pressure') IS NOT NULL AND json_extract(e, '$.main.sea_level') IS NOT NULL AND json_extract(e, '$.main.grnd_level') IS NOT NULL AND json_extract(e, '$.main.humidity') IS NOT NULL AND json_extract(e, '$.weather[0].main') IS NOT NULL AND json_extract(e, '$.weather[0].description') IS NOT NULL AND json_extract(e, '$.weather[0].icon') IS NOT NULL AND json_extract(e, '$.clouds.all') IS NOT NULL AND json_extract(e, '$.wind.gust') IS NOT NULL AND json_extract(e, '$.visibility') IS NOT NULL AND json_extract(e, '$.pop') IS NOT NULL AND json_extract(e, '$.sys.pod') IS NOT NULL, false)) AS fields_ok
     FROM entries GROUP BY response_id
-), verdicts AS (
+), doc_outcomes AS (
     SELECT p.response_id, p.city, p.run_date, p.n_kept,
            CASE WHEN NOT p.valid_json THEN 'invalid_json'
                 WHEN p.n_kept IS NULL THEN 'no_list'
@@ -39,7 +39,7 @@ WITH served AS (
            json_extract(j, '$.list[' || i || '].dt')::DOUBLE::BIGINT AS dt,
            CASE WHEN json_type(j, '$.city.country') = 'VARCHAR' THEN json_extract_string(j, '$.city.country') END AS country
     FROM (SELECT v.response_id, v.city, p.j, unnest(range(v.n_kept::BIGINT)) AS i
-          FROM verdicts v JOIN parsed p USING (response_id)
+          FROM doc_outcomes v JOIN parsed p USING (response_id)
           WHERE v.reason IS NULL AND v.n_kept > 0)
 )
 SELECT e.response_id,
