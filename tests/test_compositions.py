@@ -10,9 +10,9 @@ from citycast import jobs
 from citycast.session import read_table
 
 
-@pytest.fixture(scope="module")
-def root(data_dir):
-    return os.path.join(data_dir, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def root(data_dir, request):
+    return os.path.join(data_dir, request.param)
 
 
 @pytest.fixture(scope="module")
