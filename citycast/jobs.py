@@ -590,3 +590,8 @@ def continent_route_report(spark: SparkSession, root: str) -> DataFrame:
     routed = loads.materialize(loads.routed_city_rows(land))
     rows = loads.full_rows(land, extra=("run_date",), routed=routed)
     return D.continent_routes(routed, rows)
+
+
+def late_landings_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, how many stored responses landed more than a day after their fetch."""
+    return D.late_landings(_responses(spark, root))

@@ -145,3 +145,18 @@ def continent_routes(routed: DataFrame, rows: DataFrame) -> DataFrame:
     return (cities.join(produced, ["run_date", "route_continent"], "left")
             .select("run_date", "route_continent", "n_city_rows", "n_cities",
                     F.coalesce("n_forecast_rows", F.lit(0)).cast("bigint").alias("n_forecast_rows")))
+
+
+def late_landings(responses: DataFrame, late_after_hours: int = 24) -> DataFrame:
+    """Per run: responses stored, those that landed more than ``late_after_hours``
+    after they were fetched, and the longest fetch-to-landing delay in hours.
+
+    A late response misses the daily load of its run and reaches the table only
+    through the incremental append.
+    """
+    delay_h = (F.col("landed_at").cast("long") - F.col("fetched_at").cast("long")) / 3600.0
+    rows = responses.select("response_id", "run_date", "fetched_at", "landed_at").distinct()
+    return (rows.groupBy("run_date")
+            .agg(F.count(F.lit(1)).alias("n_responses"),
+                 F.count(F.when(delay_h > late_after_hours, 1)).alias("n_late"),
+                 F.max(delay_h).alias("max_delay_hours")))

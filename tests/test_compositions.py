@@ -217,3 +217,17 @@ def test_enriched_full_loads_and_mismatch(spark, root, parts):
     g = g.replace({"continent": {"\0": None}})
     got = jobs.route_continent_mismatch(spark, root).toPandas()
     assert bag(got, keys + ["n_rows"]) == bag(g, keys + ["n_rows"])
+
+
+def test_late_landings(spark, root, parts):
+    r = parts["responses"][["response_id", "run_date", "fetched_at", "landed_at"]].drop_duplicates()
+    hours = (r.landed_at - r.fetched_at).dt.total_seconds() / 3600.0
+    want = (r.assign(h=hours, late=hours > 24).groupby("run_date")
+            .agg(n_responses=("response_id", "size"), n_late=("late", "sum"), max_delay_hours=("h", "max"))
+            .reset_index())
+    want = want.assign(n_late=want.n_late.astype(int), max_delay_hours=want.max_delay_hours.round(6))
+    got = jobs.late_landings_by_run(spark, root).toPandas()
+    got = got.assign(max_delay_hours=got.max_delay_hours.round(6))
+    cols = ["run_date", "n_responses", "n_late", "max_delay_hours"]
+    assert bag(got, cols) == bag(want, cols)
+    assert int(got.n_late.sum()) > 0
