@@ -36,9 +36,10 @@ def bag(df, cols):
     return sorted(map(tuple, out.itertuples(index=False)), key=repr)
 
 
-def test_top_countries(spark, root, parts):
-    got = jobs.top_countries(spark, root, 30).toPandas()
-    want = parts["chosen"][parts["chosen"].row_pos < 30]
+@pytest.mark.parametrize("n", [1, 30, None])
+def test_top_countries(spark, root, parts, n):
+    got = jobs.top_countries(spark, root, n).toPandas()
+    want = parts["chosen"] if n is None else parts["chosen"][parts["chosen"].row_pos < n]
     cols = ["run_date", "row_pos", "country_name", "slug"]
     assert bag(got, cols) == bag(want, cols)
 
