@@ -83,3 +83,11 @@ def test_skipped_city_page_reasons(spark, data_dir, folder):
             want[p.page_id] = "empty"
     got = {r.page_id: r.reason for r in jobs.skipped_city_pages(spark, root).collect()}
     assert got == want
+
+
+def test_fail_policy_fails_on_stored_unparseable_pages(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    reasons = {r.reason for r in jobs.skipped_city_pages(spark, root).collect()}
+    assert reasons & {"no_tbody", "bad_row"}
+    with pytest.raises(Exception, match="unparseable city page"):
+        jobs.extract_cities(spark, root, "fail").collect()
