@@ -12,7 +12,7 @@ that is too small suspects more lines; results never change.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +20,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citycast.llm.filters import FILTER_BITS, may_hold, merged_filters
 from citycast.llm.store import stored
 
 BLANK = " \t\n\x0b\x0c\r"
-FILTER_BITS = 1 << 26
-PROBES = 4
 _LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
@@ -35,53 +34,9 @@ def line_keys(text: str | None) -> tuple[list[str], list[bytes | None]]:
     return lines, [xxhash.xxh3_128_digest(k.encode("utf-8", "surrogatepass")) if k else None for k in keys]
 
 
-def _places(keys: np.ndarray, bits: int) -> np.ndarray:
-    """Filter positions of keys given as rows of two 64-bit halves."""
-    steps = np.arange(PROBES, dtype=np.uint64)[:, None]
-    with np.errstate(over="ignore"):
-        return (keys[:, 0] + steps * (keys[:, 1] | np.uint64(1))) % np.uint64(bits)
-
-
-def _halves(keys: Iterable[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(keys), np.uint64).reshape(-1, 2)
-
-
-def once_and_twice(documents: Iterable[set[bytes]], bits: int) -> tuple[bytes, bytes]:
-    """Filters of the keys seen in at least one and in at least two of ``documents``."""
-    once, twice = np.zeros(bits, bool), np.zeros(bits, bool)
-    for keys in documents:
-        if keys:
-            at = _places(_halves(keys), bits)
-            again = once[at].all(0)
-            twice[at[:, again]] = True
-            once[at] = True
-    return np.packbits(once, bitorder="little").tobytes(), np.packbits(twice, bitorder="little").tobytes()
-
-
-def merge_filters(a: tuple[bytes, bytes], b: tuple[bytes, bytes]) -> tuple[bytes, bytes]:
-    """Filters of two sets of documents taken together."""
-    a1, a2, b1, b2 = (np.frombuffer(x, np.uint64) for x in (*a, *b))
-    return (a1 | b1).tobytes(), (a2 | b2 | (a1 & b1)).tobytes()
-
-
-def suspected(keys: list[bytes], twice: np.ndarray) -> np.ndarray:
-    """Which keys the filter of keys seen twice may hold."""
-    if not keys:
-        return np.zeros(0, bool)
-    at = _places(_halves(keys), len(twice) * 8)
-    return ((twice[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1).all(0)
-
-
-def twice_seen_filter(docs: DataFrame, text_col: str = "text", bits: int = FILTER_BITS) -> bytes:
-    """The merged filter of line keys that may occur in two or more rows of ``docs``."""
-    def build(batches):
-        texts = (set(line_keys(t.as_py())[1]) - {None} for b in batches for t in b.column(0))
-        once, twice = once_and_twice(texts, bits)
-        yield pa.RecordBatch.from_pydict({"once": [once], "twice": [twice]})
-
-    parts = docs.select(F.col(text_col).alias("text")).mapInArrow(build, "once binary, twice binary")
-    nothing = (bytes(bits // 8), bytes(bits // 8))
-    return parts.rdd.map(lambda r: (bytes(r[0]), bytes(r[1]))).treeAggregate(nothing, merge_filters, merge_filters)[1]
+def distinct_keys(text: str | None) -> list[bytes]:
+    """The keys of a text's lines, each once, in order."""
+    return list(dict.fromkeys(k for k in line_keys(text)[1] if k))
 
 
 def repeated_lines(docs: DataFrame, twice, min_docs: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -90,10 +45,10 @@ def repeated_lines(docs: DataFrame, twice, min_docs: int, id_col: str = "doc_id"
         for batch in batches:
             at, keys = [], []
             for i, t in enumerate(batch.column(1)):
-                own = set(line_keys(t.as_py())[1]) - {None}
+                own = distinct_keys(t.as_py())
                 keys += own
                 at += [i] * len(own)
-            hit = np.flatnonzero(suspected(keys, np.frombuffer(twice.value, np.uint8)))
+            hit = np.flatnonzero(may_hold(twice.value, keys))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array([at[k] for k in hit], pa.int64())),
                  pa.array([keys[k] for k in hit], pa.binary())], ["id", "key"])
@@ -120,18 +75,18 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool =
     Returns ``id_col``, ``n_lines`` (before dropping), ``n_dropped``, ``kept_text``.
     """
     spark = docs.sparkSession
-    twice = spark.sparkContext.broadcast(twice_seen_filter(docs, text_col, filter_bits))
+    twice = spark.sparkContext.broadcast(merged_filters(
+        docs.select(text_col), lambda batch: (set(distinct_keys(t.as_py())) for t in batch.column(0)), filter_bits)[1])
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     common = stored(repeated_lines(rows, twice, min_docs, "id"), "common_lines")
 
     def with_suspects(batches: Iterator[pa.RecordBatch], wanted: bool):
-        seen = np.frombuffer(twice.value, np.uint8)
         for batch in batches:
             found = []
             for t in batch.column(1):
-                keys = list(dict.fromkeys(k for k in line_keys(t.as_py())[1] if k))
-                found.append([keys[i] for i in np.flatnonzero(suspected(keys, seen))])
+                keys = distinct_keys(t.as_py())
+                found.append([keys[i] for i in np.flatnonzero(may_hold(twice.value, keys))])
             take = pa.array([bool(f) == wanted for f in found])
             lists = pa.array(found, pa.list_(pa.binary()))
             yield pa.RecordBatch.from_arrays([*batch.columns, lists], ["id", "text", "keys"]).filter(take)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citycast.llm import (
-    bpe, exact_dedup, language_id, line_dedup, quality_rules, secret_scan, source_mixing, warc,
+    bpe, exact_dedup, language_id, line_dedup, ngram_join, quality_rules, secret_scan, source_mixing, warc,
 )
 from citycast.session import read_table
 
@@ -72,3 +72,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     index = warc.write_archive(read_table(spark, folder, "pages"), to)
     return warc.read_archive(index, to).select(
         F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the group of near copies, by word 5-grams, that it belongs to."""
+    found = ngram_join.similar_texts(read_table(spark, folder, "documents"))
+    return found.select("doc_id", F.col("n_ngrams").alias("n_shingles"), F.col("group_id").alias("component_id"))
