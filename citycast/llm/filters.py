@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-FILTER_BITS = 1 << 26
+FILTER_BITS = 1 << 25
 PROBES = 4
 
 
@@ -39,8 +39,10 @@ def once_and_twice(sets: Iterable[set[bytes]], bits: int = FILTER_BITS) -> tuple
     return _packed(once), _packed(twice)
 
 
-def merge(a: tuple[bytes, bytes], b: tuple[bytes, bytes]) -> tuple[bytes, bytes]:
+def merge(a: tuple[bytes, bytes] | None, b: tuple[bytes, bytes] | None) -> tuple[bytes, bytes] | None:
     """Filters of two collections of sets taken together: seen once in both means seen twice."""
+    if a is None or b is None:
+        return a or b
     a1, a2, b1, b2 = (np.frombuffer(x, np.uint64) for x in (*a, *b))
     return (a1 | b1).tobytes(), (a2 | b2 | (a1 & b1)).tobytes()
 
@@ -54,6 +56,13 @@ def may_hold(packed: bytes, keys: list[bytes]) -> np.ndarray:
     return ((words[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1).all(0)
 
 
+def slices(batches: Iterable[pa.RecordBatch], rows: int = 1000):
+    """The batches cut to at most ``rows`` rows, so that what is made from whole texts stays small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def merged_filters(rows: DataFrame, sets_of, bits: int = FILTER_BITS) -> tuple[bytes, bytes]:
     """Merge every task's filters; ``sets_of(batch)`` yields the sets of keys of an Arrow batch of ``rows``."""
     def build(batches):
@@ -61,4 +70,4 @@ def merged_filters(rows: DataFrame, sets_of, bits: int = FILTER_BITS) -> tuple[b
         yield pa.RecordBatch.from_pydict({"once": [once], "twice": [twice]})
 
     parts = rows.mapInArrow(build, "once binary, twice binary").rdd.map(lambda r: (bytes(r[0]), bytes(r[1])))
-    return parts.treeAggregate((bytes(bits // 8), bytes(bits // 8)), merge, merge)
+    return parts.treeAggregate(None, merge, merge) or (bytes(bits // 8), bytes(bits // 8))

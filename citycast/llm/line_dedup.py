@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citycast.llm.filters import FILTER_BITS, may_hold, merged_filters
+from citycast.llm.filters import FILTER_BITS, may_hold, merged_filters, slices
 from citycast.llm.store import stored
 
 BLANK = " \t\n\x0b\x0c\r"
@@ -42,7 +42,7 @@ def distinct_keys(text: str | None) -> list[bytes]:
 def repeated_lines(docs: DataFrame, twice, min_docs: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Keys found in at least ``min_docs`` rows: ``key``, ``n_docs``, ``first_id`` (the smallest id with it)."""
     def suspects(batches):
-        for batch in batches:
+        for batch in slices(batches):
             at, keys = [], []
             for i, t in enumerate(batch.column(1)):
                 own = distinct_keys(t.as_py())
@@ -82,7 +82,7 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool =
     common = stored(repeated_lines(rows, twice, min_docs, "id"), "common_lines")
 
     def with_suspects(batches: Iterator[pa.RecordBatch], wanted: bool):
-        for batch in batches:
+        for batch in slices(batches):
             found = []
             for t in batch.column(1):
                 keys = distinct_keys(t.as_py())
@@ -102,7 +102,7 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool =
               .agg(F.collect_list(F.struct("key", F.col("id").eqNullSafe(F.col("first_id")).alias("first"))).alias("drop")))
 
     def cut(batches):
-        for batch in batches:
+        for batch in slices(batches):
             out = {"id": batch.column(0), "n_lines": [], "n_dropped": [], "kept_text": []}
             for t, drop in zip(batch.column(1), batch.column(2).to_pylist()):
                 lines, keys = line_keys(t.as_py())

@@ -22,12 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citycast.llm.components import connected_components
-from citycast.llm.filters import may_hold, merged_filters
+from citycast.llm.filters import may_hold, merged_filters, slices
 from citycast.llm.store import stored
 
 WORDS = 5
 PERCENT = 80
 COUNT_CELLS = 1 << 20
+#: Bits of the filter that picks the texts whose n-gram sets are compared.
+WANTED_BITS = 1 << 24
 GROUPS = 64
 FANOUT = 16
 #: Most texts compared in one task's group; larger groups are divided.
@@ -65,6 +67,11 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(a) + len(b) - common)
 
 
+def group_counts(grams: np.ndarray) -> np.ndarray:
+    """The point of a set: how many of its n-grams hash into each group."""
+    return np.bincount((grams % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
+
+
 class CountTree:
     """R-tree over the group counts of n-gram sets.
 
@@ -72,10 +79,9 @@ class CountTree:
     box keeps its upper corner and the smallest and largest set size in it.
     """
 
-    def __init__(self, sets: list[np.ndarray], percent: int):
-        self.percent = percent
-        self.points = np.stack([np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for s in sets])
-        sizes = self.points.sum(1)
+    def __init__(self, points: np.ndarray, percent: int):
+        self.percent, self.points = percent, points
+        sizes = points.sum(1)
         self.sizes = sizes
         self.order = np.lexsort((self.points[:, 1], self.points[:, 0], sizes))
         upper, least, most = self.points[self.order], sizes[self.order], sizes[self.order]
@@ -108,7 +114,7 @@ def join_group(sets: list[np.ndarray], asks: np.ndarray, percent: int) -> np.nda
     Only the sets marked in ``asks`` search the tree. Sets already linked are
     not compared again, so a large group of near copies takes few comparisons.
     """
-    tree, root = CountTree(sets, percent), np.arange(len(sets))
+    tree, root = CountTree(np.stack([group_counts(s) for s in sets]), percent), np.arange(len(sets))
     for i in np.flatnonzero(asks):
         near = tree.search(i)
         while len(near := near[root[near] != root[i]]):
@@ -119,23 +125,39 @@ def join_group(sets: list[np.ndarray], asks: np.ndarray, percent: int) -> np.nda
     return root
 
 
-def _add_counts(a: bytes, b: bytes) -> bytes:
+def _add_counts(a: bytes | None, b: bytes | None) -> bytes | None:
     """Sum of two count tables of 32-bit cells; full cells stay full."""
+    if a is None or b is None:
+        return a or b
     total = np.frombuffer(a, np.uint32).astype(np.uint64) + np.frombuffer(b, np.uint32)
     return np.minimum(total, 0xFFFFFFFF).astype(np.uint32).tobytes()
 
 
+def _portions(texts: pa.Array, words: int, most: int = 1_000_000):
+    """The texts' n-gram sets in lists of about ``most`` n-grams."""
+    some, size = [], 0
+    for t in texts:
+        some.append(ngram_set(t.as_py(), words))
+        size += len(some[-1])
+        if size >= most:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
+
+
 def ngram_counts(texts: DataFrame, words: int = WORDS) -> bytes:
     """How many rows' n-grams fall into each of ``COUNT_CELLS`` cells, over all of ``texts(text)``."""
     def count(batches):
         total = np.zeros(COUNT_CELLS, np.uint32)
         for batch in batches:
-            for t in batch.column(0):
-                np.add.at(total, ngram_set(t.as_py(), words) % np.uint64(COUNT_CELLS), np.uint32(1))
+            for some in _portions(batch.column(0), words):
+                cells = (np.concatenate(some) % np.uint64(COUNT_CELLS)).astype(np.int64)
+                total += np.bincount(cells, minlength=COUNT_CELLS).astype(np.uint32)
         yield pa.RecordBatch.from_pydict({"counts": [total.tobytes()]})
 
     parts = texts.mapInArrow(count, "counts binary").rdd.map(lambda r: bytes(r[0]))
-    return parts.treeAggregate(bytes(4 * COUNT_CELLS), _add_counts, _add_counts)
+    return parts.treeAggregate(None, _add_counts, _add_counts) or bytes(4 * COUNT_CELLS)
 
 
 def rarest(grams: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
@@ -149,29 +171,31 @@ def _digest(grams: np.ndarray) -> bytes | None:
 
 
 def _text_prints(texts: DataFrame, counts: bytes, percent: int, words: int) -> DataFrame:
-    """Each row's id, number of n-grams, digest of its set, and rarest n-grams."""
+    """Each row's id, number of n-grams, digest of its set, its point, and its rarest n-grams."""
     shared = texts.sparkSession.sparkContext.broadcast(counts)
 
     def run(batches):
         table = np.frombuffer(shared.value, np.uint32)
-        for batch in batches:
+        for batch in slices(batches):
             sets = [ngram_set(t.as_py(), words) for t in batch.column(1)]
             rare = [rarest(s, table, percent).view(np.int64) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(_digest, sets), pa.binary()),
-                 pa.array(rare, pa.list_(pa.int64()))], ["id", "n", "digest", "rare"])
+                 pa.array([group_counts(s).astype(np.uint32).tobytes() for s in sets], pa.binary()),
+                 pa.array(rare, pa.list_(pa.int64()))], ["id", "n", "digest", "point", "rare"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(run, f"id {kind}, n long, digest binary, rare array<long>")
+    return texts.mapInArrow(run, f"id {kind}, n long, digest binary, point binary, rare array<long>")
 
 
 def _sets_of(texts: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """``node`` and its n-grams for every row of ``wanted(digest, node)``, read from the texts once more."""
-    once, _ = merged_filters(wanted.select("digest"), lambda batch: ({d} for d in batch.column(0).to_pylist()))
+    once, _ = merged_filters(wanted.select("digest"), lambda batch: ({d} for d in batch.column(0).to_pylist()),
+                             WANTED_BITS)
     shared = texts.sparkSession.sparkContext.broadcast(once)
 
     def run(batches):
-        for batch in batches:
+        for batch in slices(batches):
             sets = [s for t in batch.column(0) if len(s := ngram_set(t.as_py(), words))]
             digests = [_digest(s) for s in sets]
             hit = np.flatnonzero(may_hold(shared.value, digests))
@@ -182,6 +206,17 @@ def _sets_of(texts: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     return found.join(wanted, "digest").select("node", "grams")
 
 
+def _with_neighbours(groups: DataFrame, percent: int) -> DataFrame:
+    """``center`` and ``node`` of ``(center, node, point)`` where the group's tree finds another text in reach."""
+    def run(table: pa.Table) -> pa.Table:
+        points = np.frombuffer(b"".join(table["point"].to_pylist()), np.uint32).reshape(-1, GROUPS).astype(np.int64)
+        tree = CountTree(points, percent)
+        near = pa.array([len(tree.search(i)) > 1 for i in range(len(points))])
+        return table.select(["center", "node"]).filter(near)
+
+    return groups.groupBy("center").applyInArrow(run, "center long, node long")
+
+
 def _compare(groups: DataFrame, percent: int) -> DataFrame:
     """Run :func:`join_group` on each group of ``(center, part, node, asks, grams)``.
 
@@ -201,6 +236,36 @@ def _compare(groups: DataFrame, percent: int) -> DataFrame:
     return groups.groupBy("center", "part").applyInArrow(run, "center long, node long, root long")
 
 
+def _join_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect all similar texts within each group of ``members(center, node)``.
+
+    Groups of over ``GROUP_TEXTS`` texts are divided into parts that all hold
+    the centre. Texts that no part links to the centre then meet every part.
+    """
+    members = stored(members, "ngram_groups")
+    sizes = (members.groupBy("center").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1")
+             .select("center", F.ceil(F.col("texts") / GROUP_TEXTS).alias("parts")))
+    members = members.join(sizes, "center")
+    part = F.pmod(F.xxhash64("node"), F.col("parts"))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    spread = members.filter("node <> center").withColumn("part", part).unionByName(
+        members.filter("node = center").withColumn("part", every("parts")))
+    first = stored(_compare(spread.withColumn("asks", F.lit(True)).join(sets, "node"), percent), "ngram_links")
+
+    loose = (first.filter("root <> center").join(sizes.filter("parts > 1"), "center")
+             .select("center", "node", "parts").distinct())
+    blocks = loose.groupBy("center").agg(F.ceil(F.count(F.lit(1)) / GROUP_TEXTS).alias("blocks"))
+    loose = loose.join(blocks, "center").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    asking = loose.withColumn("own", every("parts")).withColumn("asks", F.lit(True))
+    asked = (members.join(blocks, "center").withColumn("own", part).withColumn("block", every("blocks"))
+             .withColumn("asks", F.lit(False)))
+    again = asking.unionByName(asked, allowMissingColumns=True).select(
+        "center", F.struct("own", "block").alias("part"), "node", "asks")
+    second = _compare(again.join(sets, "node"), percent)
+    return stored(first.unionByName(second).filter("node <> root").select(
+        F.col("node").alias("a"), F.col("root").alias("b")), "ngram_links")
+
+
 def similar_texts(docs: DataFrame, percent: int = PERCENT, words: int = WORDS, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """One row per row of ``docs`` with the group of similar texts that it belongs to.
@@ -230,28 +295,23 @@ def similar_texts(docs: DataFrame, percent: int = PERCENT, words: int = WORDS, i
     met = stored(met, "ngram_meetings")
     sizes = (met.groupBy("center").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1")
              .select("center", F.ceil(F.col("texts") / GROUP_TEXTS).alias("parts")))
-    members = stored(met.join(sizes, "center"), "ngram_members")
+    met = met.join(sizes, "center")
+    points = prints.select(F.col("row").alias("node"), "point")
+    near = _with_neighbours(met.filter("parts = 1").join(points, "node").select("center", "node", "point"), percent)
+    members = stored(met.filter("parts > 1").unionByName(near.withColumn("parts", F.lit(1).cast("long"))), "ngram_members")
     wanted = members.select("node").distinct().join(nodes, "node").select("digest", "node")
     sets = stored(_sets_of(texts, stored(wanted, "ngram_wanted"), words), "ngram_sets")
 
-    part = F.pmod(F.xxhash64("node"), F.col("parts"))
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    spread = members.filter("node <> center").withColumn("part", part).unionByName(
-        members.filter("node = center").withColumn("part", every("parts")))
-    first = stored(_compare(spread.withColumn("asks", F.lit(True)).join(sets, "node"), percent), "ngram_links")
-
-    # Texts of a divided group that are not linked to its centre still have to meet the other parts.
-    loose = (first.filter("root <> center").join(sizes.filter("parts > 1"), "center")
-             .select("center", "node", "parts").distinct())
-    blocks = loose.groupBy("center").agg(F.ceil(F.count(F.lit(1)) / GROUP_TEXTS).alias("blocks"))
-    loose = loose.join(blocks, "center").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    asking = loose.withColumn("own", every("parts")).withColumn("asks", F.lit(True))
-    asked = (members.join(blocks, "center").withColumn("own", part).withColumn("block", every("blocks"))
-             .withColumn("asks", F.lit(False)))
-    again = asking.unionByName(asked).select("center", F.struct("own", "block").alias("part"), "node", "asks")
-    second = _compare(again.join(sets, "node"), percent)
-
-    edges = first.unionByName(second).select(F.col("node").alias("a"), F.col("root").alias("b"))
+    # Most groups repeat what one group per text already finds, so each text first joins its smallest centre only.
+    own = members.groupBy("node").agg(F.min("center").alias("own"))
+    members = stored(members.join(own, "node").select("center", "node", "own"), "ngram_members")
+    first = _join_groups(members.filter("own = center").select("center", "node"), sets, percent)
+    reached = F.coalesce("component", "node")
+    open_groups = (members.join(connected_components(first), "node", "left").groupBy("center")
+                   .agg(F.min(reached).alias("a"), F.max(reached).alias("b"), F.max(F.col("own") != F.col("center")).alias("new"))
+                   .filter("new and a <> b").select("center"))
+    second = _join_groups(members.join(open_groups, "center").select("center", "node"), sets, percent)
+    edges = first.unionByName(second)
     linked = connected_components(edges)
     whole = stored(rows.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node")), "ngram_groups")
     smallest = whole.filter("component is not null").groupBy("component").agg(F.min("id").alias("least"))

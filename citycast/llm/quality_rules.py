@@ -204,3 +204,9 @@ def judge_quality(docs: DataFrame, rules: list[Rule], id_col: str = "doc_id", te
     return (text_statistics(docs, id_col, text_col)
             .withColumn("base_failed", failed).withColumn("rule", verdict(rules))
             .withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull()))
+
+
+def keep_good(docs: DataFrame, rules: list[Rule], text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that :func:`judge_quality` keeps, with all their columns."""
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col(text_col).alias("text"))
+    return judge_quality(whole, rules, "doc").filter("kept").select("doc.*")

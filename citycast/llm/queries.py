@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citycast.llm import (
-    bpe, exact_dedup, language_id, line_dedup, ngram_join, quality_rules, secret_scan, source_mixing, warc,
+    bpe, exact_dedup, language_id, line_dedup, ngram_join, quality_rules, secret_scan, source_mixing,
+    suffix_dedup, warc,
 )
 from citycast.session import read_table
 
@@ -78,3 +79,9 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group of near copies, by word 5-grams, that it belongs to."""
     found = ngram_join.similar_texts(read_table(spark, folder, "documents"))
     return found.select("doc_id", F.col("n_ngrams").alias("n_shingles"), F.col("group_id").alias("component_id"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without passages of 50 bytes or more from earlier ones: counts and a digest of what stays."""
+    kept = suffix_dedup.drop_repeated_passages(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
