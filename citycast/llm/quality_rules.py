@@ -209,4 +209,7 @@ def judge_quality(docs: DataFrame, rules: list[Rule], id_col: str = "doc_id", te
 def keep_good(docs: DataFrame, rules: list[Rule], text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that :func:`judge_quality` keeps, with all their columns."""
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col(text_col).alias("text"))
-    return judge_quality(whole, rules, "doc").filter("kept").select("doc.*")
+    judged = judge_quality(whole, rules, "doc")
+    # A filter would be pushed below the statistics and repeat them; a generator stays above.
+    kept = F.when(F.col("kept"), F.array("doc"))
+    return judged.select(F.explode(kept).alias("doc")).select("doc.*")

@@ -30,8 +30,8 @@ LONGEST = 4096
 CHUNK = 1 << 20
 #: Most bits of the filter of repeated anchors that is sent to every task.
 FILTER_BITS = 1 << 30
-#: Stretches with one anchor beyond which each of their strings is sent on its own.
-CROWDED = 20_000
+#: Stretches that one task compares for one anchor at most; equal ones of larger groups are merged first.
+CROWDED = 100_000
 GROUP_BYTES = 1 << 20
 _LAST = (1 << 63) - 1
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
@@ -42,7 +42,9 @@ def anchors(data: np.ndarray) -> np.ndarray:
     v = data.astype(np.uint64)
     for step in (1, 2, 4):
         v = v[:-step] | (v[step:] << np.uint64(8 * step))
-    h = v[:-8] * np.uint64(_BASES[0]) ^ (v[8:] * np.uint64(_BASES[1]) >> np.uint64(7))
+    h = v[:len(v) - GRAM + 8]
+    for step in range(8, GRAM, 8):
+        h = (h ^ (h >> np.uint64(31))) * np.uint64(_BASES[0]) + v[step:len(v) - GRAM + 8 + step]
     h = (h ^ (h >> np.uint64(31))) * np.uint64(_BASES[2])
     h ^= h >> np.uint64(32)
     width = 1
@@ -72,14 +74,14 @@ def _raw(text) -> bytes:
     return text.as_buffer().to_pybytes() if text.is_valid else b""
 
 
-def repeated_anchors(texts: DataFrame, filter_bits: int) -> tuple[bytes, int]:
-    """Filter, by leading bits, of the anchors that at least two rows of ``texts(text)`` have, and its bits as a power.
+def repeated_anchors(texts: DataFrame, filter_bits: int) -> tuple[bytes, int, int]:
+    """Filter, by leading bits, of anchors that at least two rows of ``texts(text)`` have; its bits as a power; bytes of text.
 
     Tasks send sorted anchors by range, four bytes each; every range makes its
     own part of the filter. The number of ranges grows with the text.
     """
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    power = min(filter_bits, max(1 << 20, total // 4)).bit_length() - 1
+    power = min(filter_bits, max(1 << 20, total)).bit_length() - 1
     ranges = min(power - 3, max(6, (total >> 24).bit_length()))
 
     def send(batches):
@@ -108,7 +110,7 @@ def repeated_anchors(texts: DataFrame, filter_bits: int) -> tuple[bytes, int]:
     out = bytearray(1 << (power - 3))
     for number, part in zip(parts["range"].to_pylist(), parts["part"]):
         out[number * size:(number + 1) * size] = part.as_py()
-    return bytes(out), power
+    return bytes(out), power, total
 
 
 class Suffixes:
@@ -226,28 +228,62 @@ def _occurrences(rows: DataFrame, shared, power: int) -> DataFrame:
     return rows.select("who", "version", "text").mapInArrow(run, "who long, version long, at long, anchor long, piece binary")
 
 
-def _first_holders(pieces: DataFrame) -> DataFrame:
-    """``of``, ``skip``, ``n``, ``first``: runs of strings of a stretch and the smallest id that holds them."""
-    crowded = pieces.groupBy("anchor").count().filter(F.col("count") > CROWDED).select("anchor")
-    alone = (pieces.join(crowded, "anchor").withColumn("skip", F.explode(F.expr(f"sequence(0L, length(piece) - {SPAN}L)")))
-             .withColumn("piece", F.expr(f"substring(piece, int(skip) + 1, {SPAN})"))
-             .withColumn("anchor", F.xxhash64("piece")))
-    groups = (pieces.join(crowded, "anchor", "left_anti").withColumn("skip", F.lit(0).cast("long")).unionByName(alone))
-    size = pieces.agg(F.sum(F.octet_length("piece"))).first()[0] or 0
-    number = F.pmod(F.xxhash64("anchor"), F.lit(max(1, size // GROUP_BYTES)))
+def _runs(found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of equal values in several arrays: array number, start, length and value."""
+    heads = [np.flatnonzero(np.r_[True, f[1:] != f[:-1]]) for f in found]
+    return (np.repeat(np.arange(len(found)), [len(h) for h in heads]), np.concatenate(heads),
+            np.concatenate([np.diff(np.r_[h, len(f)]) for h, f in zip(heads, found)]),
+            np.concatenate([f[h] for h, f in zip(heads, found)]))
+
+
+def _repeats(places: DataFrame, parts: int) -> DataFrame:
+    """``who``, ``version``, ``start``, ``stop`` of what an earlier row holds, for anchors with few stretches."""
+    def run(table: pa.Table) -> pa.Table:
+        pieces = table["piece"].combine_chunks().dictionary_encode()
+        who, of = table["who"].to_numpy(), pieces.indices.to_numpy()
+        firsts = np.full(len(pieces.dictionary), _LAST)
+        np.minimum.at(firsts, of, who)
+        keys = np.zeros(len(firsts), np.int64)
+        keys[of] = table["anchor"].to_numpy()
+        piece, skip, n, first = _runs(earliest(pieces.dictionary.to_pylist(), keys, firsts))
+        begin = np.searchsorted(piece, np.arange(len(firsts) + 1))
+        times = np.diff(begin)[of]
+        row = np.repeat(np.arange(len(of)), times)
+        at = np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times) + begin[of][row]
+        later = first[at] < who[row]
+        row, at = row[later], at[later]
+        start = table["at"].to_numpy()[row] + skip[at]
+        return pa.table({"who": who[row], "version": table["version"].to_numpy()[row],
+                         "start": start, "stop": start + n[at] + SPAN - 1})
+
+    part = F.pmod(F.xxhash64("anchor"), F.lit(parts))
+    return (places.withColumn("part", part).groupBy("part")
+            .applyInArrow(run, "who long, version long, start long, stop long"))
+
+
+def _crowded_repeats(places: DataFrame, parts: int) -> DataFrame:
+    """The same for anchors with any number of stretches.
+
+    Equal stretches are merged before they are shuffled, each string of those
+    that remain is compared on its own, and the result is joined back.
+    """
+    named = places.withColumn("of", F.unhex(F.md5("piece")))
+    alone = (named.groupBy("of").agg(F.min("who").alias("who"), F.any_value("piece").alias("piece"))
+             .withColumn("skip", F.explode(F.expr(f"sequence(0L, length(piece) - {SPAN}L)")))
+             .select("of", "who", "skip", F.expr(f"substring(piece, int(skip) + 1, {SPAN})").alias("piece")))
+    alone = stored(alone, "passage_strings")
+    least = alone.groupBy("piece").agg(F.min("who").alias("who")).withColumn("anchor", F.xxhash64("piece"))
 
     def run(table: pa.Table) -> pa.Table:
-        found = earliest(table["piece"].to_pylist(), table["anchor"].to_numpy(), table["first"].to_numpy())
-        skip = table["skip"].to_numpy()
-        heads = [np.flatnonzero(np.r_[True, f[1:] != f[:-1]]) for f in found]
-        rows = np.repeat(np.arange(len(found)), [len(h) for h in heads])
-        return pa.table({
-            "of": table["of"].take(pa.array(rows)), "skip": np.concatenate([h + s for h, s in zip(heads, skip)]),
-            "n": np.concatenate([np.diff(np.r_[h, len(f)]) for h, f in zip(heads, found)]),
-            "first": np.concatenate([f[h] for h, f in zip(heads, found)])})
+        found = earliest(table["piece"].to_pylist(), table["anchor"].to_numpy(), table["who"].to_numpy())
+        return pa.table({"piece": table["piece"], "first": np.array([f[0] for f in found])})
 
-    return (groups.select(number.alias("part"), "of", "anchor", "skip", "piece", "first").groupBy("part")
-            .applyInArrow(run, "of binary, skip long, n long, first long"))
+    part = F.pmod("anchor", F.lit(parts))
+    firsts = least.withColumn("part", part).groupBy("part").applyInArrow(run, "piece binary, first long")
+    holders = stored(alone.join(stored(firsts, "passage_firsts"), "piece").select("of", "skip", "first"), "passage_holders")
+    return (named.select("who", "version", "at", "of").join(holders, "of").filter("first < who")
+            .select("who", "version", (F.col("at") + F.col("skip")).alias("start"),
+                    (F.col("at") + F.col("skip") + SPAN).alias("stop")))
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -263,15 +299,12 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).select(
         "id", F.coalesce("id", F.lit(_LAST)).alias("who"), F.xxhash64("text").alias("version"), "text")
-    found, power = repeated_anchors(rows.select("text"), filter_bits)
-    places = _occurrences(rows, docs.sparkSession.sparkContext.broadcast(found), power).withColumn(
-        "of", F.unhex(F.md5("piece")))
-    pieces = stored(places.groupBy("of").agg(F.min("who").alias("first"), F.any_value("anchor").alias("anchor"),
-                                             F.any_value("piece").alias("piece")), "passage_pieces")
-    holders = stored(_first_holders(pieces), "passage_holders")
-    gone = (places.select("who", "version", "at", "of").join(holders, "of").filter("first < who")
-            .select("who", "version", (F.col("at") + F.col("skip")).alias("start"),
-                    (F.col("at") + F.col("skip") + F.col("n") + SPAN - 1).alias("stop"))
+    found, power, size = repeated_anchors(rows.select("text"), filter_bits)
+    places = _occurrences(rows, docs.sparkSession.sparkContext.broadcast(found), power)
+    crowded = stored(places.groupBy("anchor").count().filter(F.col("count") > CROWDED).select("anchor"), "crowded_anchors")
+    parts = max(1, size // GROUP_BYTES)
+    gone = (_repeats(places.join(crowded, "anchor", "left_anti"), parts)
+            .unionByName(_crowded_repeats(places.join(crowded, "anchor"), parts))
             .groupBy("who", "version").agg(F.collect_set(F.struct("start", "stop")).alias("gone")))
 
     def cut(batches):
