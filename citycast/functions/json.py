@@ -22,10 +22,14 @@ def _numeric(type_name: Column) -> Column:
 def parse_object(body: Column) -> Column:
     """The body as a VARIANT when it is one well-formed JSON object, else null.
 
-    The parser stops after the first complete value, so text after the closing
-    brace is ruled out separately.
+    The parser stops after the first complete value, so the body is read as the
+    first of two array elements: text after the object breaks the array.
     """
-    return F.when(body.rlike(r"^\s*\{") & body.rlike(r"\}\s*$"), F.try_parse_json(body))
+    pair = F.array(F.try_parse_json(F.concat(F.lit("["), body, F.lit(",null]"))))
+    alone = lambda v: F.try_variant_get(v, "$[1]", "variant").isNotNull() & F.try_variant_get(
+        v, "$[2]", "variant").isNull()
+    first = F.transform(pair, lambda v: F.when(alone(v), F.try_variant_get(v, "$[0]", "variant")))
+    return F.when(body.rlike(r"^\s*\{"), F.get(first, 0))
 
 
 def node(v: Column, path: str) -> Column:

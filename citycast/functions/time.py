@@ -14,8 +14,8 @@ _DAY = 86400
 
 
 def epoch_date(seconds: Column) -> Column:
-    """Epoch seconds as the UTC date 'yyyy-MM-dd'."""
-    days = F.floor(seconds / _DAY).cast("int")
+    """Epoch seconds as the UTC date 'yyyy-MM-dd'; null for days that no date can hold."""
+    days = F.floor(seconds / _DAY).try_cast("int")
     return F.date_add(F.lit("1970-01-01").cast("date"), days).cast("string")
 
 

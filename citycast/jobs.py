@@ -19,7 +19,7 @@ from citycast.operators import geography as G
 from citycast.operators import loading
 from citycast.operators import responses as R
 from citycast.plans import loads
-from citycast.session import new_table_name, new_work_path, read_table
+from citycast.session import accept_repeated_keys, new_table_name, new_work_path, read_table
 from citycast.sinks import files, jdbc
 from citycast.sinks import tables as sinks
 from citycast.sinks.tables import ensure_table
@@ -38,6 +38,7 @@ def _city_pages(spark, root):
 
 
 def _responses(spark, root):
+    accept_repeated_keys(spark)
     return read_table(spark, root, "forecast_responses")
 
 
@@ -86,22 +87,22 @@ def top_countries(spark: SparkSession, root: str, n: int | None = 1) -> DataFram
 
 
 def extract_countries(spark: SparkSession, root: str) -> DataFrame:
-    """First ``n`` countries of each run's latest index fetch, in page order; a failed run gives none."""
+    """Country names and slugs of every served index page's ranking table, in page order."""
     return html.extract_countries(_index(spark, root))
 
 
 def extract_cities(spark: SparkSession, root: str, on_error: str = "skip") -> DataFrame:
-    """Country names and slugs of every served index page's ranking table, in page order."""
+    """City names and population text of every served city page's first table, each page once."""
     return html.extract_cities(_city_pages(spark, root), on_error)
 
 
 def join_country_cities(spark: SparkSession, root: str) -> DataFrame:
-    """City names and population text of every served city page's first table, each page once."""
+    """Each run's countries with the city rows of that run's pages of their slug (inner)."""
     return listed_cities(spark, root)
 
 
 def join_city_forecasts(spark: SparkSession, root: str) -> DataFrame:
-    """Each run's countries with the city rows of that run's pages of their slug (inner)."""
+    """Listed cities with the forecast entries (first 5) fetched for their exact name on the run."""
     forecasts = core_rows(spark, root, S.CORE_COUNT, extra=("run_date",))
     joined = G.join_city_forecasts(loads.materialize(listed_cities(spark, root)), forecasts)
     return joined.select("run_date", "country_name", "city", "response_id", "entry_pos",
@@ -109,48 +110,48 @@ def join_city_forecasts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def join_continent_by_code(spark: SparkSession, root: str) -> DataFrame:
-    """Listed cities with the forecast entries (first 5) fetched for their exact name on the run."""
+    """Core forecast rows left-joined to every continent row of their country code."""
     joined = G.join_continent_by_code(core_rows(spark, root), tables.scan_continent_codes(spark, root))
     return joined.select("response_id", "entry_pos", "country", "lookup_row_pos", "continent")
 
 
 def join_continent_by_name(spark: SparkSession, root: str) -> DataFrame:
-    """Core forecast rows left-joined to every continent row of their country code."""
+    """Listed cities left-joined to the continent rows of their exact country name (routing)."""
     return routed_cities(spark, root).select(
         "run_date", "country_name", "page_id", "row_pos", "city", "population",
         "lookup_row_pos", "route_continent")
 
 
 def lookup_continent(spark: SparkSession, root: str) -> DataFrame:
-    """Listed cities left-joined to the continent rows of their exact country name (routing)."""
+    """Each valid document's country code with its first-match continent, else 'unknown'."""
     parsed = docs.parse_forecast(_served(spark, root)).filter("valid_json")
     return G.lookup_continent(parsed.select("response_id", "country"),
                               tables.scan_continent_codes(spark, root))
 
 
 def filter_continents(spark: SparkSession, root: str) -> DataFrame:
-    """Each valid document's country code with its first-match continent, else 'unknown'."""
+    """Listed cities whose routing continent is one of the six fetched continents."""
     return G.filter_continents(join_continent_by_name(spark, root))
 
 
 def project_basic(spark: SparkSession, root: str) -> DataFrame:
-    """Listed cities whose routing continent is one of the six fetched continents."""
+    """The seven basic forecast columns, with response and entry ids."""
     return G.project_basic(core_rows(spark, root))
 
 
 def project_enriched(spark: SparkSession, root: str) -> DataFrame:
-    """The seven basic forecast columns, with response and entry ids."""
+    """The nine enriched columns: basic ones, country code and continent by code."""
     joined = G.join_continent_by_code(core_rows(spark, root), tables.scan_continent_codes(spark, root))
     return G.project_enriched(joined)
 
 
 def project_cities(spark: SparkSession, root: str) -> DataFrame:
-    """The nine enriched columns: basic ones, country code and continent by code."""
+    """The city list columns: country name, city, population text, routing continent."""
     return G.project_cities(routed_cities(spark, root))
 
 
 def ensure_column(spark: SparkSession, root: str) -> DataFrame:
-    """The city list columns: country name, city, population text, routing continent."""
+    """Continent of core rows (absent, so the default 'Unknown') and of full rows (their own)."""
     core = G.ensure_column(core_rows(spark, root))
     full = G.ensure_column(full_rows(spark, root))
     pick = ["response_id", "entry_pos", "source", "continent"]
@@ -159,7 +160,7 @@ def ensure_column(spark: SparkSession, root: str) -> DataFrame:
 
 
 def union_forecasts(spark: SparkSession, root: str) -> DataFrame:
-    """Continent of core rows (absent, so the default 'Unknown') and of full rows (their own)."""
+    """Core and full forecast rows stacked by column name, missing columns null."""
     schema = S.struct([("response_id", S.T.LongType()), ("entry_pos", S.T.IntegerType())]
                       + [(n, S.T.DoubleType() if n == "winddirection" else t)
                          for n, t in S.FULL_COLUMNS])
@@ -169,38 +170,38 @@ def union_forecasts(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ documents
 
 def filter_responses(spark: SparkSession, root: str) -> DataFrame:
-    """Core and full forecast rows stacked by column name, missing columns null."""
+    """Served forecast responses (status 200), each response once."""
     return R.filter_responses(_responses(spark, root))
 
 
 def parse_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Served forecast responses (status 200), each response once."""
+    """Per served response: JSON validity, entry count and the city object's typed fields."""
     return docs.parse_forecast(_served(spark, root))
 
 
 def limit_entries(spark: SparkSession, root: str, count: int = S.FULL_COUNT) -> DataFrame:
-    """Per served response: JSON validity, entry count and the city object's typed fields."""
+    """Per valid document: entries kept under ``count`` and the first and last kept dt."""
     return docs.limit_entries(_served(spark, root), count)
 
 
 def drop_invalid_documents(spark: SparkSession, root: str, count: int = S.CORE_COUNT) -> DataFrame:
-    """Per valid document: entries kept under ``count`` and the first and last kept dt."""
+    """Whole-document accept or reject with the core keys over the first ``count`` entries."""
     return docs.drop_invalid_documents(_served(spark, root), count, full=False)
 
 
 def drop_invalid_documents_full(spark: SparkSession, root: str,
                                 count: int = S.FULL_COUNT) -> DataFrame:
-    """Whole-document accept or reject with the core keys over the first ``count`` entries."""
+    """Whole-document accept or reject with every full-flatten key over the first ``count`` entries."""
     return docs.drop_invalid_documents(_served(spark, root), count, full=True)
 
 
 def flatten_core(spark: SparkSession, root: str, count: int = S.CORE_COUNT) -> DataFrame:
-    """Whole-document accept or reject with every full-flatten key over the first ``count`` entries."""
+    """One ten-column row per kept entry of each document the core check accepts."""
     return core_rows(spark, root, count)
 
 
 def flatten_full(spark: SparkSession, root: str, count: int = S.FULL_COUNT) -> DataFrame:
-    """One ten-column row per kept entry of each document the core check accepts."""
+    """One 28-column row per kept entry of each document the full check accepts."""
     return full_rows(spark, root, count)
 
 
@@ -213,43 +214,43 @@ def _quarantine(spark, kind, rows: DataFrame) -> DataFrame:
 
 
 def forecast_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """One 28-column row per kept entry of each document the full check accepts."""
+    """Documents the full check rejects, with a reason, written to a quarantine table."""
     rejects = docs.forecast_rejects(_served(spark, root, "run_date"))
     return _quarantine(spark, "forecast_rejects", rejects)
 
 
 def primary_condition(spark: SparkSession, root: str) -> DataFrame:
-    """Documents the full check rejects, with a reason, written to a quarantine table."""
+    """First weather condition of every entry, nulls for an empty or absent list."""
     return docs.primary_condition(_served(spark, root))
 
 
 def epoch_date_hour(spark: SparkSession, root: str) -> DataFrame:
-    """First weather condition of every entry, nulls for an empty or absent list."""
+    """Every entry's epoch seconds as UTC date and time-of-day text."""
     return docs.entry_times(_served(spark, root))
 
 
 def epoch_datetime(spark: SparkSession, root: str) -> DataFrame:
-    """Every entry's epoch seconds as UTC date and time-of-day text."""
+    """Each valid document's sunrise and sunset as UTC date-time text."""
     return docs.sun_times(_served(spark, root))
 
 
 # ---------------------------------------------------------------- text
 
 def strip_text(spark: SparkSession, root: str) -> DataFrame:
-    """Each valid document's sunrise and sunset as UTC date-time text."""
+    """Lookup country names with outer Unicode white space removed."""
     names = tables.scan_continent_names(spark, root)
     return names.select("row_pos", F.col("country").alias("raw"),
                         X.strip_text(F.col("country")).alias("stripped"))
 
 
 def slugify(spark: SparkSession, root: str) -> DataFrame:
-    """Lookup country names with outer Unicode white space removed."""
+    """Each statistics country name as the slug of its city page path."""
     stats = read_table(spark, root, "country_stats")
     return stats.select("place", "country", X.slugify(F.col("country")).alias("slug"))
 
 
 def city_page_path(spark: SparkSession, root: str) -> DataFrame:
-    """Each statistics country name as the slug of its city page path."""
+    """The city page path of every country on every served index page."""
     countries = html.extract_countries(_index(spark, root))
     return countries.select("fetch_id", "row_pos", X.city_page_path(F.col("slug")).alias("path"))
 
@@ -257,75 +258,75 @@ def city_page_path(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- scans
 
 def scan_continent_codes(spark: SparkSession, root: str) -> DataFrame:
-    """The city page path of every country on every served index page."""
+    """The continent-by-code lookup exactly as stored, in file order."""
     return tables.scan_continent_codes(spark, root)
 
 
 def scan_continent_names(spark: SparkSession, root: str) -> DataFrame:
-    """The continent-by-code lookup exactly as stored, in file order."""
+    """The continent-by-name lookup exactly as stored, in file order."""
     return tables.scan_continent_names(spark, root)
 
 
 def scan_country_stats(spark: SparkSession, root: str,
                        columns=tables.COUNTRY_STATS_COLUMNS) -> DataFrame:
-    """The continent-by-name lookup exactly as stored, in file order."""
+    """The country statistics keeping only the named columns."""
     return tables.scan_country_stats(spark, root, columns)
 
 
 # ---------------------------------------------------------- diagnostics
 
 def failed_requests(spark: SparkSession, root: str) -> DataFrame:
-    """The country statistics keeping only the named columns."""
+    """Forecast requests without a usable response, classed, with retry success, quarantined."""
     return _quarantine(spark, "failed_requests", R.failed_requests(_responses(spark, root)))
 
 
 def failed_runs(spark: SparkSession, root: str) -> DataFrame:
-    """Forecast requests without a usable response, classed, with retry success, quarantined."""
+    """Runs whose latest index fetch failed or lacks the ranking table."""
     return D.failed_runs(_index(spark, root))
 
 
 def skipped_city_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Runs whose latest index fetch failed or lacks the ranking table."""
+    """City page fetches that give no rows, with the reason, quarantined."""
     return _quarantine(spark, "skipped_city_pages", D.skipped_city_pages(_city_pages(spark, root)))
 
 
 def countries_without_cities(spark: SparkSession, root: str) -> DataFrame:
-    """City page fetches that give no rows, with the reason, quarantined."""
+    """Listed countries that no city row of the same run and slug matches."""
     cities = html.extract_cities(_city_pages(spark, root), "skip")
     return D.countries_without_cities(run_countries(spark, root), cities)
 
 
 def cities_without_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Listed countries that no city row of the same run and slug matches."""
+    """Listed (run, city) pairs without forecast rows, with stored and served counts."""
     forecasts = core_rows(spark, root, S.CORE_COUNT, extra=("run_date",))
     return D.cities_without_forecast(listed_cities(spark, root), forecasts,
                                      R.distinct_responses(_responses(spark, root)))
 
 
 def unrouted_cities(spark: SparkSession, root: str) -> DataFrame:
-    """Listed (run, city) pairs without forecast rows, with stored and served counts."""
+    """City rows the continent routing drops, counted by country and raw routing value."""
     return D.unrouted_cities(routed_cities(spark, root))
 
 
 def lookup_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    """City rows the continent routing drops, counted by country and raw routing value."""
+    """Keys listed more than once in either continent lookup."""
     return D.lookup_key_conflicts(tables.scan_continent_codes(spark, root),
                                   tables.scan_continent_names(spark, root))
 
 
 def unmatched_country_codes(spark: SparkSession, root: str) -> DataFrame:
-    """Keys listed more than once in either continent lookup."""
+    """Country codes sent in documents that no continent-by-code row matches."""
     parsed = docs.parse_forecast(_served(spark, root)).filter("valid_json")
     return D.unmatched_country_codes(parsed, tables.scan_continent_codes(spark, root))
 
 
 def city_name_collisions(spark: SparkSession, root: str) -> DataFrame:
-    """Country codes sent in documents that no continent-by-code row matches."""
+    """City names listed under more than one country on the same run."""
     return D.city_name_collisions(listed_cities(spark, root))
 
 
 def duplicate_forecast_keys(spark: SparkSession, root: str) -> DataFrame:
-    """City names listed under more than one country on the same run."""
+    """Forecast slots (city, country, date, hour) present in more than one full row."""
     return D.duplicate_forecast_keys(full_rows(spark, root, extra=("run_date",)))
 
 
@@ -336,17 +337,17 @@ def _stage_files(spark, root):
 
 
 def scan_stage_csv(spark: SparkSession, root: str, layout: str = "basic") -> DataFrame:
-    """Forecast slots (city, country, date, hour) present in more than one full row."""
+    """Rows of every stage file of ``layout`` by position, all text, corrupt lines flagged."""
     return stage_csv.scan_stage_csv(_stage_files(spark, root), layout)
 
 
 def scan_skip_empty(spark: SparkSession, root: str, layout: str = "full") -> DataFrame:
-    """Rows of every stage file of ``layout`` by position, all text, corrupt lines flagged."""
+    """Well-formed rows of the stage files of ``layout``; blank and header-only files add none."""
     return stage_csv.scan_skip_empty(_stage_files(spark, root), layout)
 
 
 def cast_to_sink(spark: SparkSession, root: str) -> DataFrame:
-    """Well-formed rows of the stage files of ``layout``; blank and header-only files add none."""
+    """Well-formed basic stage rows coerced to the sink types, with a flag for failed fields."""
     scanned = stage_csv.scan_stage_csv(_stage_files(spark, root), "basic")
     return loading.cast_to_sink(scanned.filter(~F.col("_corrupt")), "basic")
 
@@ -358,13 +359,13 @@ def _new_table(spark, kind, columns, partition_by=()):
 
 
 def bulk_load_skip_file(spark: SparkSession, root: str, layout: str = "basic") -> DataFrame:
-    """Well-formed basic stage rows coerced to the sink types, with a flag for failed fields."""
+    """Load stage files of ``layout`` into a new table; a file with a bad row loads nothing."""
     target = _new_table(spark, f"{layout}_load", S.LAYOUTS[layout])
     return loading.bulk_load_skip_file(_stage_files(spark, root), target, layout).loaded
 
 
 def bulk_load_continue(spark: SparkSession, root: str, layout: str = "full") -> DataFrame:
-    """Load stage files of ``layout`` into a new table; a file with a bad row loads nothing."""
+    """Load stage files of ``layout`` into a new table, rejecting only bad lines; per-line outcome."""
     target = _new_table(spark, f"{layout}_load", S.LAYOUTS[layout])
     rejects = _new_table(spark, f"{layout}_rejects",
                          [("file_name", S.T.StringType()), ("line_no", S.T.IntegerType()),
@@ -373,21 +374,21 @@ def bulk_load_continue(spark: SparkSession, root: str, layout: str = "full") ->
 
 
 def bulk_load_report(spark: SparkSession, root: str) -> DataFrame:
-    """Load stage files of ``layout`` into a new table, rejecting only bad lines; per-line outcome."""
+    """Per stage file: data rows, bad rows, and rows each load policy would load."""
     return loading.bulk_load_report(_stage_files(spark, root))
 
 
 # ------------------------------------------------------------------ sinks
 
 def write_stage_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Per stage file: data rows, bad rows, and rows each load policy would load."""
+    """Core forecast rows written as a header CSV stage folder and read back."""
     path = new_work_path(spark, "stage/core")
     files.write_stage_csv(core_rows(spark, root), path)
     return files.read_stage_csv(spark, path, S.struct(S.CORE_COLUMNS))
 
 
 def write_by_continent(spark: SparkSession, root: str) -> DataFrame:
-    """Core forecast rows written as a header CSV stage folder and read back."""
+    """Full-load rows written one folder per routing continent and read back."""
     path = new_work_path(spark, "stage/by_continent")
     rows = loads.full_rows(_landing(spark, root))
     files.write_by_continent(rows, path)
@@ -447,40 +448,46 @@ def _landing(spark, root) -> loads.Landing:
                          tables.scan_continent_names(spark, root))
 
 
+def _loaded(spark, run: loads.LoadRun) -> DataFrame:
+    """Store the report of failed runs and return the loaded rows."""
+    run.failed_runs.write.parquet(new_work_path(spark, "reports/failed_runs"))
+    return run.rows
+
+
 def basic_forecast_load(spark: SparkSession, root: str, n: int | None = 1) -> DataFrame:
-    """Full-load rows written one folder per routing continent and read back."""
+    """Daily basic load of the first ``n`` countries of each run into a new table."""
     name = new_table_name("citycast_basic")
-    return loads.basic_forecast_load(_landing(spark, root), name,
-                                     new_work_path(spark, "tables/basic"), n).rows
+    return _loaded(spark, loads.basic_forecast_load(_landing(spark, root), name,
+                                                    new_work_path(spark, "tables/basic"), n))
 
 
 def enriched_forecast_load(spark: SparkSession, root: str) -> DataFrame:
-    """Daily basic load of the first ``n`` countries of each run into a new table."""
+    """Daily enriched load of every country, staged as CSV and bulk-loaded by file."""
     name = new_table_name("citycast_enriched")
     run = loads.enriched_forecast_load(_landing(spark, root), name,
                                        new_work_path(spark, "stage/enriched"),
                                        new_work_path(spark, "tables/enriched"))
-    return run.rows
+    return _loaded(spark, run)
 
 
 def full_forecast_load(spark: SparkSession, root: str) -> DataFrame:
-    """Daily enriched load of every country, staged as CSV and bulk-loaded by file."""
+    """Daily full load of routed cities, staged per continent and bulk-loaded by row."""
     run = loads.full_forecast_load(
         _landing(spark, root), new_table_name("citycast_full"),
         new_table_name("citycast_full_rejects"), new_table_name("citycast_full_quarantine"),
         new_work_path(spark, "stage/full"), new_work_path(spark, "tables/full"),
         new_work_path(spark, "tables/full_rejects"), new_work_path(spark, "tables/full_quarantine"))
-    return run.rows
+    return _loaded(spark, run)
 
 
 def forecast_for_continent(spark: SparkSession, root: str, continent: str = "Asia") -> DataFrame:
-    """Daily full load of routed cities, staged per continent and bulk-loaded by row."""
+    """One routing continent's share of the full load, as its own stage output."""
     return loads.forecast_for_continent(_landing(spark, root), continent,
                                         new_work_path(spark, "stage/continent"))
 
 
 def route_continent_mismatch(spark: SparkSession, root: str) -> DataFrame:
-    """One routing continent's share of the full load, as its own stage output."""
+    """Full-load rows whose continent by code differs from their routing continent."""
     rows = loads.full_rows(_landing(spark, root),
                            extra=("run_date", "country_name", "response_id"))
     return D.route_continent_mismatch(rows).select(
@@ -494,34 +501,43 @@ def route_continent_mismatch(spark: SparkSession, root: str) -> DataFrame:
 STREAM_FILES_PER_BATCH = 1000
 
 
-def _stream_job(spark, root, transform, columns, kind):
-    target = new_table_name(f"citycast_{kind}")
-    location = new_work_path(spark, f"tables/{kind}")
-    checkpoint = new_work_path(spark, f"checkpoints/{kind}")
-    stream = appends.landed_responses(spark, root, "forecast_responses.parquet",
+def _stream_job(spark, root, transform, columns, kind, target, folder):
+    """Run one stream into ``target`` until its input is used up.
+
+    A caller that names the table and the folder of its data and progress
+    resumes there on the next call; otherwise both are new.
+    """
+    target = target or new_table_name(f"citycast_{kind}")
+    folder = folder or new_work_path(spark, f"streams/{kind}")
+    location, checkpoint = f"{folder}/table", f"{folder}/progress"
+    stream = appends.landed_responses(spark, f"{root}/forecast_responses.parquet",
                                       max_files_per_trigger=STREAM_FILES_PER_BATCH)
     return appends.incremental_append(spark, stream, transform, target, columns, location,
                                       checkpoint)
 
 
-def incremental_forecast_append(spark: SparkSession, root: str) -> DataFrame:
-    """Full-load rows whose continent by code differs from their routing continent."""
+def incremental_forecast_append(spark: SparkSession, root: str, target: str | None = None,
+                                folder: str | None = None) -> DataFrame:
+    """Stream landed responses into a full-forecast table, each response once."""
     codes = tables.scan_continent_codes(spark, root)
     out = _stream_job(spark, root, appends.full_forecast_rows(codes), appends.FULL_TARGET,
-                      "stream_full")
+                      "stream_full", target, folder)
     return out.select("response_id", "entry_pos", *S.names(S.FULL_COLUMNS))
 
 
-def stream_forecast_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Stream landed responses into a full-forecast table, each response once."""
-    out = _stream_job(spark, root, appends.reject_rows, appends.REJECT_TARGET, "stream_rejects")
+def stream_forecast_rejects(spark: SparkSession, root: str, target: str | None = None,
+                            folder: str | None = None) -> DataFrame:
+    """Stream landed responses' full-check rejects into a quarantine, each once."""
+    out = _stream_job(spark, root, appends.reject_rows, appends.REJECT_TARGET, "stream_rejects",
+                      target, folder)
     return out.select("response_id", "city", "run_date", "reason", "landed_at")
 
 
-def stream_basic_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Stream landed responses' full-check rejects into a quarantine, each once."""
+def stream_basic_forecast(spark: SparkSession, root: str, target: str | None = None,
+                          folder: str | None = None) -> DataFrame:
+    """Stream landed responses' basic rows into a table, each response once."""
     out = _stream_job(spark, root, appends.basic_forecast_rows, appends.BASIC_TARGET,
-                      "stream_basic")
+                      "stream_basic", target, folder)
     return out.select("response_id", "entry_pos", "city", "date", "hour", "temperature",
                       "windspeed", "winddirection", "weathercode")
 
@@ -534,7 +550,7 @@ OFFLINE_BASE_URL = "http://127.0.0.1:9"
 
 
 def forecast_requests(spark: SparkSession, root: str, count: int = S.FULL_COUNT) -> DataFrame:
-    """Stream landed responses' basic rows into a table, each response once."""
+    """One forecast request per listed city row: path, city name, entry count and metric units."""
     cities = html.extract_cities(_city_pages(spark, root), "skip")
     return http.forecast_requests(cities, count)
 

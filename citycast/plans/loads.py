@@ -151,21 +151,24 @@ def parse_stage_folder(spark: SparkSession, path: str, columns,
     return spark.read.parquet(staging)
 
 
-def load_stage_csv_skip_file(spark: SparkSession, path: str, columns, target: str,
-                             partition_column: str) -> tuple[int, int, DataFrame]:
-    """Bulk-load a CSV stage folder by position; a file with a bad row loads nothing.
+def load_stage_csv_skip_run(spark: SparkSession, path: str, columns, target: str,
+                            run_column: str) -> tuple[int, int, DataFrame]:
+    """Bulk-load a CSV stage folder by position; a run with a bad row loads nothing.
 
-    Returns loaded and rejected row counts and the rejected files.
+    A run's rows may be spread over any number of part files. Returns loaded and
+    rejected row counts and the rejected runs.
     """
-    rows = parse_stage_folder(spark, path, columns, (partition_column,))
-    bad_files = (rows.filter(F.col("_corrupt_record").isNotNull())
-                 .groupBy("_file").agg(F.count(F.lit(1)).alias("bad_rows")))
-    good = rows.join(bad_files.select("_file"), "_file", "left_anti")
+    rows = parse_stage_folder(spark, path, columns, (run_column,))
+    runs = (rows.groupBy(run_column)
+            .agg(F.count(F.lit(1)).alias("rows"), F.count("_corrupt_record").alias("bad_rows"))
+            .collect())
+    kind = rows.schema[run_column].dataType.simpleString()
+    rejected = spark.createDataFrame([tuple(r) for r in runs if r["bad_rows"]],
+                                     f"{run_column} {kind}, rows bigint, bad_rows bigint")
+    good = rows.join(F.broadcast(rejected.select(run_column)), run_column, "left_anti")
     append_by_position(good.select(*S.names(columns)), target)
-    marked = rows.join(bad_files.select("_file", F.lit(True).alias("_rejected")), "_file", "left")
-    counts = marked.agg(F.count(F.when(F.col("_rejected").isNull(), 1)).alias("loaded"),
-                        F.count(F.when(F.col("_rejected"), 1)).alias("rejected")).first()
-    return counts["loaded"], counts["rejected"], bad_files
+    loaded = sum(r["rows"] for r in runs if not r["bad_rows"])
+    return loaded, sum(r["rows"] for r in runs if r["bad_rows"]), rejected
 
 
 def enriched_forecast_load(land: Landing, target: str, stage_path: str,
@@ -175,10 +178,10 @@ def enriched_forecast_load(land: Landing, target: str, stage_path: str,
     ensure_table(spark, target, S.ENRICHED_TABLE, location)
     rows = enriched_rows(land)
     rows.write.mode("errorifexists").partitionBy("run_date").options(**files.CSV_WRITE).csv(stage_path)
-    loaded, rejected, bad_files = load_stage_csv_skip_file(
+    loaded, rejected, bad_runs = load_stage_csv_skip_run(
         spark, stage_path, S.ENRICHED_TABLE, target, "run_date")
     return LoadRun(spark.table(target), D.failed_runs(land.index_pages), loaded, rejected,
-                   rejected=bad_files)
+                   rejected=bad_runs)
 
 
 def routed_city_rows(land: Landing, continents=S.ROUTED_CONTINENTS) -> DataFrame:
@@ -323,6 +326,7 @@ def live_daily_run(land: Landing, base_url: str, api_key: str | None, landing_pa
 
     cities = html.extract_cities(pages, "skip")
     requests = http.forecast_requests(cities, S.CORE_COUNT).drop("page_id", "row_pos")
+    requests = requests.dropDuplicates(["run_date", "key"])
     if not requests.isEmpty():
         fetched = http.http_fetch(requests, base_url, api_key, require_key=True,
                                   parallelism=parallelism)

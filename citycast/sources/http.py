@@ -93,7 +93,7 @@ def _fetch_batches(batches, base_url, api_key, pause_s, timeout_s, transport, pa
             status.append(s)
             body.append(b)
             error.append(e)
-            fetched.append(pd.Timestamp.now(tz="UTC").tz_localize(None))
+            fetched.append(pd.Timestamp.now(tz="UTC"))
         out.update(status=status, body=body, error=error, fetched_at=fetched)
         yield pd.DataFrame(out)
 

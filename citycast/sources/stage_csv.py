@@ -2,23 +2,20 @@
 
 A stage file is one header line, then one row per non-empty line; fields are
 separated by commas and may be quoted with '"', a quote inside being doubled.
-Lines are split and tokenized with JVM regular expressions, so a file's rows
-spread over tasks as soon as its text is split into lines.
+Lines are split first and read by Spark's CSV parser, so a file's rows spread
+over tasks as soon as its text is split into lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citycast.schemas import LAYOUTS, names
 
-# One field: quoted with doubled inner quotes, or unquoted without any quote.
-_FIELD = r'"(?:[^"]|"")*"|[^,"]*'
-# A well-formed line: fields separated by commas and nothing else.
-_LINE = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*$"
-# Every field of a comma-prefixed line, each match led by its comma.
-_FIELDS = rf",({_FIELD})"
+# Quotes inside a quoted field are doubled; fields may be of any length.
+_READ = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_record", "escape": '"',
+         "maxCharsPerColumn": "-1"}
 
 
 def stage_lines(stage_files: DataFrame, layout: str | None = None) -> DataFrame:
@@ -33,25 +30,20 @@ def stage_lines(stage_files: DataFrame, layout: str | None = None) -> DataFrame:
             .select("file_name", "layout", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
 
 
-def unquote(f: Column) -> Column:
-    """Field text with its quotes removed and doubled quotes undone; empty text is null."""
-    text = F.when(f.startswith('"'),
-                  F.regexp_replace(F.regexp_extract(f, r'^"(.*)"$', 1), '""', '"')).otherwise(f)
-    return F.when(text != "", text)
-
-
 def scan_stage_csv(stage_files: DataFrame, layout: str = "basic") -> DataFrame:
     """Rows of every file of ``layout``, all fields as text, corrupt lines flagged.
 
+    A line is corrupt when it has too few or too many fields or an odd number of
+    quotes. Empty fields, quoted or not, are null.
     Columns: file_name, line_no, _corrupt, then the layout's columns in order.
     """
     columns = names(LAYOUTS[layout])
-    lines = stage_lines(stage_files, layout).withColumn(
-        "_raw", F.regexp_extract_all(F.concat(F.lit(","), F.col("line")), F.lit(_FIELDS), F.lit(1)))
-    corrupt = ~F.col("line").rlike(_LINE) | (F.size("_raw") != len(columns))
-    flagged = lines.withColumn("_corrupt", corrupt)
-    fields = [F.when(~F.col("_corrupt"), unquote(F.get(F.col("_raw"), i))).alias(c)
-              for i, c in enumerate(columns)]
+    schema = ", ".join(f"`{c}` string" for c in [*columns, "_record"])
+    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"'), F.lit("")))
+    rows = stage_lines(stage_files, layout).withColumn("_row", F.from_csv("line", schema, _READ))
+    flagged = rows.withColumn("_corrupt", F.col("_row._record").isNotNull() | (quotes % 2 == 1))
+    fields = [F.when(~F.col("_corrupt") & (F.col(f"_row.{c}") != ""), F.col(f"_row.{c}")).alias(c)
+              for c in columns]
     return flagged.select("file_name", "line_no", "_corrupt", *fields)
 
 

@@ -19,16 +19,21 @@ from pyspark.sql import functions as F
 from citycast import schemas as S
 from citycast.operators import documents as docs
 from citycast.operators.responses import filter_responses
+from citycast.session import accept_repeated_keys
 from citycast.sinks.tables import ensure_table
 
 
-def landed_responses(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """The forecast responses landing in ``folder`` as a stream, schema declared."""
-    reader = spark.readStream.schema(S.FORECAST_RESPONSES).option("pathGlobFilter", file_glob)
+def landed_responses(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
+                     ) -> DataFrame:
+    """The forecast responses landing at ``path`` as a stream, schema declared.
+
+    ``path`` is a Parquet file or a folder of part files to which more are added.
+    """
+    accept_repeated_keys(spark)
+    reader = spark.readStream.schema(S.FORECAST_RESPONSES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def append_new(rows: DataFrame, runs: list, target: str, key: str = "response_id",

@@ -7,7 +7,7 @@ from tests.forecast_docs import responses
 
 
 def _run(spark, folder, target, location, checkpoint, transform, columns):
-    stream = appends.landed_responses(spark, folder, "*.parquet")
+    stream = appends.landed_responses(spark, folder)
     return appends.incremental_append(spark, stream, transform, target, columns, location, checkpoint)
 
 
