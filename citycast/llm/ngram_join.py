@@ -252,8 +252,12 @@ def _join_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         members.filter("node = center").withColumn("part", every("parts")))
     first = stored(_compare(spread.withColumn("asks", F.lit(True)).join(sets, "node"), percent), "ngram_links")
 
-    loose = (first.filter("root <> center").join(sizes.filter("parts > 1"), "center")
-             .select("center", "node", "parts").distinct())
+    links = lambda found: stored(found.filter("node <> root").select(
+        F.col("node").alias("a"), F.col("root").alias("b")), "ngram_links")
+    loose = stored(first.filter("root <> center").join(sizes.filter("parts > 1"), "center")
+                   .select("center", "node", "parts").distinct(), "ngram_loose")
+    if loose.isEmpty():
+        return links(first)
     blocks = loose.groupBy("center").agg(F.ceil(F.count(F.lit(1)) / GROUP_TEXTS).alias("blocks"))
     loose = loose.join(blocks, "center").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
     asking = loose.withColumn("own", every("parts")).withColumn("asks", F.lit(True))
@@ -262,8 +266,7 @@ def _join_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     again = asking.unionByName(asked, allowMissingColumns=True).select(
         "center", F.struct("own", "block").alias("part"), "node", "asks")
     second = _compare(again.join(sets, "node"), percent)
-    return stored(first.unionByName(second).filter("node <> root").select(
-        F.col("node").alias("a"), F.col("root").alias("b")), "ngram_links")
+    return links(first.unionByName(second))
 
 
 def similar_texts(docs: DataFrame, percent: int = PERCENT, words: int = WORDS, id_col: str = "doc_id",
