@@ -30,7 +30,11 @@ PERCENT = 80
 COUNT_CELLS = 1 << 20
 #: Bits of the filter that picks the texts whose n-gram sets are compared.
 WANTED_BITS = 1 << 24
-GROUPS = 64
+#: The filter of n-grams around which texts meet has a bit for each value of an n-gram's highest bits. Its
+#: lowest ones say how rare it is, so rare n-grams are alike in them.
+MEETING_BITS = 25
+#: Coordinates of a point. Unrelated texts are told apart while their groups hold a few n-grams each.
+GROUPS = 256
 FANOUT = 16
 #: Most texts compared in one task's group; larger groups are divided.
 GROUP_TEXTS = 2000
@@ -72,6 +76,17 @@ def group_counts(grams: np.ndarray) -> np.ndarray:
     return np.bincount((grams % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
 
 
+def pack_point(counts: np.ndarray) -> bytes:
+    """A point as 32-bit counts, bytes of equal weight together, as the high ones are nearly always zero."""
+    return counts.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpack_points(packed: list[bytes]) -> np.ndarray:
+    """One row per packed point."""
+    planes = np.frombuffer(b"".join(packed), np.uint8).reshape(-1, 4, GROUPS)
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<u4")[:, :, 0]
+
+
 class CountTree:
     """R-tree over the group counts of n-gram sets.
 
@@ -80,8 +95,8 @@ class CountTree:
     """
 
     def __init__(self, points: np.ndarray, percent: int):
-        self.percent, self.points = percent, points
-        sizes = points.sum(1)
+        sizes = points.sum(1, dtype=np.int64)
+        self.percent, self.points = percent, points.astype(np.min_scalar_type(points.max()))
         self.sizes = sizes
         self.order = np.lexsort((self.points[:, 1], self.points[:, 0], sizes))
         upper, least, most = self.points[self.order], sizes[self.order], sizes[self.order]
@@ -100,7 +115,7 @@ class CountTree:
             upper, least, most = self.levels[level]
             fits = (self.percent * least[at] <= 100 * size) & (100 * most[at] >= self.percent * size)
             at = at[fits]
-            bound = np.minimum(upper[at], point).sum(1)
+            bound = np.minimum(upper[at], point).sum(1, dtype=np.int64)
             at = at[bound >= least_overlap(size + least[at], self.percent)]
             if level:
                 at = (at[:, None] * FANOUT + np.arange(FANOUT)).ravel()
@@ -181,13 +196,44 @@ def _text_prints(texts: DataFrame, counts: bytes, percent: int, words: int) -> D
             rare = [rarest(s, table, percent).view(np.int64) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(_digest, sets), pa.binary()),
-                 pa.array([group_counts(s).astype(np.uint32).tobytes() for s in sets], pa.binary()),
+                 pa.array([pack_point(group_counts(s)) for s in sets], pa.binary()),
                  pa.array(rare, pa.list_(pa.int64()))], ["id", "n", "digest", "point", "rare"])
 
     kind = texts.schema["id"].dataType.simpleString()
     return texts.mapInArrow(run, f"id {kind}, n long, digest binary, point binary, rare array<long>")
 
 
+def _shared_only(prints: DataFrame, centers: DataFrame) -> DataFrame:
+    """``row`` and ``gram`` of the rarest n-grams that ``centers(gram)`` may hold.
+
+    Most n-grams are in one text only; the filter keeps them out of the shuffle
+    that follows. It lets a few others through, which the join then drops.
+    """
+    place = lambda grams: grams.view(np.uint64) >> np.uint64(64 - MEETING_BITS)
+
+    def mark(batches):
+        flags = np.zeros(1 << MEETING_BITS, bool)
+        for batch in batches:
+            flags[place(batch.column(0).to_numpy())] = True
+        yield pa.RecordBatch.from_pydict({"bits": [np.packbits(flags).tobytes()]})
+
+    either = lambda a, b: (np.frombuffer(a, np.uint8) | np.frombuffer(b, np.uint8)).tobytes() if a and b else a or b
+    marks = centers.select("gram").mapInArrow(mark, "bits binary").rdd.map(lambda r: bytes(r[0]))
+    bits = marks.treeAggregate(None, either, either) or bytes((1 << MEETING_BITS) // 8)
+    shared = prints.sparkSession.sparkContext.broadcast(bits)
+
+    def keep(batches):
+        flags = np.unpackbits(np.frombuffer(shared.value, np.uint8)).view(bool)
+        for batch in batches:
+            rare = batch.column(1)
+            grams = rare.flatten().to_numpy()
+            rows = np.repeat(batch.column(0).to_numpy(), rare.value_lengths().to_numpy())
+            hit = flags[place(grams)]
+            yield pa.RecordBatch.from_arrays([pa.array(rows[hit]), pa.array(grams[hit])], ["row", "gram"])
+
+    return prints.select("row", "rare").mapInArrow(keep, "row long, gram long")
+
+
 def _sets_of(texts: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """``node`` and its n-grams for every row of ``wanted(digest, node)``, read from the texts once more."""
     once, _ = merged_filters(wanted.select("digest"), lambda batch: ({d} for d in batch.column(0).to_pylist()),
@@ -209,9 +255,8 @@ def _sets_of(texts: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
 def _with_neighbours(groups: DataFrame, percent: int) -> DataFrame:
     """``center`` and ``node`` of ``(center, node, point)`` where the group's tree finds another text in reach."""
     def run(table: pa.Table) -> pa.Table:
-        points = np.frombuffer(b"".join(table["point"].to_pylist()), np.uint32).reshape(-1, GROUPS).astype(np.int64)
-        tree = CountTree(points, percent)
-        near = pa.array([len(tree.search(i)) > 1 for i in range(len(points))])
+        tree = CountTree(unpack_points(table["point"].to_pylist()), percent)
+        near = pa.array([len(tree.search(i)) > 1 for i in range(table.num_rows)])
         return table.select(["center", "node"]).filter(near)
 
     return groups.groupBy("center").applyInArrow(run, "center long, node long")
@@ -291,7 +336,7 @@ def similar_texts(docs: DataFrame, percent: int = PERCENT, words: int = WORDS, i
     centers = stored(around.groupBy("gram").agg(F.min("row").alias("first"), F.max("row").alias("last"))
                      .filter("first < last").select("gram", "first"), "ngram_centers")
     node_of = rows.select("row", "node")
-    met = (around.join(centers, "gram").select("row", "first").distinct()
+    met = (_shared_only(prints, centers).join(centers, "gram").select("row", "first").distinct()
            .join(node_of, "row").select("node", "first")
            .join(node_of.select(F.col("row").alias("first"), F.col("node").alias("center")), "first")
            .select("center", "node").distinct())
