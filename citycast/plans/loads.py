@@ -15,7 +15,6 @@ before any body is parsed, so a load of few countries parses few documents.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -249,7 +248,7 @@ def full_forecast_load(land: Landing, target: str, reject_table: str, quarantine
                        stage_path: str, location: str | None = None,
                        reject_location: str | None = None,
                        quarantine_location: str | None = None) -> LoadRun:
-    """Stage the routed rows per continent, union them by name and bulk-load them keeping good rows."""
+    """Stage the routed rows per continent, then bulk-load all continents together, keeping good rows."""
     spark = land.index_pages.sparkSession
     ensure_table(spark, target, S.FULL_TABLE, location)
     ensure_table(spark, reject_table, [("file", T.StringType()), ("record", T.StringType())],
@@ -263,18 +262,14 @@ def full_forecast_load(land: Landing, target: str, reject_table: str, quarantine
     (rows.write.mode("errorifexists").partitionBy("route_continent")
      .options(**files.CSV_WRITE).csv(stage_path))
     stage = parse_stage_folder(spark, stage_path, S.FULL_COLUMNS, ("route_continent",))
-    outputs = [stage.filter(F.col("route_continent") == c).drop("route_continent")
-               for c in S.ROUTED_CONTINENTS]
-    staged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), outputs)
-    good = staged.filter(F.col("_corrupt_record").isNull())
+    good = stage.filter(F.col("_corrupt_record").isNull())
     append_by_position(good.select(*S.names(S.FULL_COLUMNS)), target)
-    bad = staged.filter(F.col("_corrupt_record").isNotNull()).select(
-        F.col("_file").alias("file"), F.col("_corrupt_record").alias("record"))
-    append_by_position(bad, reject_table)
-    counts = staged.agg(F.count(F.when(F.col("_corrupt_record").isNull(), 1)).alias("loaded"),
-                        F.count(F.when(F.col("_corrupt_record").isNotNull(), 1)).alias("rejected")
-                        ).first()
-    loaded, rejected_count = counts["loaded"], counts["rejected"]
+    staged, rejected_count = stage.agg(F.count(F.lit(1)), F.count("_corrupt_record")).first()
+    loaded = staged - rejected_count
+    if rejected_count:
+        bad = stage.filter(F.col("_corrupt_record").isNotNull()).select(
+            F.col("_file").alias("file"), F.col("_corrupt_record").alias("record"))
+        append_by_position(bad, reject_table)
     quarantined = docs.rejects_of(checked)
     append_by_position(quarantined.select("response_id", "city", "run_date", "reason"),
                        quarantine_table)

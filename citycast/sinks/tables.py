@@ -43,24 +43,46 @@ def append_by_name(df: DataFrame, name: str) -> None:
     df.select(*table_columns).write.insertInto(name)
 
 
+def _publish_runs(spark: SparkSession, name: str, run_column: str, folders: dict, held: set) -> None:
+    """Point the table's partitions at ``folders`` (path by run); ``held`` runs exist already.
+
+    All new runs appear by one catalog change, and each held run changes by one.
+    """
+    spec = lambda run: f"PARTITION ({run_column} = " + ("null)" if run is None else f"'{run}')")
+    new = [f"{spec(run)} LOCATION '{path}'" for run, path in folders.items() if run not in held]
+    if new:
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(new)}")
+    for run in held:
+        spark.sql(f"ALTER TABLE {name} {spec(run)} SET LOCATION '{folders[run]}'")
+    spark.catalog.refreshTable(name)
+
+
 def append_atomic(df: DataFrame, name: str, run_column: str = "run_date") -> DataFrame:
-    """Append ``df`` to table ``name`` all or nothing; return rows loaded per run.
+    """Append ``df`` to table ``name`` all or nothing per run; return rows loaded per run.
 
-    The rows are first written in full to a fresh staging folder, so a failure
-    while computing them leaves the table untouched. The staged rows are then
-    published by one insert, whose job commit makes them visible together; a
-    failed publish is aborted and leaves no rows behind.
+    ``run_column`` is the table's only partition column. Each load writes to a
+    folder of its own, which the table does not read until the catalog names it,
+    so whatever a broken load leaves behind is never seen. A run that the table
+    already holds is written anew with its earlier rows.
     """
     spark = df.sparkSession
-    staging = new_work_path(spark, "staging")
-    df.write.parquet(staging)
-    staged = spark.read.parquet(staging)
-    counts = (staged.groupBy(run_column).agg(F.count(F.lit(1)).alias("loaded"))
-              .collect())
-    append_by_name(staged, name)
-    run_type = staged.schema[run_column].dataType.simpleString()
-    return spark.createDataFrame([(r[run_column], r["loaded"]) for r in counts],
-                                 f"{run_column} {run_type}, loaded bigint")
+    table = spark.table(name)
+    folder = new_work_path(spark, "tables/runs")
+    write = lambda rows: rows.select(*table.columns).write.mode("append").partitionBy(run_column).parquet(folder)
+    write(df)
+    staged = spark.read.schema(table.schema).parquet(folder)
+    counts = staged.groupBy(run_column).agg(F.count(F.lit(1)).alias("loaded")).collect()
+    run_type = table.schema[run_column].dataType.simpleString()
+    loaded = spark.createDataFrame([tuple(r) for r in counts], f"{run_column} {run_type}, loaded bigint")
+    earlier = table.join(F.broadcast(loaded.select(F.col(run_column).alias("_run"))),
+                         F.col(run_column).eqNullSafe(F.col("_run")), "left_semi")
+    held = {r[0] for r in earlier.select(run_column).distinct().collect()}
+    if held:
+        write(earlier)
+    folders = {run: f"{folder}/{run_column}={'__HIVE_DEFAULT_PARTITION__' if run is None else run}"
+               for run, _ in counts}
+    _publish_runs(spark, name, run_column, folders, held)
+    return loaded
 
 
 def merge_latest(batch: DataFrame, name: str, key: list[str], order: list,

@@ -57,6 +57,25 @@ def test_append_atomic_all_or_nothing(spark, scratch):
     assert spark.table(name).count() == 2002
 
 
+def test_append_atomic_survives_a_broken_publish(spark, scratch, monkeypatch):
+    cols = [("city", T.StringType()), ("run_date", T.DateType())]
+    name = _table(spark, scratch, cols, ("run_date",))
+    d1, d2 = datetime.date(2026, 6, 1), datetime.date(2026, 6, 2)
+    sinks.append_atomic(spark.createDataFrame([("a", d1)], S.struct(cols)), name)
+    batch = spark.createDataFrame([("b", d1), ("c", d2), ("n", None)], S.struct(cols))
+
+    def broken(*args):
+        raise RuntimeError("lost while publishing")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(sinks, "_publish_runs", broken)
+        with pytest.raises(RuntimeError, match="publishing"):
+            sinks.append_atomic(batch, name)
+    assert [tuple(r) for r in spark.table(name).collect()] == [("a", d1)]
+    sinks.append_atomic(batch, name)
+    assert sorted(map(tuple, spark.table(name).collect())) == [("a", d1), ("b", d1), ("c", d2), ("n", None)]
+
+
 def test_merge_latest_is_order_and_batch_independent(spark, scratch):
     cols = [("city", T.StringType()), ("hour", T.StringType()), ("fetched_at", T.TimestampType()),
             ("response_id", T.LongType()), ("entry_pos", T.IntegerType()),
@@ -89,3 +108,14 @@ def test_jdbc_append_twice_by_name(spark):
     jdbc.append_jdbc(df.select(*reversed(df.columns)), url, "forecast", props)
     back = jdbc.read_jdbc(spark, url, "forecast", props).select(*df.columns)
     assert sorted(map(tuple, back.collect()), key=str) == sorted([tuple(r) for r in df.collect()] * 2, key=str)
+
+
+def test_failed_jdbc_append_adds_nothing(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:10]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    rows = spark.range(100).select("id")
+    jdbc.append_jdbc(rows, url, "numbers", props)
+    failing = rows.select(F.when(F.col("id") == 99, F.raise_error(F.lit("boom"))).otherwise(F.col("id")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="boom"):
+        jdbc.append_jdbc(failing.repartition(4), url, "numbers", props)
+    assert jdbc.read_jdbc(spark, url, "numbers", props).count() == 100
