@@ -185,21 +185,26 @@ def flatten_full(served: DataFrame, codes: DataFrame, count: int = FULL_COUNT,
     The continent is looked up once per document by its country code, before the
     entries are exploded.
     """
-    return flatten_checked_full(check_documents(served, count, full=True), codes, extra)
+    return flatten_checked_full(with_place(check_documents(served, count, full=True)), codes, extra)
+
+
+def with_place(docs: DataFrame) -> DataFrame:
+    """Replace ``doc`` by ``place``, its city object, which is all that rows need beside the kept entries."""
+    return docs.withColumn("place", J.node(F.col("doc"), "$.city")).drop("doc")
 
 
 def flatten_checked_full(docs: DataFrame, codes: DataFrame,
                          extra: tuple[str, ...] = ()) -> DataFrame:
-    """The 28-column rows of a full :func:`check_documents` result (or a stored copy of it)."""
-    doc = F.col("doc")
+    """The 28-column rows of a full document check made narrower by :func:`with_place`, stored or not."""
+    place = F.col("place")
     per_doc = docs.select(
         "response_id", "city", *extra,
         F.explode(rows_where(F.col("accepted"), F.array("kept_list"))).alias("kept_list"),
-        J.number(doc, "$.city.coord.lat").alias("latitude"),
-        J.number(doc, "$.city.coord.lon").alias("longitude"),
-        J.text(doc, "$.city.country").alias("country"),
-        epoch_datetime(J.epoch(doc, "$.city.sunrise")).alias("sunrise"),
-        epoch_datetime(J.epoch(doc, "$.city.sunset")).alias("sunset"),
+        J.number(place, "$.coord.lat").alias("latitude"),
+        J.number(place, "$.coord.lon").alias("longitude"),
+        J.text(place, "$.country").alias("country"),
+        epoch_datetime(J.epoch(place, "$.sunrise")).alias("sunrise"),
+        epoch_datetime(J.epoch(place, "$.sunset")).alias("sunset"),
     )
     per_doc = lookup_continent(per_doc, codes)
     exploded = per_doc.select(

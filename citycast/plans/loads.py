@@ -196,8 +196,8 @@ def checked_documents(land: Landing, routed: DataFrame) -> DataFrame:
     Rows and rejects of the full load both come from this one parse and check.
     """
     checked = docs.check_documents(listed_responses(land, routed), S.FULL_COUNT, full=True)
-    stored = checked.select("response_id", "city", "run_date", "doc", "kept_list", "reason",
-                            "accepted")
+    stored = docs.with_place(checked).select("response_id", "city", "run_date", "place", "kept_list",
+                                             "reason", "accepted")
     return _store(stored, new_work_path(land.index_pages.sparkSession, "staging"))
 
 
