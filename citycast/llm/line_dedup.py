@@ -23,20 +23,19 @@ from pyspark.sql import functions as F
 from citycast.llm.filters import FILTER_BITS, may_hold, merged_filters, slices
 from citycast.llm.store import stored
 
-BLANK = " \t\n\x0b\x0c\r"
-_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
+def line_keys(text: str | None) -> list[bytes | None]:
+    """The 16-byte key of each line of a text, None for blank lines.
 
-def line_keys(text: str | None) -> tuple[list[str], list[bytes | None]]:
-    """A text's lines, and each line's 16-byte key, None for blank lines."""
-    lines = (text or "").split("\n")
-    keys = (line.strip(BLANK).translate(_LOWER) for line in lines)
-    return lines, [xxhash.xxh3_128_digest(k.encode("utf-8", "surrogatepass")) if k else None for k in keys]
+    On bytes, ``lower`` and ``strip`` change A-Z and ASCII white space only.
+    """
+    lines = (text or "").encode("utf-8", "surrogatepass").lower().split(b"\n")
+    return [xxhash.xxh3_128_digest(k) if (k := line.strip()) else None for line in lines]
 
 
 def distinct_keys(text: str | None) -> list[bytes]:
     """The keys of a text's lines, each once, in order."""
-    return list(dict.fromkeys(k for k in line_keys(text)[1] if k))
+    return list(dict.fromkeys(filter(None, line_keys(text))))
 
 
 def repeated_lines(docs: DataFrame, twice, min_docs: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -105,7 +104,8 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool =
         for batch in slices(batches):
             out = {"id": batch.column(0), "n_lines": [], "n_dropped": [], "kept_text": []}
             for t, drop in zip(batch.column(1), batch.column(2).to_pylist()):
-                lines, keys = line_keys(t.as_py())
+                text = t.as_py()
+                lines, keys = (text or "").split("\n"), line_keys(text)
                 gone = {d["key"]: keep_first and d["first"] for d in drop or ()}
                 kept = []
                 for line, key in zip(lines, keys):
