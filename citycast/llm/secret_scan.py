@@ -17,8 +17,8 @@ from citycast.llm.store import stored
 ASSIGN = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = r"(AKIA[A-Z0-9]{12,})"
 HEX = r"([0-9a-f]{32,})"
-#: A 40-character run of the base64 alphabet on its own, as secret halves of key pairs are written.
-PAIRED_SECRET = r"(?<![A-Za-z0-9+/=_.-])([A-Za-z0-9+/]{40})(?![A-Za-z0-9+/=_-])"
+#: A 40-character run of the base64 alphabet on its own or after ``=``, as secret halves of key pairs are written.
+PAIRED_SECRET = r"(?<![A-Za-z0-9+/_.-])([A-Za-z0-9+/]{40})(?![A-Za-z0-9+/=_-])"
 ENDPOINT = r"(https?://[A-Za-z0-9.-]+(?::[0-9]+)?)"
 ORDER = ("assign", "access", "hex", "endpoint", "paired")
 SCOPE = 400

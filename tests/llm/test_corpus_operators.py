@@ -184,6 +184,15 @@ def test_secrets_and_linked_parts(spark):
     assert found[2] == found[4] == [] and found[3] == [("hex", "0f" * 16)] and found[5] == [("access", key)]
 
 
+def test_secret_half_after_an_equals_sign(spark):
+    # Credentials made up for the test.
+    key, weak = "AKIA" + "ABCDEFGH12345678", "q" * 20 + "Z9" * 10
+    text = f"AWS_ACCESS_KEY_ID={key}\nAWS_SECRET_ACCESS_KEY={weak}\nLONGER={weak}x\n"
+    row = secret_scan.scan_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    at = text.index(weak)
+    assert row.spans == f"access:18:{18 + len(key)},paired:{at}:{at + 40}" and row.n_linked == 1
+
+
 def test_archive_round_trip(spark, scratch):
     rows = [(i, f"http://example.org/{i}", ("p" * 1500 if i % 3 == 0 else f"page {i}") if i else None) for i in range(30)]
     pages = spark.createDataFrame([*rows, (None, None, "lost")], "page_id long, url string, html string").repartition(2)
