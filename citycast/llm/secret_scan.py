@@ -79,13 +79,15 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                  spans(text, PAIRED_SECRET, 4, has_id)).alias("weak")), "secret_parts")
 
     cell = lambda at: F.floor(at / F.lit(scope)).cast("long")
-    weak = found.select("row", F.explode("weak").alias("w")).withColumn("cell", cell(F.col("w.start")))
+    weak = (found.select("row", F.explode("weak").alias("w"))
+            .withColumn("cell", F.explode(F.sequence(cell(F.col("w.start")), cell(F.col("w.stop"))))))
     known = (found.select("row", F.explode("access").alias("a"))
              .withColumn("cell", F.explode(F.sequence(cell(F.col("a.start")) - 1, cell(F.col("a.stop")) + 1)))
              .groupBy("row", "cell").agg(F.collect_list("a").alias("ids")))
     near = F.exists("ids", lambda a: (a["start"] - F.col("w.stop") <= scope) & (F.col("w.start") - a["stop"] <= scope))
+    # A candidate can meet an identifier in several cells and counts once.
     linked = (weak.join(known, ["row", "cell"]).filter(near)
-              .groupBy("row").agg(F.collect_list("w").alias("linked")))
+              .groupBy("row").agg(F.collect_set("w").alias("linked")))
     base = F.concat("assign", "access", "hex")
     extra = F.coalesce("linked", F.expr(f"cast(array() as {SPAN})"))
     return found.join(linked, "row", "left").select(

@@ -193,6 +193,18 @@ def test_secret_half_after_an_equals_sign(spark):
     assert row.spans == f"access:18:{18 + len(key)},paired:{at}:{at + 40}" and row.n_linked == 1
 
 
+def test_weak_parts_link_up_to_the_scope_wherever_they_stand(spark):
+    # Credentials made up for the test.
+    key, weak, far = "AKIA" + "ABCDEFGH12345678", "q" * 20 + "Z9" * 10, secret_scan.SCOPE
+    url = "https://" + "long." * 200 + "example"
+    cases = [(part, gap, lead, after) for part in (weak, url) for gap in (1, 360, 395, far, far + 1)
+             for lead in (0, 100, 365, 399) for after in (False, True)]
+    texts = [" " * lead + (" " * gap).join((key, part) if after else (part, key)) for part, gap, lead, after in cases]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.n_linked for r in secret_scan.scan_secrets(rows).collect()}
+    assert [got[i] for i in range(len(cases))] == [int(gap <= far) for _, gap, _, _ in cases]
+
+
 def test_archive_round_trip(spark, scratch):
     rows = [(i, f"http://example.org/{i}", ("p" * 1500 if i % 3 == 0 else f"page {i}") if i else None) for i in range(30)]
     pages = spark.createDataFrame([*rows, (None, None, "lost")], "page_id long, url string, html string").repartition(2)
