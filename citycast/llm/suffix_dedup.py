@@ -261,25 +261,38 @@ def _repeats(places: DataFrame, parts: int) -> DataFrame:
             .applyInArrow(run, "who long, version long, start long, stop long"))
 
 
-def _crowded_repeats(places: DataFrame, parts: int) -> DataFrame:
+def _crowded_repeats(places: DataFrame) -> DataFrame:
     """The same for anchors with any number of stretches.
 
-    Equal stretches are merged before they are shuffled, each string of those
-    that remain is compared on its own, and the result is joined back.
+    Equal stretches are merged before they are shuffled, and each string of
+    those that remain stands on its own. Suffix sorts of one batch at a time
+    leave few copies of even the most frequent string, so the sorts that then
+    bring all equal strings together stay small. The result is joined back.
     """
     named = places.withColumn("of", F.unhex(F.md5("piece")))
     alone = (named.groupBy("of").agg(F.min("who").alias("who"), F.any_value("piece").alias("piece"))
              .withColumn("skip", F.explode(F.expr(f"sequence(0L, length(piece) - {SPAN}L)")))
              .select("of", "who", "skip", F.expr(f"substring(piece, int(skip) + 1, {SPAN})").alias("piece")))
     alone = stored(alone, "passage_strings")
-    least = alone.groupBy("piece").agg(F.min("who").alias("who")).withColumn("anchor", F.xxhash64("piece"))
+
+    def first_holders(strings: pa.Table) -> pa.Table:
+        """One row for each string, the one with the smallest ``who``."""
+        strings = strings.take(np.argsort(strings["who"].to_numpy(), kind="stable"))
+        rank = np.arange(len(strings))
+        first = earliest(strings["piece"].to_pylist(), np.zeros(len(rank), np.int64), rank)
+        return strings.filter(pa.array(np.concatenate(first) == rank))
+
+    def thin(batches):
+        for batch in batches:
+            if batch.num_rows:
+                yield from first_holders(pa.Table.from_batches([batch])).to_batches()
 
     def run(table: pa.Table) -> pa.Table:
-        found = earliest(table["piece"].to_pylist(), table["anchor"].to_numpy(), table["who"].to_numpy())
-        return pa.table({"piece": table["piece"], "first": np.array([f[0] for f in found])})
+        return first_holders(table.select(["piece", "who"])).rename_columns(["piece", "first"])
 
-    part = F.pmod("anchor", F.lit(parts))
-    firsts = least.withColumn("part", part).groupBy("part").applyInArrow(run, "piece binary, first long")
+    part = F.pmod(F.xxhash64("piece"), F.lit(alone.count() * SPAN // GROUP_BYTES + 1))
+    firsts = (alone.select("piece", "who").mapInArrow(thin, "piece binary, who long")
+              .withColumn("part", part).groupBy("part").applyInArrow(run, "piece binary, first long"))
     holders = stored(alone.join(stored(firsts, "passage_firsts"), "piece").select("of", "skip", "first"), "passage_holders")
     return (named.select("who", "version", "at", "of").join(holders, "of").filter("first < who")
             .select("who", "version", (F.col("at") + F.col("skip")).alias("start"),
@@ -304,7 +317,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     crowded = stored(places.groupBy("anchor").count().filter(F.col("count") > CROWDED).select("anchor"), "crowded_anchors")
     parts = max(1, size // GROUP_BYTES)
     gone = (_repeats(places.join(crowded, "anchor", "left_anti"), parts)
-            .unionByName(_crowded_repeats(places.join(crowded, "anchor"), parts))
+            .unionByName(_crowded_repeats(places.join(crowded, "anchor")))
             .groupBy("who", "version").agg(F.collect_set(F.struct("start", "stop")).alias("gone")))
 
     def cut(batches):

@@ -156,6 +156,24 @@ def test_repeated_passages(docs, monkeypatch):
     assert by_id(suffix_dedup.drop_repeated_passages(docs)) == want
 
 
+def test_frequent_passages_are_compared_by_sorting(spark, scratch, monkeypatch):
+    shared, sort = "".join(random.Random(3).choices("abcdefgh", k=60)), suffix_dedup.earliest
+    ends = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+    def watched(pieces, keys, firsts):
+        out = sort(pieces, keys, firsts)
+        if any((o != f).any() for o, f in zip(out, firsts)):
+            open(f"{scratch}/found", "w").close()
+        return out
+
+    monkeypatch.setattr(suffix_dedup, "earliest", watched)
+    monkeypatch.setattr(suffix_dedup, "CROWDED", 0)
+    rows = spark.createDataFrame([(i, end + shared + end) for i, end in enumerate(ends)], "doc_id long, text string")
+    got = {r.doc_id: r.kept.decode() for r in suffix_dedup.drop_repeated_passages(rows).collect()}
+    assert got == {i: end + ("" if i else shared) + end for i, end in enumerate(ends)}
+    assert os.path.exists(f"{scratch}/found")
+
+
 def test_encoding_equals_the_library(docs):
     from tokenizers import Tokenizer
     own = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY_FILE))
