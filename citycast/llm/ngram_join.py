@@ -372,8 +372,20 @@ def drop_similar_texts(docs: DataFrame, percent: int = PERCENT, words: int = WOR
                        text_col: str = "text") -> DataFrame:
     """``docs`` with one text of each group of similar texts, the one with the smallest id.
 
-    Rows with a null id stay. All columns are returned as they came.
+    Rows are told apart by id and text, so an id that repeats with another text
+    loses only what is similar; of repeated rows with both equal one stays. Rows
+    with a null id or without words stay. All columns are returned as they came.
     """
-    groups = similar_texts(docs, percent, words, id_col, text_col)
-    dropped = stored(groups.filter(F.col("group_id") != F.col(id_col)).select(F.col(id_col).alias("_dropped")), "ngram_dropped")
-    return docs.join(dropped, docs[id_col] == dropped["_dropped"], "left_anti")
+    # Null ids sort last, so that they are never the smallest of a group with others.
+    key = F.struct(F.when(F.col(id_col).isNull(), 1).alias("last"), F.col(id_col).alias("id"),
+                   F.unhex(F.md5(F.col(text_col))).alias("digest"))
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), key.alias("key"),
+                        F.col(text_col).alias("text"))
+    groups = similar_texts(whole.select("key", "text"), percent, words, "key", "text")
+    marks = stored(groups.filter("n_ngrams > 0 and key.id is not null")
+                   .groupBy("key").agg(F.count(F.lit(1)).alias("rows"), F.any_value("group_id").alias("first"))
+                   .select("key", "rows", (F.col("first") == F.col("key")).alias("stays"))
+                   .filter("rows > 1 or not stays"), "ngram_dropped")
+    marked = whole.select("doc", "key").join(marks, "key", "left")
+    one_each = marked.filter("stays").groupBy("key").agg(F.any_value("doc").alias("doc"))
+    return marked.filter("stays is null").select("doc.*").unionByName(one_each.select("doc.*"))

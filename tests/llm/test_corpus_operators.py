@@ -100,6 +100,18 @@ def test_similar_texts(docs, monkeypatch, group_texts):
     assert by_id(ngram_join.similar_texts(docs)) == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+@pytest.mark.parametrize("nullable", [True, False])
+def test_similar_texts_with_repeated_ids(spark, nullable):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(1, a, "x"), (1, a, "x"), (2, a + " more", "x"), (2, b, "x"), (3, c, "x"), (3, c.upper(), "x"), (4, "", "x"), (4, "", "x")]
+    rows += [(None, a, "x"), (None, c, "x")] if nullable else []
+    docs = spark.createDataFrame(rows, "doc_id long, text string, `a.b` string" if nullable else "doc_id long not null, text string, `a.b` string")
+    left = ngram_join.drop_similar_texts(docs)
+    assert left.columns == docs.columns
+    got = Counter((r.doc_id, (r.text or "").lower()) for r in left.collect())
+    assert got == Counter([(1, a), (2, b), (3, c), (4, ""), (4, "")] + [(i, t) for i, t, _ in rows if i is None])
+
+
 def test_quality_statistics_and_rules(docs):
     got = by_id(quality_rules.text_statistics(docs).select("doc_id", "n_words", "word_chars", "n_dup_lines", "n_repeat_words"))
     for i, t in TEXTS:
