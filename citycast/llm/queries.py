@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citycast.llm import (
-    bpe, exact_dedup, language_id, line_dedup, ngram_join, quality_rules, secret_scan, source_mixing,
-    suffix_dedup, warc,
+    bpe, exact_dedup, language_id, line_dedup, ngram_join, quality_rules, secret_scan, sharding, source_audit,
+    source_mixing, suffix_dedup, warc,
 )
-from citycast.session import read_table
+from citycast.session import new_work_path, read_table
 
 
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,3 +85,17 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
     """Every document without passages of 50 bytes or more from earlier ones: counts and a digest of what stays."""
     kept = suffix_dedup.drop_repeated_passages(read_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in 16 shards of equal length, read back from the shards' files."""
+    records = read_table(spark, folder, "documents").select("doc_id", "text", "lang", "source")
+    text = F.coalesce("text", F.lit(""))
+    return sharding.write_shards(records, new_work_path(spark, "llm/shards"), 16).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def audited_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ, and the terms that mark each of them."""
+    return source_audit.audit_sources(read_table(spark, folder, "documents"))
