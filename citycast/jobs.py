@@ -19,7 +19,7 @@ from citycast.operators import geography as G
 from citycast.operators import loading
 from citycast.operators import responses as R
 from citycast.plans import loads
-from citycast.session import accept_repeated_keys, new_table_name, new_work_path, read_table
+from citycast.session import accept_repeated_keys, new_table_name, new_work_path, read_table, stored
 from citycast.sinks import files, jdbc
 from citycast.sinks import tables as sinks
 from citycast.sinks.tables import ensure_table
@@ -104,7 +104,7 @@ def join_country_cities(spark: SparkSession, root: str) -> DataFrame:
 def join_city_forecasts(spark: SparkSession, root: str) -> DataFrame:
     """Listed cities with the forecast entries (first 5) fetched for their exact name on the run."""
     forecasts = core_rows(spark, root, S.CORE_COUNT, extra=("run_date",))
-    joined = G.join_city_forecasts(loads.materialize(listed_cities(spark, root)), forecasts)
+    joined = G.join_city_forecasts(stored(listed_cities(spark, root)), forecasts)
     return joined.select("run_date", "country_name", "city", "response_id", "entry_pos",
                          "date", "hour", "temperature")
 
@@ -594,7 +594,7 @@ def live_daily_run(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_coverage_by_run(spark: SparkSession, root: str) -> DataFrame:
     """How complete each run's load is, from listed countries to cities with forecast rows."""
-    city_rows = loads.materialize(listed_cities(spark, root))
+    city_rows = stored(listed_cities(spark, root))
     forecasts = core_rows(spark, root, S.CORE_COUNT, extra=("run_date",))
     return D.forecast_coverage(run_countries(spark, root), city_rows, _responses(spark, root),
                                forecasts)
@@ -603,7 +603,7 @@ def forecast_coverage_by_run(spark: SparkSession, root: str) -> DataFrame:
 def continent_route_report(spark: SparkSession, root: str) -> DataFrame:
     """Per run and routing continent, city rows routed and full forecast rows produced."""
     land = _landing(spark, root)
-    routed = loads.materialize(loads.routed_city_rows(land))
+    routed = stored(loads.routed_city_rows(land))
     rows = loads.full_rows(land, extra=("run_date",), routed=routed)
     return D.continent_routes(routed, rows)
 

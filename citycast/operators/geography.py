@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from citycast.schemas import MISSING_COLUMN_CONTINENT, ROUTED_CONTINENTS, UNKNOWN_CODE_CONTINENT
-from citycast.session import bounded_broadcast
-
-# Lookup files are dimension tables; above this many rows they are joined by shuffle.
-LOOKUP_BROADCAST_ROWS = 100_000
 
 
 def run_index_fetch(index_pages: DataFrame) -> DataFrame:
@@ -46,19 +42,14 @@ def join_country_cities(countries: DataFrame, cities: DataFrame) -> DataFrame:
             .select("run_date", "country_name", "slug", "page_id", "row_pos", "city", "population"))
 
 
-# City rows broadcast to meet forecast rows when at most this many.
-CITY_ROWS_BROADCAST_ROWS = 1_000_000
-
-
 def join_city_forecasts(city_rows: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Forecast rows attached to listed cities by the exact name asked for, on the same run.
 
     A name listed twice, or under two countries, gets its forecast rows twice.
-    Forecast rows are the streamed side; city rows are broadcast when a count
-    check allows, else both sides are shuffled on (run, city).
+    City rows should come from files, whose size tells the engine whether to send
+    them to every task or to shuffle both sides on (run, city).
     """
-    cities = bounded_broadcast(city_rows, CITY_ROWS_BROADCAST_ROWS)
-    return forecasts.join(cities, ["run_date", "city"], "inner")
+    return forecasts.join(city_rows, ["run_date", "city"], "inner")
 
 
 def first_continent_by_code(codes: DataFrame) -> DataFrame:
@@ -76,7 +67,7 @@ def lookup_continent(df: DataFrame, codes: DataFrame, key: str = "country",
     Codes compare exactly ('NA' is text, 'na' differs). Each input row gives one
     output row: the lookup is reduced to one row per code before the join.
     """
-    dim = bounded_broadcast(first_continent_by_code(codes), LOOKUP_BROADCAST_ROWS)
+    dim = first_continent_by_code(codes)
     joined = df.join(dim, df[key] == dim["cca2"], "left")
     value = F.when(F.col("_matched"), F.col("_first_continent")).otherwise(
         F.lit(UNKNOWN_CODE_CONTINENT))
@@ -85,10 +76,8 @@ def lookup_continent(df: DataFrame, codes: DataFrame, key: str = "country",
 
 def join_continent_by_code(rows: DataFrame, codes: DataFrame) -> DataFrame:
     """Left join on country = cca2: duplicate codes multiply rows, no match gives nulls."""
-    dim = bounded_broadcast(
-        codes.select(F.col("row_pos").alias("lookup_row_pos"), "cca2",
-                     F.col("continent").alias("_continent")),
-        LOOKUP_BROADCAST_ROWS)
+    dim = codes.select(F.col("row_pos").alias("lookup_row_pos"), "cca2",
+                       F.col("continent").alias("_continent"))
     return (rows.join(dim, rows["country"] == dim["cca2"], "left")
             .drop("cca2").withColumnRenamed("_continent", "continent"))
 
@@ -98,11 +87,9 @@ def join_continent_by_name(city_rows: DataFrame, names: DataFrame) -> DataFrame:
 
     Case and trailing spaces matter; a name listed twice doubles its cities.
     """
-    dim = bounded_broadcast(
-        names.select(F.col("row_pos").alias("lookup_row_pos"),
-                     F.col("country").alias("_lookup_name"),
-                     F.col("continent").alias("route_continent")),
-        LOOKUP_BROADCAST_ROWS)
+    dim = names.select(F.col("row_pos").alias("lookup_row_pos"),
+                       F.col("country").alias("_lookup_name"),
+                       F.col("continent").alias("route_continent"))
     return (city_rows.join(dim, city_rows["country_name"] == dim["_lookup_name"], "left")
             .drop("_lookup_name"))
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citycast.operators.copies import each_once
+
 
 def distinct_responses(responses: DataFrame, columns=None) -> DataFrame:
     """Each response_id once.
@@ -40,10 +42,11 @@ def filter_responses(responses: DataFrame, on_error: str = "drop", columns=SERVE
 
     Under the forecast policy (``'drop'``) any other status, or a transport
     failure (null status), gives no rows and is never fatal. The body is not
-    checked here. ``columns`` names what the caller needs, so that the
-    deduplicating shuffle carries nothing else.
+    checked here, nor shuffled to find stored copies. ``columns`` names what the
+    caller needs, so that nothing else is read.
     """
-    return distinct_responses(apply_fetch_policy(responses, on_error, "forecast"), list(columns))
+    served = apply_fetch_policy(responses, on_error, "forecast").select(*columns)
+    return each_once(served, "response_id")
 
 
 def failure_class(status):

@@ -26,7 +26,7 @@ from citycast.operators import documents as docs
 from citycast.operators import geography as G
 from citycast.operators.responses import filter_responses
 from citycast.sinks import files
-from citycast.session import bounded_broadcast, new_work_path
+from citycast.session import new_work_path, stored
 from citycast.sinks.tables import append_by_position, ensure_table
 from citycast.sources import html, http
 
@@ -60,48 +60,21 @@ def listed_cities(land: Landing, n: int | None) -> DataFrame:
     return G.join_country_cities(countries, cities)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the session's checkpoint folder and cut its lineage.
-
-    City rows come from parsing HTML on Python workers and feed two branches of
-    a load (the response filter and the final join); stored once, they are not
-    parsed twice, and a lost executor does not send the load back to the pages.
-    """
-    return df.checkpoint(eager=True)
-
-
-# Listed (run, city) pairs broadcast to filter responses when at most this many;
-# beyond it the filter is a shuffle join.
-LISTED_KEYS_BROADCAST_ROWS = 1_000_000
-
-
-def city_side(city_rows: DataFrame) -> DataFrame:
-    """City rows as the build side of their join with forecast rows.
-
-    Forecast rows outnumber city rows by their entries; keeping them as the
-    streamed side leaves the per-entry work spread over their own partitions.
-    """
-    return bounded_broadcast(city_rows, G.CITY_ROWS_BROADCAST_ROWS)
-
-
 def listed_responses(land: Landing, city_rows: DataFrame) -> DataFrame:
     """Served responses whose run and exact city name some city row lists.
 
-    The listed pairs are few next to the responses; below a checked count they
-    are broadcast, so response bodies are filtered where they are read instead
-    of being shuffled to meet the pairs.
+    ``city_rows`` are stored, so the engine knows their size and sends the pairs to
+    the responses where they fit, instead of shuffling response bodies.
     """
-    keys = bounded_broadcast(city_rows.select("run_date", "city").distinct(),
-                             LISTED_KEYS_BROADCAST_ROWS)
     served = filter_responses(land.responses, columns=("response_id", "city", "run_date", "body"))
-    return served.join(keys, ["run_date", "city"], "left_semi")
+    return served.join(city_rows.select("run_date", "city"), ["run_date", "city"], "left_semi")
 
 
 def basic_rows(land: Landing, n: int | None = 1) -> DataFrame:
     """Seven basic columns per (city row, response, entry), date typed as DATE."""
-    city_rows = materialize(listed_cities(land, n))
+    city_rows = stored(listed_cities(land, n))
     core = docs.flatten_core(listed_responses(land, city_rows), S.CORE_COUNT, extra=("run_date",))
-    rows = core.join(city_side(city_rows.select("run_date", "city")), ["run_date", "city"])
+    rows = core.join(city_rows.select("run_date", "city"), ["run_date", "city"])
     return rows.select("city", F.col("date").cast("date").alias("date"), "hour", "temperature",
                        "windspeed", "winddirection", "weathercode")
 
@@ -118,10 +91,10 @@ def basic_forecast_load(land: Landing, target: str, location: str | None = None,
 
 def enriched_rows(land: Landing) -> DataFrame:
     """Basic rows of every country with the response's country code and continent by code."""
-    city_rows = materialize(listed_cities(land, None))
+    city_rows = stored(listed_cities(land, None))
     core = docs.flatten_core(listed_responses(land, city_rows), S.CORE_COUNT, extra=("run_date",))
     joined = G.join_continent_by_code(core, land.continent_codes)
-    rows = joined.join(city_side(city_rows.select("run_date", "city")), ["run_date", "city"])
+    rows = joined.join(city_rows.select("run_date", "city"), ["run_date", "city"])
     return rows.select("run_date", "city", F.col("date").cast("date").alias("date"), "hour",
                        "temperature", "windspeed", "winddirection", "weathercode",
                        "country", "continent")
@@ -196,9 +169,8 @@ def checked_documents(land: Landing, routed: DataFrame) -> DataFrame:
     Rows and rejects of the full load both come from this one parse and check.
     """
     checked = docs.check_documents(listed_responses(land, routed), S.FULL_COUNT, full=True)
-    stored = docs.with_place(checked).select("response_id", "city", "run_date", "place", "kept_list",
-                                             "reason", "accepted")
-    return _store(stored, new_work_path(land.index_pages.sparkSession, "staging"))
+    return stored(docs.with_place(checked).select("response_id", "city", "run_date", "place",
+                                                  "kept_list", "reason", "accepted"))
 
 
 def full_rows(land: Landing, continents=S.ROUTED_CONTINENTS,
@@ -211,7 +183,7 @@ def full_rows(land: Landing, continents=S.ROUTED_CONTINENTS,
     and ``checked`` their stored document check.
     """
     if routed is None:
-        routed = materialize(routed_city_rows(land, continents))
+        routed = stored(routed_city_rows(land, continents))
     if checked is None:
         full = docs.flatten_full(listed_responses(land, routed), land.continent_codes,
                                  S.FULL_COUNT, extra=("run_date",))
@@ -219,7 +191,7 @@ def full_rows(land: Landing, continents=S.ROUTED_CONTINENTS,
         full = docs.flatten_checked_full(checked, land.continent_codes, extra=("run_date",))
     cities = routed.select("run_date", "city", "route_continent",
                            *[c for c in extra if c in ("country_name", "page_id", "row_pos")])
-    rows = full.join(city_side(cities), ["run_date", "city"])
+    rows = full.join(cities, ["run_date", "city"])
     keep = [c for c in extra if c not in S.names(S.FULL_COLUMNS)]
     return rows.select(*S.names(S.FULL_COLUMNS), "route_continent", *keep)
 
@@ -256,7 +228,7 @@ def full_forecast_load(land: Landing, target: str, reject_table: str, quarantine
     ensure_table(spark, quarantine_table,
                  [("response_id", T.LongType()), ("city", T.StringType()),
                   ("run_date", T.DateType()), ("reason", T.StringType())], quarantine_location)
-    routed = materialize(routed_city_rows(land))
+    routed = stored(routed_city_rows(land))
     checked = checked_documents(land, routed)
     rows = full_rows(land, routed=routed, checked=checked)
     (rows.write.mode("errorifexists").partitionBy("route_continent")
@@ -331,6 +303,6 @@ def live_daily_run(land: Landing, base_url: str, api_key: str | None, landing_pa
             "error"), f"{landing_path}/responses")
     else:
         responses = land.responses.limit(0)
-    stored = Landing(land.index_pages.unionByName(index), land.city_pages.unionByName(pages),
+    landed = Landing(land.index_pages.unionByName(index), land.city_pages.unionByName(pages),
                      land.responses.unionByName(responses))
-    return basic_forecast_load(stored, target, location, n).rows
+    return basic_forecast_load(landed, target, location, n).rows

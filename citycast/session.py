@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder, landing tables and sized broadcasts."""
+"""Session-level helpers: the shared work folder, landing tables and stored results."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -43,14 +42,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
+def stored(df: DataFrame, kind: str = "staging") -> DataFrame:
+    """Write ``df`` once under the shared folder and read it back.
 
-    A larger side is returned unchanged, so the join falls back to a shuffle
-    join that adaptive execution can still re-plan.
+    The files replace the lineage, so later steps and lost executors read them
+    instead of computing ``df`` again, and their measured size lets the engine choose
+    how to join them.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    path = new_work_path(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def accept_repeated_keys(spark: SparkSession) -> None:

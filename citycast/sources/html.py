@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from citycast.functions.text import slugify, strip_text
+from citycast.operators.copies import each_once
 from citycast.schemas import RANKING_TABLE_CLASS
 
 # Executors receive the parser by value, so they need no installed copy of this package.
@@ -215,11 +216,8 @@ def extract_countries(index_pages: DataFrame, table_class: str = RANKING_TABLE_C
 
 
 def parse_city_pages(city_pages: DataFrame) -> DataFrame:
-    """Outcome and raw rows of each city page's first table, each page_id once.
-
-    Stored copies of one fetch are identical rows, so a whole-row distinct keeps one.
-    """
-    pages = city_pages.select("page_id", "slug", "page_no", "run_date", "status", "body").distinct()
+    """Outcome and raw rows of each city page's first table, each page_id once."""
+    pages = each_once(city_pages.select("page_id", "slug", "page_no", "run_date", "status", "body"), "page_id")
     return parse_pages(pages, ["page_id", "slug", "page_no", "run_date"], None,
                        need_th=True, need_td=True)
 

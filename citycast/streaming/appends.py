@@ -11,6 +11,7 @@ checkpoint; a restart with no new input runs no batch.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,12 @@ def landed_responses(spark: SparkSession, path: str, max_files_per_trigger: int
     """The forecast responses landing at ``path`` as a stream, schema declared.
 
     ``path`` is a Parquet file or a folder of part files to which more are added.
+    File streams take a single file only as a pattern, so the path is passed as a
+    pattern that matches nothing else; a path with ``*`` is a pattern already.
     """
+    if "*" not in path:
+        path = re.sub(r"([\\?\[\]{}])", r"\\\1", path.rstrip("/"))
+        path = f"{path[:-1]}[{path[-1]}]"
     accept_repeated_keys(spark)
     reader = spark.readStream.schema(S.FORECAST_RESPONSES)
     if max_files_per_trigger:

@@ -1,5 +1,7 @@
+import glob
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from citycast.streaming import appends
@@ -43,3 +45,18 @@ def test_stream_rejects_once_with_landing_time(spark, scratch):
     got = sorted(r.response_id for r in out.collect())
     assert got == [2, 4, 6, 7, 9, 10, 13, 15]
     assert out.filter(F.col("landed_at").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("single_file", [True, False])
+def test_stream_reads_a_table_stored_as_file_or_folder(spark, scratch, single_file):
+    """The same rows come from both forms of storage, also below a folder with wildcards in its name."""
+    landed = responses(spark)
+    folder = f"{scratch}/land [a]{{b}}/responses.parquet"
+    landed.coalesce(1).write.parquet(folder)
+    path = glob.glob(f"{glob.escape(folder)}/part-*.parquet")[0] if single_file else folder
+    target = f"f_{uuid.uuid4().hex[:10]}"
+    args = (f"{scratch}/target", f"{scratch}/checkpoint", appends.basic_forecast_rows, appends.BASIC_TARGET)
+    want = sorted(map(tuple, appends.basic_forecast_rows(landed).collect()))
+    assert want
+    for _ in range(2):
+        assert sorted(map(tuple, _run(spark, path, target, *args).collect())) == want
