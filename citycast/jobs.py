@@ -17,7 +17,9 @@ from citycast.operators import diagnostics as D
 from citycast.operators import documents as docs
 from citycast.operators import geography as G
 from citycast.operators import loading
+from citycast.operators import populations
 from citycast.operators import responses as R
+from citycast.operators import weather
 from citycast.plans import loads
 from citycast.session import accept_repeated_keys, new_table_name, new_work_path, read_table, stored
 from citycast.sinks import files, jdbc
@@ -352,6 +354,9 @@ def cast_to_sink(spark: SparkSession, root: str) -> DataFrame:
     return loading.cast_to_sink(scanned.filter(~F.col("_corrupt")), "basic")
 
 
+REJECTED_LINES = [("file_name", S.T.StringType()), ("line_no", S.T.IntegerType()), ("line", S.T.StringType())]
+
+
 def _new_table(spark, kind, columns, partition_by=()):
     name = new_table_name(f"citycast_{kind}")
     ensure_table(spark, name, columns, new_work_path(spark, f"tables/{kind}"), partition_by)
@@ -367,12 +372,16 @@ def bulk_load_skip_file(spark: SparkSession, root: str, layout: str = "basic") -
 def bulk_load_continue(spark: SparkSession, root: str, layout: str = "full") -> DataFrame:
     """Load stage files of ``layout`` into a new table, rejecting only bad lines; per-line outcome."""
     target = _new_table(spark, f"{layout}_load", S.LAYOUTS[layout])
-    rejects = _new_table(spark, f"{layout}_rejects",
-                         [("file_name", S.T.StringType()), ("line_no", S.T.IntegerType()),
-                          ("line", S.T.StringType())])
+    rejects = _new_table(spark, f"{layout}_rejects", REJECTED_LINES)
     return loading.bulk_load_continue(_stage_files(spark, root), target, rejects, layout).loaded
 
 
+def migrate_forecast_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Good lines of the stage files of all three layouts, moved into one 28-column table."""
+    return loading.migrate_layouts(_stage_files(spark, root), _new_table(spark, "migrated", S.FULL_TABLE),
+                                   _new_table(spark, "migrated_rejects", REJECTED_LINES))
+
+
 def bulk_load_report(spark: SparkSession, root: str) -> DataFrame:
     """Per stage file: data rows, bad rows, and rows each load policy would load."""
     return loading.bulk_load_report(_stage_files(spark, root))
@@ -408,7 +417,7 @@ def append_jdbc(spark: SparkSession, root: str) -> DataFrame:
     for _ in range(2):
         jdbc.append_jdbc(rows, url, "weather_forecast", props,
                          column_types="city VARCHAR(32672), hour VARCHAR(8)")
-    return jdbc.read_jdbc(spark, url, "weather_forecast", props)
+    return jdbc.read_jdbc(spark, url, "weather_forecast", props, split_by="date")
 
 
 def append_atomic(spark: SparkSession, root: str) -> DataFrame:
@@ -480,6 +489,35 @@ def full_forecast_load(spark: SparkSession, root: str) -> DataFrame:
     return _loaded(spark, run)
 
 
+def reload_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Full load of every run from what landed on its day, then again for runs with late responses."""
+    target = _new_table(spark, "reloaded", S.FULL_COLUMNS + [("run_date", S.T.DateType())], ("run_date",))
+    loads.reload_late_runs(_landing(spark, root), target)
+    return spark.table(target).select("run_date", *S.names(S.FULL_COLUMNS))
+
+
+# Database types of the basic forecast table.
+DATABASE_COLUMNS = {"city": "VARCHAR(255)", "date": "DATE", "hour": "TIME", "temperature": "DOUBLE PRECISION",
+                    "windspeed": "DOUBLE PRECISION", "winddirection": "DOUBLE PRECISION", "weathercode": "INTEGER"}
+
+
+def transactional_database_load(spark: SparkSession, root: str, n: int | None = 30, url: str | None = None,
+                                table: str = "weather_forecast", properties: dict | None = None) -> DataFrame:
+    """Basic rows of each run loaded into a database table, one transaction per run.
+
+    Without ``url``, the table lives in a database that only this process sees. Runs that
+    the table refuses are reported under the work folder.
+    """
+    if url is None:
+        url = f"jdbc:derby:memory:{new_table_name('citycast')};create=true"
+        properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    rows = loads.basic_rows(_landing(spark, root), n)
+    report = jdbc.append_runs(rows, url, table, DATABASE_COLUMNS, properties=properties)
+    report.filter("error is not null").write.parquet(new_work_path(spark, "reports/failed_database_runs"))
+    as_text = ", ".join(f'CAST("{c}" AS CHAR(8)) AS "{c}"' if c == "hour" else f'"{c}"' for c in DATABASE_COLUMNS)
+    return jdbc.read_jdbc(spark, url, f"(SELECT {as_text} FROM {table}) loaded", properties, split_by="date")
+
+
 def forecast_for_continent(spark: SparkSession, root: str, continent: str = "Asia") -> DataFrame:
     """One routing continent's share of the full load, as its own stage output."""
     return loads.forecast_for_continent(_landing(spark, root), continent,
@@ -592,6 +630,31 @@ def live_daily_run(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reports
 
+def _all_forecasts(spark, root):
+    return full_rows(spark, root, extra=("run_date", "fetched_at"))
+
+
+def city_population_history(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which each listed city's population stayed the same over the daily runs."""
+    return populations.population_history(html.extract_cities(_city_pages(spark, root), "skip"))
+
+
+def daily_city_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Each city's weather per day, from the newest forecast of every hour."""
+    return weather.daily_city_weather(_all_forecasts(spark, root))
+
+
+def country_daily_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Each country's weather per day, its cities weighted by population."""
+    return weather.country_daily_weather(city_population_history(spark, root), daily_city_weather(spark, root),
+                                         read_table(spark, root, "country_stats"))
+
+
+def forecast_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """How far forecasts moved before their day came, by country and days ahead."""
+    return weather.forecast_revisions(_all_forecasts(spark, root))
+
+
 def forecast_coverage_by_run(spark: SparkSession, root: str) -> DataFrame:
     """How complete each run's load is, from listed countries to cities with forecast rows."""
     city_rows = stored(listed_cities(spark, root))

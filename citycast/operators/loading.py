@@ -10,13 +10,14 @@ anti-join, so no file's rows are ever gathered into one task.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citycast.functions.casting import failed, to_type
 from citycast.schemas import LAYOUTS, names
-from citycast.session import new_work_path
+from citycast.session import new_work_path, stored
 from citycast.sources.stage_csv import scan_stage_csv, stage_lines
 
 
@@ -111,6 +112,29 @@ def bulk_load_continue(stage_files: DataFrame, target: str | None, reject_table:
     return LoadResult(loaded, rejected, counts["loaded"], counts["rejected"])
 
 
+def migrate_layouts(stage_files: DataFrame, target: str, reject_table: str) -> DataFrame:
+    """Load the good lines of every layout into the 28-column ``target`` by position.
+
+    Columns that a layout lacks are null. A date stays text, and a wind direction that is
+    not a whole number becomes null. Bad lines go to ``reject_table`` with file and line. Each file is parsed once.
+    Returns the loaded rows with ``file_name`` and ``line_no``.
+    """
+    parts = []
+    for layout, columns in LAYOUTS.items():
+        rows, held = typed_stage_rows(stage_files, layout), dict(columns)
+        whole = F.when(F.col("winddirection") == F.floor("winddirection"), F.col("winddirection").try_cast("int"))
+        values = [(whole if n == "winddirection" else F.col(n) if n in held else F.lit(None)).cast(t).alias(n)
+                  for n, t in LAYOUTS["full"]]
+        parts.append(rows.select("file_name", "line_no", *values, "bad"))
+    rows = stored(reduce(DataFrame.unionByName, parts))
+    loaded = rows.filter(~F.col("bad")).drop("bad")
+    loaded.select(*names(LAYOUTS["full"])).write.insertInto(target)
+    rejected = stage_lines(stage_files).select("file_name", "line_no", "line").join(
+        rows.filter("bad").select("file_name", "line_no"), ["file_name", "line_no"], "left_semi")
+    rejected.write.insertInto(reject_table)
+    return loaded
+
+
 def bulk_load_report(stage_files: DataFrame) -> DataFrame:
     """Per file: data rows, bad rows, and rows each load policy would load."""
     per_line = None

@@ -14,9 +14,9 @@ before any body is parsed, so a load of few countries parses few documents.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,7 +27,7 @@ from citycast.operators import geography as G
 from citycast.operators.responses import filter_responses
 from citycast.sinks import files
 from citycast.session import new_work_path, stored
-from citycast.sinks.tables import append_by_position, ensure_table
+from citycast.sinks.tables import append_by_position, ensure_table, replace_runs
 from citycast.sources import html, http
 
 
@@ -71,12 +71,12 @@ def listed_responses(land: Landing, city_rows: DataFrame) -> DataFrame:
 
 
 def basic_rows(land: Landing, n: int | None = 1) -> DataFrame:
-    """Seven basic columns per (city row, response, entry), date typed as DATE."""
+    """Seven basic columns and run_date per (city row, response, entry), date typed as DATE."""
     city_rows = stored(listed_cities(land, n))
     core = docs.flatten_core(listed_responses(land, city_rows), S.CORE_COUNT, extra=("run_date",))
     rows = core.join(city_rows.select("run_date", "city"), ["run_date", "city"])
     return rows.select("city", F.col("date").cast("date").alias("date"), "hour", "temperature",
-                       "windspeed", "winddirection", "weathercode")
+                       "windspeed", "winddirection", "weathercode", "run_date")
 
 
 def basic_forecast_load(land: Landing, target: str, location: str | None = None,
@@ -84,8 +84,7 @@ def basic_forecast_load(land: Landing, target: str, location: str | None = None,
     """Append the basic rows of every run to ``target`` in one commit."""
     spark = land.index_pages.sparkSession
     ensure_table(spark, target, S.BASIC_TABLE, location)
-    rows = basic_rows(land, n)
-    append_by_position(rows, target)
+    append_by_position(basic_rows(land, n).drop("run_date"), target)
     return LoadRun(spark.table(target), D.failed_runs(land.index_pages))
 
 
@@ -250,6 +249,42 @@ def full_forecast_load(land: Landing, target: str, reject_table: str, quarantine
 
 
 
+def landed_in_time() -> Column:
+    """Whether a response was stored before the end of its run date, in UTC."""
+    return F.unix_seconds("landed_at") < (F.unix_date("run_date") + 1) * F.lit(86400).cast("long")
+
+
+def load_runs(land: Landing, target: str, runs: list) -> None:
+    """Load ``runs`` fully from the landing tables; their rows replace those in ``target``.
+
+    ``target`` has the 28 columns and is partitioned by run_date. Only pages and responses of
+    these runs are read. If the load fails, every run keeps its earlier rows.
+    """
+    of_runs = lambda df: df.filter(F.col("run_date").isin(runs))
+    some = replace(land, index_pages=of_runs(land.index_pages), city_pages=of_runs(land.city_pages),
+                   responses=of_runs(land.responses))
+    replace_runs(full_rows(some, extra=("run_date",)), target, runs)
+
+
+def late_runs(responses: DataFrame) -> list:
+    """Run dates with a response that was stored after the end of the day."""
+    late = responses.filter(~landed_in_time()).select("run_date").distinct()
+    return [r[0] for r in late.orderBy("run_date").collect()]
+
+
+def reload_late_runs(land: Landing, target: str) -> list:
+    """Load each run from what had landed by the end of its day, then reload the runs that got later responses.
+
+    Returns the reloaded run dates. Loading or reloading a run again gives the same rows.
+    """
+    in_time = replace(land, responses=land.responses.filter(landed_in_time()))
+    runs = [r[0] for r in land.index_pages.select("run_date").distinct().orderBy("run_date").collect()]
+    load_runs(in_time, target, runs)
+    late = late_runs(land.responses)
+    load_runs(land, target, late)
+    return late
+
+
 def _store(df: DataFrame, path: str) -> DataFrame:
     """Write fetched rows once and read them back, so later steps never fetch again."""
     df.write.parquet(path)

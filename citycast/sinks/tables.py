@@ -85,6 +85,29 @@ def append_atomic(df: DataFrame, name: str, run_column: str = "run_date") -> Dat
     return loaded
 
 
+def replace_runs(df: DataFrame, name: str, runs: list, run_column: str = "run_date") -> None:
+    """Give each of ``runs`` the rows that ``df`` has for it in place of those in table ``name``.
+
+    ``run_column`` is the table's only partition column. The new rows are written to a
+    folder of their own first, and each run then changes to it by one catalog step.
+    Until then the table shows the run's earlier rows, and so it stays if anything
+    fails. A run without new rows becomes empty; rows of other runs are not written.
+    """
+    if not runs:
+        return
+    spark = df.sparkSession
+    table = spark.table(name)
+    folder = new_work_path(spark, "tables/runs")
+    rows = df.filter(F.col(run_column).isin(runs)).select(*table.columns)
+    rows.write.partitionBy(run_column).parquet(folder)
+    filled = {r[0] for r in spark.read.schema(table.schema).parquet(folder).select(run_column).distinct().collect()}
+    held = {r[0] for r in table.filter(F.col(run_column).isin(runs)).select(run_column).distinct().collect()}
+    _publish_runs(spark, name, run_column, {r: f"{folder}/{run_column}={r}" for r in filled}, held & filled)
+    for run in held - filled:
+        spark.sql(f"ALTER TABLE {name} DROP PARTITION ({run_column} = '{run}')")
+    spark.catalog.refreshTable(name)
+
+
 def merge_latest(batch: DataFrame, name: str, key: list[str], order: list,
                  partition_column: str) -> None:
     """Merge ``batch`` into keyed table ``name``: update when newer, insert when new.
