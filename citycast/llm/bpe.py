@@ -22,14 +22,15 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Words kept with their ids in each Python worker; about 200 bytes each.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 #: Longest word that is kept.
 CACHED_LENGTH = 40
 #: Characters of text encoded, or ids decoded, per Arrow batch sent back.
-BATCH_CHARS = 8_000_000
+BATCH_CHARS = 4_000_000
 
 #: White space as Unicode defines it; Python's ``split`` also splits at these four separators.
 _SEPARATORS = regex.compile(r"[\x1c-\x1f]")
@@ -157,9 +158,11 @@ def _runs(sizes, most: int):
         yield start, len(sizes)
 
 
-def encode_texts(docs: DataFrame, coder: BytePairCoder, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col`` and ``ids``, the token ids of each whole text, for every row of ``docs``.
+def encode_texts(docs: DataFrame, coder: BytePairCoder, id_col: str = "doc_id", text_col: str = "text",
+                 decoded_col: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``id_col``, the columns in ``keep`` and ``ids``, the token ids of each whole text, for every row of ``docs``.
 
+    With ``decoded_col``, the text that the ids decode to follows, made by the same worker.
     Null and empty texts give an empty list. Other columns are not read.
     """
     shared = _share(docs.sparkSession, coder)
@@ -173,11 +176,18 @@ def encode_texts(docs: DataFrame, coder: BytePairCoder, id_col: str = "doc_id",
                 ends = np.cumsum([0, *map(len, ids)]) // 4
                 flat = pa.array(np.frombuffer(b"".join(ids), "<i4"))
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), lists], ["id", "ids"])
-
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {kind}, ids array<int>").withColumnRenamed("id", id_col)
+                made = [lists]
+                if decoded_col:
+                    made.append(pa.array((coder.decode(x.tolist()) for x in _lists(lists)), pa.string()))
+                kept = [batch.column(c).slice(a, b - a) for c in (0, *range(2, batch.num_columns))]
+                yield pa.RecordBatch.from_arrays(kept + made, names)
+
+    rows = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("text"), *keep)
+    fields = [rows.schema.fields[c] for c in (0, *range(2, len(rows.schema.fields)))]
+    schema = StructType([*fields, StructField("ids", ArrayType(IntegerType()))]
+                        + ([StructField(decoded_col, StringType())] if decoded_col else []))
+    names = schema.names
+    return rows.mapInArrow(run, schema)
 
 
 def decode_ids(encoded: DataFrame, coder: BytePairCoder, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citycast.llm.store import drawn
+
 UNKNOWN = "und"
 BUCKETS = 1 << 16
 SIZES = (2, 3, 4)
@@ -148,8 +150,8 @@ def learn_languages(docs: DataFrame, max_texts: int = 2000, id_col: str = "doc_i
     if not sizes:
         return LanguageModel((), np.zeros((BUCKETS, 0)), np.zeros(0), 1.0, 0.0)
     each = max_texts / len(sizes)
-    drawn = known.filter(F.pmod("draw", F.lit(1_000_000)) < F.coalesce(*[
-        F.when(F.col("lang") == lang, F.lit(int(1_000_000 * min(1.0, each / n)))) for lang, n in sizes.items()]))
+    sample = known.filter(F.coalesce(*[F.when(F.col("lang") == lang, drawn(F.col("draw"), min(1.0, each / n)))
+                                       for lang, n in sizes.items()]))
 
     def count(batches):
         for batch in batches:
@@ -165,7 +167,7 @@ def learn_languages(docs: DataFrame, max_texts: int = 2000, id_col: str = "doc_i
                 pa.array(out["lang"], pa.string()), pa.array(out["draw"], pa.int64()),
                 pa.array(out["at"], pa.list_(pa.int32())), pa.array(out["n"], pa.list_(pa.int64()))], list(out))
 
-    counted = drawn.mapInArrow(count, "lang string, draw long, at array<int>, n array<long>").toArrow().sort_by(
+    counted = sample.mapInArrow(count, "lang string, draw long, at array<int>, n array<long>").toArrow().sort_by(
         [("draw", "ascending"), ("lang", "ascending")])
     rows = [(lang.as_py(), np.array(at.values), np.array(n.values))
             for lang, at, n in zip(counted["lang"], counted["at"], counted["n"])]

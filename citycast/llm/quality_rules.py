@@ -15,6 +15,8 @@ from math import log2
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citycast.llm.store import drawn
+
 SPACES = r"[\x20\x09-\x0D]+"
 WINDOW = 8
 MIN_WORDS = 20
@@ -173,9 +175,9 @@ def labelled_statistics(docs: DataFrame, labels: DataFrame, max_rows: int = 20_0
     known = labels.filter(F.col(id_col).isNotNull() & F.col(label_col).isNotNull()).select(
         F.col(id_col).alias("_id"), (F.col(label_col) == 0).alias("bad"))
     share = min(1.0, max_rows / max(known.count(), 1))
-    drawn = known.filter(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < int(share * 1_000_000)).dropDuplicates(["_id"])
+    sample = known.filter(drawn(F.xxhash64("_id"), share)).dropDuplicates(["_id"])
     texts = docs.select(F.col(id_col).alias("_doc"), F.col(text_col).alias("_text")).join(
-        F.broadcast(drawn), F.col("_doc") == F.col("_id"))
+        F.broadcast(sample), F.col("_doc") == F.col("_id"))
     stats = text_statistics(texts.select(F.struct("_id", "bad").alias("key"), "_text"), "key", "_text")
     picked = stats.select("key.*", *[F.expr(sql).alias(name) for name, sql in FEATURES.items()])
     return [r.asDict() for r in picked.orderBy(F.xxhash64("_id"), "_id").collect()]

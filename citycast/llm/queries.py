@@ -61,7 +61,7 @@ def documents_without_common_lines(spark: SparkSession, folder: str) -> DataFram
 def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document with digests of its ids and of the text decoded from them."""
     coder = bpe.load_coder()
-    coded = bpe.decode_ids(bpe.encode_texts(read_table(spark, folder, "documents"), coder), coder)
+    coded = bpe.encode_texts(read_table(spark, folder, "documents"), coder, decoded_col="decoded")
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -22,6 +22,8 @@ PAIRED_SECRET = r"(?<![A-Za-z0-9+/_.-])([A-Za-z0-9+/]{40})(?![A-Za-z0-9+/=_-])"
 ENDPOINT = r"(https?://[A-Za-z0-9.-]+(?::[0-9]+)?)"
 ORDER = ("assign", "access", "hex", "endpoint", "paired")
 SCOPE = 400
+#: Matches whose places are listed together.
+CHUNK = 100
 
 SPAN = "array<struct<start:int,rank:int,stop:int>>"
 
@@ -30,15 +32,16 @@ def spans(text: Column, pattern: str, rank: int, hint: Column, value_group: int
     """Places of a pattern's matches in code points, in order, as (start, rank, stop).
 
     Spark returns matches without places, so they are counted up from the pieces
-    between matches. Texts without ``hint`` are not searched. Matches whose
+    between matches, in chunks of ``CHUNK``, as each match copies the list of those before it.
+    Texts without ``hint`` are not searched. Matches whose
     group ``value_group`` is shorter than ``min_value`` are dropped afterwards:
     they still use up the text that they cover.
     """
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group)) if value_group else whole
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), whole.alias("hit"), values.alias("value"))
-    zero = F.struct(F.lit(0).alias("at"), F.lit(None).cast(SPAN).alias("found"))
-    zero = F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as {SPAN})").alias("found"))
+    none = F.expr(f"cast(array() as {SPAN})")
+    length = lambda part: F.char_length(part["gap"]) + F.coalesce(F.char_length(part["hit"]), F.lit(0))
 
     def step(acc: Column, part: Column) -> Column:
         start = acc["at"] + F.char_length(part["gap"])
@@ -47,7 +50,16 @@ def spans(text: Column, pattern: str, rank: int, hint: Column, value_group: int
         good = part["hit"].isNotNull() & (F.char_length(part["value"]) >= min_value)
         return F.struct(stop.alias("at"), F.when(good, F.concat(acc["found"], one)).otherwise(acc["found"]).alias("found"))
 
-    return F.when(hint, F.aggregate(parts, zero, step)["found"]).otherwise(F.expr(f"cast(array() as {SPAN})"))
+    def located(chunks: Column) -> Column:
+        """Spans of all chunks, each counted from where the one before ends."""
+        ends = F.aggregate(chunks, F.array(F.lit(0)), lambda acc, chunk: F.concat(acc, F.array(
+            F.aggregate(chunk, F.element_at(acc, -1), lambda at, part: at + length(part)))))
+        return F.flatten(F.zip_with(chunks, F.slice(ends, F.lit(1), F.size(chunks)), lambda chunk, at: F.aggregate(
+            chunk, F.struct(at.alias("at"), none.alias("found")), step)["found"]))
+
+    once = lambda value, use: F.get(F.transform(F.array(value), use), 0)  # evaluates value once for all its uses
+    cut = lambda p: F.transform(F.sequence(F.lit(1), F.size(p), F.lit(CHUNK)), lambda k: F.slice(p, k, CHUNK))
+    return F.when(hint, once(parts, lambda p: once(cut(p), located))).otherwise(none)
 
 
 def _listed(found: Column) -> Column:

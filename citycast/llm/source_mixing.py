@@ -24,8 +24,8 @@ _SPAN = 1 << 62
 
 def token_count(text: Column) -> Column:
     """Words of a text, at least 1, as its size in the mix; null counts as empty."""
-    words = F.size(F.split(F.trim(F.coalesce(text, F.lit(""))), r"[\x20\x09-\x0D]+"))
-    return words.cast("long")
+    words = F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
+    return F.greatest(words, F.lit(1)).cast("long")
 
 
 def _place(id_col: str, block: Column) -> Column:
@@ -109,8 +109,9 @@ def mixing_plan(docs: DataFrame, max_passes: float | None = 4.0, entropy: float
             .withColumn("read", F.col("before") + F.sum("tokens").over(upto))
             .groupBy("s", "edge").agg(F.min(F.when(F.col("read") > F.col("wanted"), F.col("place"))).alias("cut"))
             .select("s", F.coalesce("cut", F.shiftleft(F.col("edge") + 1, 62 - 12)).alias("cut")))
-    return plan.join(cuts, F.col("source").eqNullSafe(F.col("s")), "left").select(
-        *plan.columns, F.coalesce("cut", F.lit(0).cast("long")).alias("cut"))
+    # Read back from files, its size shows that it can be sent to all rows instead of dealing them by source.
+    return stored(plan.join(cuts, F.col("source").eqNullSafe(F.col("s")), "left").select(
+        *plan.columns, F.coalesce("cut", F.lit(0).cast("long")).alias("cut")), "mix_plan")
 
 
 def mix_sources(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", source_col: str = "source",
