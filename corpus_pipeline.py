@@ -35,16 +35,18 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix of sources reads them, each at least once."""
+    """Documents as often as the mix of sources reads them, each at least once.
+
+    ``mix_pass`` and ``mix_order`` say in which order training reads them.
+    """
     plan = source_mixing.mixing_plan(docs, max_passes=MAX_PASSES)
-    return source_mixing.mix_sources(docs, plan).select(*docs.columns)
+    return source_mixing.mix_sources(docs, plan)
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document and the text that they decode to."""
-    coder = bpe.load_coder()
-    coded = bpe.decode_ids(bpe.encode_texts(docs, coder), coder)
-    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "decoded")
+    """Token ids of each document and the text that they decode to, with its place in the mix."""
+    coded = bpe.encode_texts(docs, bpe.load_coder(), decoded_col="decoded", keep=("mix_pass", "mix_order"))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "decoded", "mix_pass", "mix_order")
 
 
 STAGES = [
