@@ -10,13 +10,15 @@ Strings that can be equal are first brought together without sorting: of the
 short grams inside a string, the one with the smallest hash is its anchor, and
 equal strings have equal anchors. Neighbouring strings mostly share an anchor and
 travel as one stretch of text. Stretches whose anchor no other document has are
-never sent anywhere.
+never sent anywhere; the others go in compressed blocks. Of the strings that meet, only
+those whose hash occurs twice are sorted.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,8 @@ FILTER_BITS = 1 << 30
 #: Stretches that one task compares for one anchor at most; equal ones of larger groups are merged first.
 CROWDED = 100_000
 GROUP_BYTES = 1 << 20
+#: Bytes of stretches that a task gathers before it sends them in blocks.
+BLOCK_BYTES = 32 << 20
 _LAST = (1 << 63) - 1
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 
@@ -74,43 +78,54 @@ def _raw(text) -> bytes:
     return text.as_buffer().to_pybytes() if text.is_valid else b""
 
 
-def repeated_anchors(texts: DataFrame, filter_bits: int) -> tuple[bytes, int, int]:
-    """Filter, by leading bits, of anchors that at least two rows of ``texts(text)`` have; its bits as a power; bytes of text.
+def repeated_anchors(texts: DataFrame, filter_bits: int) -> tuple[bytes, int, int, np.ndarray, int]:
+    """Which anchors at least two rows of ``texts(text)`` have, and which are crowded.
 
-    Tasks send sorted anchors by range, four bytes each; every range makes its
+    Returns a filter of the repeated ones by leading bits, its bits as a power, the bytes of
+    text, and the leading bits of anchors with over ``CROWDED`` stretches, with their number.
+    Tasks send sorted anchors by range, four bytes each with a count; every range makes its
     own part of the filter. The number of ranges grows with the text.
     """
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     power = min(filter_bits, max(1 << 20, total)).bit_length() - 1
     ranges = min(power - 3, max(6, (total >> 24).bit_length()))
+    crowded = CROWDED
 
     def send(batches):
         for batch in slices(batches, 2000):
-            own = [np.unique(np.concatenate(k)) for t in batch.column(0) if (k := [s[0] for s in stretches(_raw(t))])]
-            if not own:
+            every = [np.concatenate(k) for t in batch.column(0) if (k := [s[0] for s in stretches(_raw(t))])]
+            if not every:
                 continue
-            keys, seen = np.unique(np.concatenate(own), return_counts=True)
-            keys = np.repeat(keys, np.minimum(seen, 2))
+            keys, seen = np.unique(np.concatenate([np.unique(k) for k in every]), return_counts=True)
+            _, times = np.unique(np.concatenate(every), return_counts=True)
+            counts = (np.minimum(times, (1 << 31) - 1) | ((seen > 1).astype(np.int64) << 31)).astype(np.uint32)
             number = (keys >> np.uint64(64 - ranges)).astype(np.int64)
             starts = np.flatnonzero(np.r_[True, number[1:] != number[:-1]])
             short = (keys >> np.uint64(32 - ranges)).astype(np.uint32)
             yield pa.RecordBatch.from_pydict({
-                "range": number[starts], "keys": [x.tobytes() for x in np.split(short, starts[1:])]})
+                "range": number[starts], "keys": [x.tobytes() for x in np.split(short, starts[1:])],
+                "counts": [x.tobytes() for x in np.split(counts, starts[1:])]})
 
     def gather(table: pa.Table) -> pa.Table:
-        keys = np.sort(np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint32))
-        again = keys[1:][keys[1:] == keys[:-1]]
+        keys, counts = (np.frombuffer(b"".join(table[c].to_pylist()), np.uint32) for c in ("keys", "counts"))
+        order = np.argsort(keys)
+        keys, counts = keys[order], counts[order].astype(np.int64)
+        first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        texts = np.add.reduceat(1 + (counts >> 31), first)
+        times = np.add.reduceat(counts & ((1 << 31) - 1), first)
         part = np.zeros(1 << (power - ranges), bool)
-        part[again >> np.uint32(32 - power + ranges)] = True
-        return pa.table({"range": table["range"][:1], "part": [np.packbits(part, bitorder="little").tobytes()]})
+        part[keys[first][texts > 1] >> np.uint32(32 - power + ranges)] = True
+        return pa.table({"range": table["range"][:1], "part": [np.packbits(part, bitorder="little").tobytes()],
+                         "crowded": [keys[first][times > crowded].tobytes()]})
 
-    parts = (texts.mapInArrow(send, "range long, keys binary").groupBy("range")
-             .applyInArrow(gather, "range long, part binary").toArrow())
+    parts = (texts.mapInArrow(send, "range long, keys binary, counts binary").groupBy("range")
+             .applyInArrow(gather, "range long, part binary, crowded binary").toArrow())
     size = 1 << (power - ranges - 3)
-    out = bytearray(1 << (power - 3))
-    for number, part in zip(parts["range"].to_pylist(), parts["part"]):
+    out, full = bytearray(1 << (power - 3)), [np.zeros(0, np.uint64)]
+    for number, part, many in zip(parts["range"].to_pylist(), parts["part"], parts["crowded"]):
         out[number * size:(number + 1) * size] = part.as_py()
-    return bytes(out), power, total
+        full.append(np.uint64(number << 32) + np.frombuffer(many.as_py(), np.uint32).astype(np.uint64))
+    return bytes(out), power, total, np.concatenate(full), ranges + 32
 
 
 class Suffixes:
@@ -124,6 +139,15 @@ class Suffixes:
         self.inverse = np.cumprod(inverse, dtype=np.uint64)
         self.sums = np.r_[np.uint64(0), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * np.cumprod(powers)[:-1], dtype=np.uint64)]
 
+    def occur_twice(self, at: np.ndarray) -> np.ndarray:
+        """Whether another of the strings at ``at`` has the same hash; equal strings always do."""
+        found = (self.sums[at + SPAN] - self.sums[at]) * self.inverse[at]
+        order = np.argsort(found)
+        same = found[order[1:]] == found[order[:-1]]
+        twice = np.zeros(len(at), bool)
+        twice[order[1:][same]] = twice[order[:-1][same]] = True
+        return twice
+
     def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Length of the common extension at positions ``a`` and ``b``, up to ``SPAN``."""
         low, high = np.zeros(len(a), np.int64), np.full(len(a), SPAN)
@@ -168,7 +192,8 @@ def sort_groups(places: np.ndarray, starts: np.ndarray, sizes: np.ndarray, text:
 def earliest(pieces: list[bytes], keys: np.ndarray, firsts: np.ndarray) -> list[np.ndarray]:
     """For each string of each stretch, the smallest of ``firsts`` over all stretches that hold it.
 
-    Only stretches with equal ``keys`` are compared with each other.
+    Only stretches with equal ``keys`` are compared with each other, and of their strings
+    only those whose hash another one shares.
     """
     data = np.frombuffer(b"".join(pieces), np.uint8)
     lengths = np.array([len(p) for p in pieces])
@@ -181,12 +206,15 @@ def earliest(pieces: list[bytes], keys: np.ndarray, firsts: np.ndarray) -> list[
     shared = shared[np.argsort(group[shared], kind="stable")]
     n = counts[shared]
     inner = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-    places, owner = np.repeat(begins[shared], n) + inner, np.repeat(shared, n)
-    of = group[owner]
-    starts = np.flatnonzero(np.r_[True, of[1:] != of[:-1]])
-    sizes = np.diff(np.r_[starts, len(of)])
+    every, holders = np.repeat(begins[shared], n) + inner, np.repeat(shared, n)
     for base in _BASES:
         text = Suffixes(data, base)
+        twice = text.occur_twice(every)
+        places, of = every[twice], group[holders[twice]]
+        if not len(places):
+            return out
+        starts = np.flatnonzero(np.r_[True, of[1:] != of[:-1]])
+        sizes = np.diff(np.r_[starts, len(of)])
         order = sort_groups(places, starts, sizes, text)
         same = text.common(order[:-1], order[1:]) == SPAN
         same[starts[1:] - 1] = False
@@ -204,13 +232,17 @@ def earliest(pieces: list[bytes], keys: np.ndarray, firsts: np.ndarray) -> list[
     return np.split(flat, np.cumsum(counts)[:-1])
 
 
-def _occurrences(rows: DataFrame, shared, power: int) -> DataFrame:
-    """Stretches with a repeated anchor: row, place, anchor and text."""
-    def run(batches):
-        seen = np.frombuffer(shared.value, np.uint8)
+def _occurrences(shared):
+    """Function of rows that finds their stretches with a repeated anchor, a batch at a time.
+
+    ``shared`` holds the filter of repeated anchors, its power, the crowded anchors and the
+    number of their bits. Yields the batch's rows, places, anchors, texts, and which anchors are crowded.
+    """
+    def find(batches):
+        packed, power, crowded, bits = shared.value
+        seen = np.frombuffer(packed, np.uint8)
         for batch in slices(batches):
-            who, version = batch.column(0), batch.column(1)
-            took, places, keys, texts = [], [], [], []
+            took, places, keys, texts = [], [], [np.zeros(0, np.uint64)], []
             for i, t in enumerate(batch.column(2)):
                 raw = _raw(t)
                 for key, start, n in stretches(raw):
@@ -218,14 +250,73 @@ def _occurrences(rows: DataFrame, shared, power: int) -> DataFrame:
                     hit = np.flatnonzero((seen[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1)
                     took += [i] * len(hit)
                     places += start[hit].tolist()
-                    keys += key[hit].view(np.int64).tolist()
+                    keys.append(key[hit])
                     texts += [raw[a:a + m + SPAN - 1] for a, m in zip(start[hit].tolist(), n[hit].tolist())]
-            took = pa.array(took, pa.int64())
+            keys = np.concatenate(keys)
+            full = np.isin(keys >> np.uint64(64 - bits), crowded) if len(crowded) else np.zeros(len(keys), bool)
+            yield batch, np.array(took, np.int64), np.array(places, np.int64), keys, texts, full
+    return find
+
+
+def _crowded_places(rows: DataFrame, shared) -> DataFrame:
+    """Stretches with a crowded anchor, one row each."""
+    find = _occurrences(shared)
+
+    def run(batches):
+        for batch, took, places, _, texts, full in find(batches):
+            some = np.flatnonzero(full)
+            at = pa.array(took[some])
             yield pa.RecordBatch.from_arrays(
-                [who.take(took), version.take(took), pa.array(places, pa.int64()), pa.array(keys, pa.int64()),
-                 pa.array(texts, pa.binary())], ["who", "version", "at", "anchor", "piece"])
+                [batch.column(0).take(at), batch.column(1).take(at), pa.array(places[some]),
+                 pa.array([texts[i] for i in some], pa.binary())], ["who", "version", "at", "piece"])
+
+    return rows.select("who", "version", "text").mapInArrow(run, "who long, version long, at long, piece binary")
+
 
-    return rows.select("who", "version", "text").mapInArrow(run, "who long, version long, at long, anchor long, piece binary")
+def _blocks(rows: DataFrame, shared, parts: int) -> DataFrame:
+    """All other stretches in compressed blocks: columns of row, version, place and length, then the texts."""
+    find = _occurrences(shared)
+
+    def blocks(held):
+        columns = [np.concatenate(c) for c in list(zip(*held))[:4]]
+        texts = [t for h in held for t in h[4]]
+        part = ((columns[3] * np.uint64(_BASES[1])) >> np.uint64(20)) % np.uint64(parts)
+        columns[3] = np.array([len(t) for t in texts], np.int64)
+        order = np.argsort(part, kind="stable")
+        groups = np.split(order, np.flatnonzero(np.diff(part[order])) + 1)
+        pack = zstandard.ZstdCompressor(3).compress
+        yield pa.RecordBatch.from_pydict({
+            "part": part[[g[0] for g in groups]].astype(np.int64), "rows": [len(g) for g in groups],
+            "block": [pack(b"".join([*(c[g].tobytes() for c in columns), *(texts[i] for i in g)])) for g in groups]})
+
+    def run(batches):
+        held, size = [], 0
+        for batch, took, places, keys, texts, full in find(batches):
+            some = np.flatnonzero(~full)
+            if len(some):
+                who, version = (batch.column(c).to_numpy()[took[some]] for c in (0, 1))
+                held.append((who, version, places[some], keys[some], [texts[i] for i in some]))
+                size += sum(map(len, held[-1][4]))
+            if size > BLOCK_BYTES:
+                yield from blocks(held)
+                held, size = [], 0
+        if held:
+            yield from blocks(held)
+
+    return rows.select("who", "version", "text").mapInArrow(run, "part long, rows long, block binary")
+
+
+def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """Row, version, place and text of every stretch in some blocks."""
+    columns, texts = [], []
+    unpack = zstandard.ZstdDecompressor().decompress
+    for n, block in zip(table["rows"].to_pylist(), table["block"]):
+        raw = unpack(block.as_py())
+        columns.append(np.frombuffer(raw, np.int64, 4 * n).reshape(4, n))
+        texts.append(raw[32 * n:])
+    who, version, at, length = np.concatenate(columns, axis=1)
+    ends = pa.py_buffer(np.r_[0, np.cumsum(length)])
+    return who, version, at, pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(who), [None, ends, pa.py_buffer(b"".join(texts))])
 
 
 def _runs(found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -236,29 +327,27 @@ def _runs(found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
             np.concatenate([f[h] for h, f in zip(heads, found)]))
 
 
-def _repeats(places: DataFrame, parts: int) -> DataFrame:
+def _repeats(blocks: DataFrame) -> DataFrame:
     """``who``, ``version``, ``start``, ``stop`` of what an earlier row holds, for anchors with few stretches."""
     def run(table: pa.Table) -> pa.Table:
-        pieces = table["piece"].combine_chunks().dictionary_encode()
-        who, of = table["who"].to_numpy(), pieces.indices.to_numpy()
-        firsts = np.full(len(pieces.dictionary), _LAST)
+        who, version, places, texts = _unpacked(table)
+        pieces = texts.dictionary_encode()
+        of, distinct = pieces.indices.to_numpy(), pieces.dictionary.to_pylist()
+        firsts = np.full(len(distinct), _LAST)
         np.minimum.at(firsts, of, who)
-        keys = np.zeros(len(firsts), np.int64)
-        keys[of] = table["anchor"].to_numpy()
-        piece, skip, n, first = _runs(earliest(pieces.dictionary.to_pylist(), keys, firsts))
+        begins = np.cumsum([0, *map(len, distinct[:-1])])
+        keys = anchors(np.frombuffer(b"".join(distinct), np.uint8))[begins]
+        piece, skip, n, first = _runs(earliest(distinct, keys, firsts))
         begin = np.searchsorted(piece, np.arange(len(firsts) + 1))
         times = np.diff(begin)[of]
         row = np.repeat(np.arange(len(of)), times)
         at = np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times) + begin[of][row]
         later = first[at] < who[row]
         row, at = row[later], at[later]
-        start = table["at"].to_numpy()[row] + skip[at]
-        return pa.table({"who": who[row], "version": table["version"].to_numpy()[row],
-                         "start": start, "stop": start + n[at] + SPAN - 1})
+        start = places[row] + skip[at]
+        return pa.table({"who": who[row], "version": version[row], "start": start, "stop": start + n[at] + SPAN - 1})
 
-    part = F.pmod(F.xxhash64("anchor"), F.lit(parts))
-    return (places.withColumn("part", part).groupBy("part")
-            .applyInArrow(run, "who long, version long, start long, stop long"))
+    return blocks.groupBy("part").applyInArrow(run, "who long, version long, start long, stop long")
 
 
 def _crowded_repeats(places: DataFrame) -> DataFrame:
@@ -311,14 +400,16 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     Returns ``id_col``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (binary).
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).select(
-        "id", F.coalesce("id", F.lit(_LAST)).alias("who"), F.xxhash64("text").alias("version"), "text")
-    found, power, size = repeated_anchors(rows.select("text"), filter_bits)
-    places = _occurrences(rows, docs.sparkSession.sparkContext.broadcast(found), power)
-    crowded = stored(places.groupBy("anchor").count().filter(F.col("count") > CROWDED).select("anchor"), "crowded_anchors")
-    parts = max(1, size // GROUP_BYTES)
-    gone = (_repeats(places.join(crowded, "anchor", "left_anti"), parts)
-            .unionByName(_crowded_repeats(places.join(crowded, "anchor")))
-            .groupBy("who", "version").agg(F.collect_set(F.struct("start", "stop")).alias("gone")))
+        "id", F.coalesce("id", F.lit(_LAST)).alias("who"), "text")
+    repeated_ids = not rows.groupBy("who").count().filter("count > 1").isEmpty()
+    # Texts tell rows with equal ids apart.
+    rows = rows.withColumn("version", F.xxhash64("text") if repeated_ids else F.lit(0).cast("long"))
+    found, power, size, crowded, bits = repeated_anchors(rows.select("text"), filter_bits)
+    shared = docs.sparkSession.sparkContext.broadcast((found, power, crowded, bits))
+    repeats = _repeats(_blocks(rows, shared, max(1, size // GROUP_BYTES)))
+    if len(crowded):
+        repeats = repeats.unionByName(_crowded_repeats(_crowded_places(rows, shared)))
+    gone = repeats.groupBy("who", "version").agg(F.collect_set(F.struct("start", "stop")).alias("gone"))
 
     def cut(batches):
         for batch in slices(batches):
