@@ -139,14 +139,19 @@ class Suffixes:
         self.inverse = np.cumprod(inverse, dtype=np.uint64)
         self.sums = np.r_[np.uint64(0), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * np.cumprod(powers)[:-1], dtype=np.uint64)]
 
-    def occur_twice(self, at: np.ndarray) -> np.ndarray:
-        """Whether another of the strings at ``at`` has the same hash; equal strings always do."""
+    def copies(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the strings at ``at`` share their hash with another one, copies together, and where copies begin."""
         found = (self.sums[at + SPAN] - self.sums[at]) * self.inverse[at]
         order = np.argsort(found)
-        same = found[order[1:]] == found[order[:-1]]
-        twice = np.zeros(len(at), bool)
-        twice[order[1:][same]] = twice[order[:-1][same]] = True
-        return twice
+        same = np.r_[False, found[order[1:]] == found[order[:-1]]]
+        shared = same | np.r_[same[1:], False]
+        return order[shared], np.flatnonzero(~same[shared])
+
+    def equal(self, a: np.ndarray, b: np.ndarray) -> bool:
+        """Whether the strings at ``a`` are those at ``b``, byte by byte."""
+        windows = np.lib.stride_tricks.sliding_window_view(self.data, SPAN)
+        parts = len(a) // 100_000 + 1
+        return all((windows[x] == windows[y]).all() for x, y in zip(np.array_split(a, parts), np.array_split(b, parts)))
 
     def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Length of the common extension at positions ``a`` and ``b``, up to ``SPAN``."""
@@ -190,46 +195,60 @@ def sort_groups(places: np.ndarray, starts: np.ndarray, sizes: np.ndarray, text:
 
 
 def earliest(pieces: list[bytes], keys: np.ndarray, firsts: np.ndarray) -> list[np.ndarray]:
-    """For each string of each stretch, the smallest of ``firsts`` over all stretches that hold it.
+    """For each string of each stretch, the smallest of ``firsts`` over all stretches that hold it."""
+    found, counts = earliest_in_a_row(pieces, keys, firsts)
+    return np.split(found, np.cumsum(counts)[:-1])
+
+
+def earliest_in_a_row(pieces: list[bytes], keys: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`earliest` for the strings of all stretches in one array, and their number in each stretch.
 
     Only stretches with equal ``keys`` are compared with each other, and of their strings
-    only those whose hash another one shares.
+    only those whose hash another one shares. These are dealt by their first eight bytes
+    and then sorted.
     """
     data = np.frombuffer(b"".join(pieces), np.uint8)
     lengths = np.array([len(p) for p in pieces])
     begins, counts = np.cumsum(lengths) - lengths, lengths - SPAN + 1
     _, group, members = np.unique(keys, return_inverse=True, return_counts=True)
-    out = [np.full(n, f) for n, f in zip(counts, firsts)]
+    flat = np.repeat(firsts, counts)
     shared = np.flatnonzero(members[group] > 1)
     if not len(shared):
-        return out
+        return flat, counts
     shared = shared[np.argsort(group[shared], kind="stable")]
     n = counts[shared]
     inner = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
     every, holders = np.repeat(begins[shared], n) + inner, np.repeat(shared, n)
     for base in _BASES:
         text = Suffixes(data, base)
-        twice = text.occur_twice(every)
-        places, of = every[twice], group[holders[twice]]
-        if not len(places):
-            return out
-        starts = np.flatnonzero(np.r_[True, of[1:] != of[:-1]])
-        sizes = np.diff(np.r_[starts, len(of)])
-        order = sort_groups(places, starts, sizes, text)
+        members, heads = text.copies(every)
+        if not len(members):
+            return flat, counts
+        places, sizes = every[members], np.diff(np.r_[heads, len(members)])
+        first = np.repeat(places[heads], sizes)
+        if not text.equal(places, first):
+            continue
+        # Two copies of a string are sorted, and the others follow them.
+        two = np.r_[heads, heads + 1]
+        of, at = group[holders[members[two]]], places[two]
+        lead = sum(data[at + i].astype(np.uint64) << np.uint64(56 - 8 * i) for i in range(8))
+        dealt = np.lexsort((lead, of))
+        at, of, lead = at[dealt], of[dealt], lead[dealt]
+        starts = np.flatnonzero(np.r_[True, (of[1:] != of[:-1]) | (lead[1:] != lead[:-1])])
+        order = sort_groups(at, starts, np.diff(np.r_[starts, len(at)]), text)
         same = text.common(order[:-1], order[1:]) == SPAN
         same[starts[1:] - 1] = False
-        at = np.flatnonzero(same)
-        windows = np.lib.stride_tricks.sliding_window_view(data, SPAN)
-        if all((windows[order[a]] == windows[order[a + 1]]).all() for a in np.array_split(at, len(at) // 100_000 + 1)):
+        if text.equal(order[:-1][same], order[1:][same]):
             break
     else:
         raise RuntimeError("hash collisions under every base")
-    heads = np.flatnonzero(np.r_[True, ~same])
-    owner_of = np.searchsorted(begins, order, "right") - 1
-    least = np.repeat(np.minimum.reduceat(firsts[owner_of], heads), np.diff(np.r_[heads, len(order)]))
-    flat = np.repeat(firsts, counts)
-    flat[(np.cumsum(counts) - counts)[owner_of] + order - begins[owner_of]] = least
-    return np.split(flat, np.cumsum(counts)[:-1])
+    least = np.minimum.reduceat(firsts[holders[members]], heads)
+    by_place = np.argsort(places[two])
+    string = (by_place[np.searchsorted(places[two], order, sorter=by_place)]) % len(heads)
+    classes = np.flatnonzero(np.r_[True, ~same])
+    least[string] = np.repeat(np.minimum.reduceat(least[string], classes), np.diff(np.r_[classes, len(order)]))
+    flat[(np.cumsum(counts) - counts)[holders[members]] + places - begins[holders[members]]] = np.repeat(least, sizes)
+    return flat, counts
 
 
 def _occurrences(shared):
@@ -319,35 +338,39 @@ def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.A
     return who, version, at, pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(who), [None, ends, pa.py_buffer(b"".join(texts))])
 
 
-def _runs(found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of equal values in several arrays: array number, start, length and value."""
-    heads = [np.flatnonzero(np.r_[True, f[1:] != f[:-1]]) for f in found]
-    return (np.repeat(np.arange(len(found)), [len(h) for h in heads]), np.concatenate(heads),
-            np.concatenate([np.diff(np.r_[h, len(f)]) for h, f in zip(heads, found)]),
-            np.concatenate([f[h] for h, f in zip(heads, found)]))
+def _runs(found: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of equal values in arrays of ``counts`` values that follow each other: array number, start, length and value."""
+    begins = np.cumsum(counts) - counts
+    new = np.r_[True, found[1:] != found[:-1]]
+    new[begins] = True
+    heads = np.flatnonzero(new)
+    owner = np.searchsorted(begins, heads, "right") - 1
+    return owner, heads - begins[owner], np.diff(np.r_[heads, len(found)]), found[heads]
+
+
+def repeated_places(table: pa.Table) -> pa.Table:
+    """``who``, ``version``, ``start``, ``stop`` of what an earlier row holds, from all blocks of one part."""
+    who, version, places, texts = _unpacked(table)
+    pieces = texts.dictionary_encode()
+    of, distinct = pieces.indices.to_numpy(), pieces.dictionary.to_pylist()
+    firsts = np.full(len(distinct), _LAST)
+    np.minimum.at(firsts, of, who)
+    begins = np.cumsum([0, *map(len, distinct[:-1])])
+    keys = anchors(np.frombuffer(b"".join(distinct), np.uint8))[begins]
+    piece, skip, n, first = _runs(*earliest_in_a_row(distinct, keys, firsts))
+    begin = np.searchsorted(piece, np.arange(len(firsts) + 1))
+    times = np.diff(begin)[of]
+    row = np.repeat(np.arange(len(of)), times)
+    at = np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times) + begin[of][row]
+    later = first[at] < who[row]
+    row, at = row[later], at[later]
+    start = places[row] + skip[at]
+    return pa.table({"who": who[row], "version": version[row], "start": start, "stop": start + n[at] + SPAN - 1})
 
 
 def _repeats(blocks: DataFrame) -> DataFrame:
-    """``who``, ``version``, ``start``, ``stop`` of what an earlier row holds, for anchors with few stretches."""
-    def run(table: pa.Table) -> pa.Table:
-        who, version, places, texts = _unpacked(table)
-        pieces = texts.dictionary_encode()
-        of, distinct = pieces.indices.to_numpy(), pieces.dictionary.to_pylist()
-        firsts = np.full(len(distinct), _LAST)
-        np.minimum.at(firsts, of, who)
-        begins = np.cumsum([0, *map(len, distinct[:-1])])
-        keys = anchors(np.frombuffer(b"".join(distinct), np.uint8))[begins]
-        piece, skip, n, first = _runs(earliest(distinct, keys, firsts))
-        begin = np.searchsorted(piece, np.arange(len(firsts) + 1))
-        times = np.diff(begin)[of]
-        row = np.repeat(np.arange(len(of)), times)
-        at = np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times) + begin[of][row]
-        later = first[at] < who[row]
-        row, at = row[later], at[later]
-        start = places[row] + skip[at]
-        return pa.table({"who": who[row], "version": version[row], "start": start, "stop": start + n[at] + SPAN - 1})
-
-    return blocks.groupBy("part").applyInArrow(run, "who long, version long, start long, stop long")
+    """Repeated places of all anchors with few stretches."""
+    return blocks.groupBy("part").applyInArrow(repeated_places, "who long, version long, start long, stop long")
 
 
 def _crowded_repeats(places: DataFrame) -> DataFrame:
