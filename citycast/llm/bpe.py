@@ -26,11 +26,11 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Words kept with their ids in each Python worker; about 200 bytes each.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 50_000
 #: Longest word that is kept.
 CACHED_LENGTH = 40
 #: Characters of text encoded, or ids decoded, per Arrow batch sent back.
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 1_000_000
 
 #: White space as Unicode defines it; Python's ``split`` also splits at these four separators.
 _SEPARATORS = regex.compile(r"[\x1c-\x1f]")

@@ -7,7 +7,7 @@ compare what it reports exactly.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,10 +39,8 @@ def once_and_twice(sets: Iterable[set[bytes]], bits: int = FILTER_BITS) -> tuple
     return _packed(once), _packed(twice)
 
 
-def merge(a: tuple[bytes, bytes] | None, b: tuple[bytes, bytes] | None) -> tuple[bytes, bytes] | None:
+def merge(a: tuple[bytes, bytes], b: tuple[bytes, bytes]) -> tuple[bytes, bytes]:
     """Filters of two collections of sets taken together: seen once in both means seen twice."""
-    if a is None or b is None:
-        return a or b
     a1, a2, b1, b2 = (np.frombuffer(x, np.uint64) for x in (*a, *b))
     return (a1 | b1).tobytes(), (a2 | b2 | (a1 & b1)).tobytes()
 
@@ -63,11 +61,37 @@ def slices(batches: Iterable[pa.RecordBatch], rows: int = 1000):
             yield batch.slice(start, rows)
 
 
+def sliced(table: bytes, parts: int = 64) -> pa.RecordBatch:
+    """A task's table in numbered slices of equal size, for :func:`merged`."""
+    size = len(table) // parts
+    return pa.RecordBatch.from_pydict({"slice": range(parts), "part": [table[i * size:(i + 1) * size] for i in range(parts)]})
+
+
+def merged(tables: DataFrame, combine) -> list[bytes]:
+    """Combine all tasks' tables, given as ``tables(slice, part)``, and return the slices in order.
+
+    Every slice is combined in a task of its own, one part after another, so the driver
+    receives one table however many tasks there are.
+    """
+    def join(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, total = None, None
+        for batch in parts:
+            for number, part in zip(batch.column(0).to_pylist(), batch.column(1)):
+                total = part.as_py() if total is None else combine(total, part.as_py())
+        yield pa.RecordBatch.from_pydict({"slice": [number], "part": [total]})
+
+    found = tables.groupBy("slice").applyInArrow(join, "slice long, part binary").toArrow().sort_by("slice")
+    return found["part"].to_pylist()
+
+
 def merged_filters(rows: DataFrame, sets_of, bits: int = FILTER_BITS) -> tuple[bytes, bytes]:
     """Merge every task's filters; ``sets_of(batch)`` yields the sets of keys of an Arrow batch of ``rows``."""
     def build(batches):
-        once, twice = once_and_twice((keys for b in batches for keys in sets_of(b)), bits)
-        yield pa.RecordBatch.from_pydict({"once": [once], "twice": [twice]})
-
-    parts = rows.mapInArrow(build, "once binary, twice binary").rdd.map(lambda r: (bytes(r[0]), bytes(r[1])))
-    return parts.treeAggregate(None, merge, merge) or (bytes(bits // 8), bytes(bits // 8))
+        once, twice = map(sliced, once_and_twice((keys for b in batches for keys in sets_of(b)), bits))
+        yield pa.RecordBatch.from_pydict({"slice": once["slice"], "part": [
+            a.as_py() + b.as_py() for a, b in zip(once["part"], twice["part"])]})
+
+    halves = lambda part: (part[:len(part) // 2], part[len(part) // 2:])
+    found = merged(rows.mapInArrow(build, "slice long, part binary"), lambda a, b: b"".join(merge(halves(a), halves(b))))
+    once, twice = (b"".join(x) for x in zip(*map(halves, found))) if found else (bytes(bits // 8), bytes(bits // 8))
+    return once, twice

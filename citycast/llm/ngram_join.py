@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citycast.llm.components import connected_components
-from citycast.llm.filters import may_hold, merged_filters, slices
+from citycast.llm.filters import may_hold, merged, merged_filters, sliced, slices
 from citycast.llm.store import stored
 
 WORDS = 5
@@ -169,10 +169,9 @@ def ngram_counts(texts: DataFrame, words: int = WORDS) -> bytes:
             for some in _portions(batch.column(0), words):
                 cells = (np.concatenate(some) % np.uint64(COUNT_CELLS)).astype(np.int64)
                 total += np.bincount(cells, minlength=COUNT_CELLS).astype(np.uint32)
-        yield pa.RecordBatch.from_pydict({"counts": [total.tobytes()]})
+        yield sliced(total.tobytes())
 
-    parts = texts.mapInArrow(count, "counts binary").rdd.map(lambda r: bytes(r[0]))
-    return parts.treeAggregate(None, _add_counts, _add_counts) or bytes(4 * COUNT_CELLS)
+    return b"".join(merged(texts.mapInArrow(count, "slice long, part binary"), _add_counts)) or bytes(4 * COUNT_CELLS)
 
 
 def rarest(grams: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
@@ -215,11 +214,11 @@ def _shared_only(prints: DataFrame, centers: DataFrame) -> DataFrame:
         flags = np.zeros(1 << MEETING_BITS, bool)
         for batch in batches:
             flags[place(batch.column(0).to_numpy())] = True
-        yield pa.RecordBatch.from_pydict({"bits": [np.packbits(flags).tobytes()]})
+        yield sliced(np.packbits(flags).tobytes())
 
-    either = lambda a, b: (np.frombuffer(a, np.uint8) | np.frombuffer(b, np.uint8)).tobytes() if a and b else a or b
-    marks = centers.select("gram").mapInArrow(mark, "bits binary").rdd.map(lambda r: bytes(r[0]))
-    bits = marks.treeAggregate(None, either, either) or bytes((1 << MEETING_BITS) // 8)
+    either = lambda a, b: (np.frombuffer(a, np.uint8) | np.frombuffer(b, np.uint8)).tobytes()
+    marks = centers.select("gram").mapInArrow(mark, "slice long, part binary")
+    bits = b"".join(merged(marks, either)) or bytes((1 << MEETING_BITS) // 8)
     shared = prints.sparkSession.sparkContext.broadcast(bits)
 
     def keep(batches):
