@@ -20,7 +20,7 @@ from citycast.operators import loading
 from citycast.operators import populations
 from citycast.operators import responses as R
 from citycast.operators import weather
-from citycast.plans import loads
+from citycast.plans import live, loads
 from citycast.session import accept_repeated_keys, new_table_name, new_work_path, read_table, stored
 from citycast.sinks import files, jdbc
 from citycast.sinks import tables as sinks
@@ -433,20 +433,9 @@ def append_atomic(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_latest_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Merge every forecast entry into a keyed table, keeping the latest fetch per slot."""
-    columns = [("city", S.T.StringType()), ("country", S.T.StringType()),
-               ("hour", S.T.StringType()), ("response_id", S.T.LongType()),
-               ("fetched_at", S.T.TimestampType()), ("temperature", S.T.DoubleType()),
-               ("windspeed", S.T.DoubleType()), ("weathercode", S.T.IntegerType()),
-               ("continent", S.T.StringType()), ("entry_pos", S.T.IntegerType()),
-               ("date", S.T.StringType())]
-    target = _new_table(spark, "latest", columns, partition_by=("date",))
-    batch = full_rows(spark, root, extra=("fetched_at",)).select(*S.names(columns))
-    key = ["city", "country", "date", "hour"]
-    order = [F.col("fetched_at"), F.col("response_id"), -F.col("entry_pos")]
-    sinks.merge_latest(batch, target, key, order, "date")
-    return spark.table(target).select("city", "country", "date", "hour", "response_id",
-                                      "fetched_at", "temperature", "windspeed", "weathercode",
-                                      "continent")
+    target = _new_table(spark, "latest", appends.LATEST_TARGET, partition_by=("date",))
+    appends.merge_latest_forecasts(full_rows(spark, root, extra=("fetched_at",)), target)
+    return appends.latest_forecasts(spark, target)
 
 
 # ------------------------------------------------------------------ loads
@@ -470,25 +459,33 @@ def basic_forecast_load(spark: SparkSession, root: str, n: int | None = 1) -> Da
                                                     new_work_path(spark, "tables/basic"), n))
 
 
-def enriched_forecast_load(spark: SparkSession, root: str) -> DataFrame:
-    """Daily enriched load of every country, staged as CSV and bulk-loaded by file."""
+def _enriched_load(spark, land):
     name = new_table_name("citycast_enriched")
-    run = loads.enriched_forecast_load(_landing(spark, root), name,
+    run = loads.enriched_forecast_load(land, name,
                                        new_work_path(spark, "stage/enriched"),
                                        new_work_path(spark, "tables/enriched"))
     return _loaded(spark, run)
 
 
-def full_forecast_load(spark: SparkSession, root: str) -> DataFrame:
-    """Daily full load of routed cities, staged per continent and bulk-loaded by row."""
+def enriched_forecast_load(spark: SparkSession, root: str) -> DataFrame:
+    """Daily enriched load of every country, staged as CSV and bulk-loaded by file."""
+    return _enriched_load(spark, _landing(spark, root))
+
+
+def _full_load(spark, land):
     run = loads.full_forecast_load(
-        _landing(spark, root), new_table_name("citycast_full"),
+        land, new_table_name("citycast_full"),
         new_table_name("citycast_full_rejects"), new_table_name("citycast_full_quarantine"),
         new_work_path(spark, "stage/full"), new_work_path(spark, "tables/full"),
         new_work_path(spark, "tables/full_rejects"), new_work_path(spark, "tables/full_quarantine"))
     return _loaded(spark, run)
 
 
+def full_forecast_load(spark: SparkSession, root: str) -> DataFrame:
+    """Daily full load of routed cities, staged per continent and bulk-loaded by row."""
+    return _full_load(spark, _landing(spark, root))
+
+
 def reload_runs(spark: SparkSession, root: str) -> DataFrame:
     """Full load of every run from what landed on its day, then again for runs with late responses."""
     target = _new_table(spark, "reloaded", S.FULL_COLUMNS + [("run_date", S.T.DateType())], ("run_date",))
@@ -580,6 +577,16 @@ def stream_basic_forecast(spark: SparkSession, root: str, target: str | None = N
                       "windspeed", "winddirection", "weathercode")
 
 
+def stream_latest_forecast(spark: SparkSession, root: str, target: str | None = None, folder: str | None = None) -> DataFrame:
+    """Stream landed responses into the keyed table of newest forecasts, which can be read meanwhile."""
+    target = target or new_table_name("citycast_stream_latest")
+    folder = folder or new_work_path(spark, "streams/stream_latest")
+    ensure_table(spark, target, appends.LATEST_TARGET, f"{folder}/table", ("date",))
+    stream = appends.landed_responses(spark, f"{root}/forecast_responses.parquet", STREAM_FILES_PER_BATCH)
+    appends.merge_stream(stream, tables.scan_continent_codes(spark, root), target, f"{folder}/progress")
+    return appends.latest_forecasts(spark, target)
+
+
 # ---------------------------------------------------------------- fetching
 
 # Where fetch jobs send requests unless the session names a service: a closed
@@ -603,29 +610,38 @@ def http_fetch(spark: SparkSession, root: str) -> DataFrame:
     """Fetch the forecast of every listed city row and store the responses once.
 
     The service and key come from the session settings ``citycast.fetch.baseUrl``
-    and ``citycast.forecast.apiKey``.
+    and ``citycast.forecast.apiKey``; ``citycast.fetch.pause`` sets the seconds between requests.
     """
     base, key = _fetch_conf(spark)
-    requests = forecast_requests(spark, root, S.FULL_COUNT)
-    fetched = http.http_fetch(requests, base, key, require_key=False, min_interval_s=0.0,
-                              timeout_s=5.0)
-    path = new_work_path(spark, "landing/forecast_fetches")
-    fetched.write.parquet(path)
-    return spark.read.parquet(path)
+    requests = stored(forecast_requests(spark, root, S.FULL_COUNT))
+    fetched = http.http_fetch(requests, base, key, require_key=False,
+                              min_interval_s=float(spark.conf.get("citycast.fetch.pause", "0")), timeout_s=5.0,
+                              parallelism=1 + requests.count() // live.TASK_REQUESTS)
+    return stored(fetched, "landing/forecast_fetches")
 
 
 def live_daily_run(spark: SparkSession, root: str) -> DataFrame:
-    """Fetch today's index page, its countries' city pages and their forecasts, then load.
+    """Fetch today's index page, its first country's city page and their forecasts, then load.
 
-    Fetched pages and responses are stored next to the stored landing tables,
-    and the basic load runs over both. A run whose index fetch fails fetches
-    nothing else; forecast requests need an API key.
+    The basic load runs over the fetched and the stored landing tables. A run whose
+    index fetch fails fetches nothing else; forecast requests need an API key.
     """
-    base, key = _fetch_conf(spark)
-    return loads.live_daily_run(_landing(spark, root), base, key,
-                                new_work_path(spark, "landing/live"),
-                                new_table_name("citycast_live_basic"),
-                                new_work_path(spark, "tables/live_basic"))
+    land = _landing(spark, root)
+    run = live.fetch_run(land, *_fetch_conf(spark), new_work_path(spark, "landing/live"), 1, S.CORE_COUNT, live.today())
+    return loads.basic_forecast_load(live.with_run(land, run), new_table_name("citycast_live_basic"),
+                                     new_work_path(spark, "tables/live_basic")).rows
+
+
+def live_bulk_load(spark: SparkSession, root: str, layout: str = "full", landing_path: str | None = None) -> DataFrame:
+    """Fetch all countries' cities of today and their forecasts, then run the full or the enriched load.
+
+    The full load asks for one continent after another. With the ``landing_path`` of a run
+    that broke off, only what it lacks is fetched.
+    """
+    land, full = _landing(spark, root), layout == "full"
+    run = live.fetch_run(land, *_fetch_conf(spark), landing_path or new_work_path(spark, "landing/live"), None,
+                         S.FULL_COUNT if full else S.CORE_COUNT, live.today(), by_continent=full, attempts=4)
+    return _full_load(spark, live.with_run(land, run)) if full else _enriched_load(spark, live.with_run(land, run))
 
 
 # ---------------------------------------------------------------- reports

@@ -17,7 +17,7 @@ from functools import partial
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,7 +68,17 @@ def urllib_get(url: str, timeout_s: float):
         return None, None, f"{type(e).__name__}: {e}"
 
 
-def _fetch_batches(batches, base_url, api_key, pause_s, timeout_s, transport, passthrough):
+def worth_retrying(status):
+    """Whether a later request may be answered: no answer, too many requests, or a server's own failure.
+
+    Takes a column, or a number or None.
+    """
+    if isinstance(status, Column):
+        return status.isNull() | (status == 429) | (status >= 500)
+    return status is None or status == 429 or status >= 500
+
+
+def _fetch_batches(batches, base_url, api_key, pause_s, timeout_s, transport, passthrough, attempts, backoff_s):
     get = transport or urllib_get
     last = None
     for pdf in batches:
@@ -79,15 +89,19 @@ def _fetch_batches(batches, base_url, api_key, pause_s, timeout_s, transport, pa
             if api_key:
                 query["appid"] = api_key
             url = base_url.rstrip("/") + path + ("?" + urllib.parse.urlencode(query) if query else "")
-            if last is not None and pause_s > 0:
-                wait = pause_s - (time.monotonic() - last)
-                if wait > 0:
-                    time.sleep(wait)
-            last = time.monotonic()
-            try:
-                s, b, e = get(url, timeout_s)
-            except Exception as exc:
-                s, b, e = None, None, f"{type(exc).__name__}: {exc}"
+            for attempt in range(attempts):
+                pause = backoff_s * 2 ** (attempt - 1) if attempt else 0.0
+                if last is not None:
+                    pause = max(pause, pause_s - (time.monotonic() - last))
+                if pause > 0:
+                    time.sleep(pause)
+                last = time.monotonic()
+                try:
+                    s, b, e = get(url, timeout_s)
+                except Exception as exc:
+                    s, b, e = None, None, f"{type(exc).__name__}: {exc}"
+                if not worth_retrying(s):
+                    break
             if e and api_key:
                 e = e.replace(api_key, "***")
             status.append(s)
@@ -100,11 +114,12 @@ def _fetch_batches(batches, base_url, api_key, pause_s, timeout_s, transport, pa
 
 def http_fetch(requests: DataFrame, base_url: str, api_key: str | None = None,
                require_key: bool = False, min_interval_s: float = 0.0, parallelism: int = 8,
-               timeout_s: float = 30.0, transport=None) -> DataFrame:
+               timeout_s: float = 30.0, transport=None, attempts: int = 1, backoff_s: float = 1.0) -> DataFrame:
     """GET every request row on ``parallelism`` tasks, at most one request per ``min_interval_s``.
 
     Each task spaces its own requests by ``parallelism * min_interval_s``, so the
-    tasks together keep the overall pace. Output: the request's columns other
+    tasks together keep the overall pace. A request that may be answered later is sent
+    up to ``attempts`` times, after ``backoff_s`` seconds and then twice as long each time. Output: the request's columns other
     than path and params, then status (null on a transport failure), body,
     error and fetched_at. A missing key fails before any request when
     ``require_key`` is set.
@@ -115,5 +130,5 @@ def http_fetch(requests: DataFrame, base_url: str, api_key: str | None = None,
     schema = T.StructType([requests.schema[c] for c in passthrough] + RESPONSE_FIELDS)
     fetch = partial(_fetch_batches, base_url=base_url, api_key=api_key,
                     pause_s=min_interval_s * parallelism, timeout_s=timeout_s,
-                    transport=transport, passthrough=passthrough)
+                    transport=transport, passthrough=passthrough, attempts=attempts, backoff_s=backoff_s)
     return requests.repartition(parallelism).mapInPandas(fetch, schema)

@@ -21,7 +21,7 @@ from citycast import schemas as S
 from citycast.operators import documents as docs
 from citycast.operators.responses import filter_responses
 from citycast.session import accept_repeated_keys
-from citycast.sinks.tables import ensure_table
+from citycast.sinks.tables import ensure_table, merge_latest
 
 
 def landed_responses(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
@@ -114,3 +114,36 @@ def incremental_append(spark: SparkSession, stream: DataFrame,
     run_once_each(stream, transform, target, checkpoint)
     spark.catalog.refreshTable(target)
     return spark.table(target)
+
+
+LATEST_TARGET = [("city", S.T.StringType()), ("country", S.T.StringType()), ("hour", S.T.StringType()),
+                 ("response_id", S.T.LongType()), ("fetched_at", S.T.TimestampType()), ("temperature", S.T.DoubleType()),
+                 ("windspeed", S.T.DoubleType()), ("weathercode", S.T.IntegerType()), ("continent", S.T.StringType()),
+                 ("entry_pos", S.T.IntegerType()), ("date", S.T.StringType())]
+
+
+def merge_latest_forecasts(rows: DataFrame, target: str) -> None:
+    """Merge full forecast rows with fetched_at into ``target``, one row per city, country, date and hour."""
+    merge_latest(rows.select(*S.names(LATEST_TARGET)), target, ["city", "country", "date", "hour"],
+                 [F.col("fetched_at"), F.col("response_id"), -F.col("entry_pos")], "date")
+
+
+def merge_stream(stream: DataFrame, codes: DataFrame, target: str, checkpoint: str) -> None:
+    """Merge landed responses into ``target`` until all input is consumed.
+
+    Merging is the same in any order and changes nothing the second time, so late
+    and repeated responses and batches replayed after a failure need no state of their own.
+    """
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        served = filter_responses(batch)
+        merge_latest_forecasts(docs.flatten_full(served, codes, S.FULL_COUNT, extra=("fetched_at",)), target)
+
+    (stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
+
+
+def latest_forecasts(spark: SparkSession, target: str) -> DataFrame:
+    """The newest forecasts that ``target`` holds."""
+    spark.catalog.refreshTable(target)
+    return spark.table(target).select("city", "country", "date", "hour", "response_id", "fetched_at", "temperature",
+                                      "windspeed", "weathercode", "continent")
