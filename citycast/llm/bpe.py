@@ -26,7 +26,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Words kept with their ids in each Python worker; about 200 bytes each.
-CACHED_WORDS = 50_000
+CACHED_WORDS = 80_000
 #: Longest word that is kept.
 CACHED_LENGTH = 40
 #: Characters of text encoded, or ids decoded, per Arrow batch sent back.
@@ -125,16 +125,19 @@ class BytePairCoder:
 
 
 class _WordIds(dict):
-    """Ids by word; starts anew when full."""
+    """Ids by word. When half of all words that may be kept are here, they become the old half, and words still in use come back."""
 
     def __init__(self, coder: BytePairCoder):
         super().__init__()
-        self.coder = coder
+        self.coder, self.old = coder, {}
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.coder.encode_word(word)
+        ids = self.old.get(word)
+        if ids is None:
+            ids = self.coder.encode_word(word)
         if len(word) <= CACHED_LENGTH:
-            if len(self) >= CACHED_WORDS:
+            if len(self) >= CACHED_WORDS // 2:
+                self.old = dict(self)
                 self.clear()
             self[word] = ids
         return ids
