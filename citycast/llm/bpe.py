@@ -26,7 +26,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Words kept with their ids in each Python worker; about 200 bytes each.
-CACHED_WORDS = 80_000
+CACHED_WORDS = 200_000
 #: Longest word that is kept.
 CACHED_LENGTH = 40
 #: Characters of text encoded, or ids decoded, per Arrow batch sent back.
@@ -74,24 +74,25 @@ class BytePairCoder:
 
     def merge_symbols(self, ids: list[int]) -> list[int]:
         """Apply the merges to one word's symbols, best rank first, leftmost first among equals."""
-        n, merges = len(ids), self.merges
+        n, merge = len(ids), self.merges.get
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        queue = [(*found, i, ids[i], ids[i + 1]) for i in range(n - 1) if (found := merges.get((ids[i], ids[i + 1])))]
-        queue = [(rank, i, made, a, b) for rank, made, i, a, b in queue]
+        # A queued merge is one number, its rank and then its place; a rank belongs to one pair only.
+        queue = [found[0] * n + i for i, pair in enumerate(zip(ids, ids[1:])) if (found := merge(pair))]
         heapify(queue)
         while queue:
-            _, i, made, a, b = heappop(queue)
+            rank, i = divmod(heappop(queue), n)
             j = after[i]
-            if ids[i] != a or j >= n or ids[j] != b:
+            if j >= n or not (found := merge((ids[i], ids[j]))) or found[0] != rank:
                 continue
+            made = found[1]
             ids[i], ids[j] = made, -1
             after[i] = k = after[j]
             if k < n:
                 before[k] = i
-                if found := merges.get((made, ids[k])):
-                    heappush(queue, (found[0], i, found[1], made, ids[k]))
-            if (h := before[i]) >= 0 and (found := merges.get((ids[h], made))):
-                heappush(queue, (found[0], h, found[1], ids[h], made))
+                if found := merge((made, ids[k])):
+                    heappush(queue, found[0] * n + i)
+            if (h := before[i]) >= 0 and (found := merge((ids[h], made))):
+                heappush(queue, found[0] * n + h)
         return [i for i in ids if i >= 0]
 
     def encode_word(self, word: str) -> bytes:
