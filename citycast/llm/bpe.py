@@ -26,7 +26,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Words kept with their ids in each Python worker; about 200 bytes each.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 600_000
 #: Longest word that is kept.
 CACHED_LENGTH = 40
 #: Characters of text encoded, or ids decoded, per Arrow batch sent back.
@@ -47,8 +47,8 @@ def _byte_symbols() -> list[str]:
 class BytePairCoder:
     """Encoder and decoder of one vocabulary; remembers the ids of recent words."""
 
-    def __init__(self, definition: str):
-        self.definition = definition
+    def __init__(self, definition: str, cached_words: int = CACHED_WORDS):
+        self.definition, self.cached_words = definition, cached_words
         spec = json.loads(definition)
         model = spec["model"]
         vocab: dict[str, int] = dict(model["vocab"])
@@ -70,7 +70,7 @@ class BytePairCoder:
         self.words = _WordIds(self)
 
     def __reduce__(self):
-        return BytePairCoder, (self.definition,)
+        return BytePairCoder, (self.definition, self.cached_words)
 
     def merge_symbols(self, ids: list[int]) -> list[int]:
         """Apply the merges to one word's symbols, best rank first, leftmost first among equals."""
@@ -137,17 +137,20 @@ class _WordIds(dict):
         if ids is None:
             ids = self.coder.encode_word(word)
         if len(word) <= CACHED_LENGTH:
-            if len(self) >= CACHED_WORDS // 2:
+            if len(self) >= self.coder.cached_words // 2:
                 self.old = dict(self)
                 self.clear()
             self[word] = ids
         return ids
 
 
-def load_coder(folder: str | None = None, name: str = VOCABULARY_FILE) -> BytePairCoder:
-    """Read a vocabulary file on the driver; ``folder`` defaults to the ``TOKENIZER_DIR`` variable."""
+def load_coder(folder: str | None = None, name: str = VOCABULARY_FILE, cached_words: int = CACHED_WORDS) -> BytePairCoder:
+    """Read a vocabulary file on the driver; ``folder`` defaults to the ``TOKENIZER_DIR`` variable.
+
+    Fewer ``cached_words`` save memory in each Python worker and take more time.
+    """
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
-        return BytePairCoder(f.read())
+        return BytePairCoder(f.read(), cached_words)
 
 
 def _runs(sizes, most: int):
