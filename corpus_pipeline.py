@@ -16,6 +16,8 @@ from citycast.session import read_table
 
 #: Most readings of a small source in the mix.
 MAX_PASSES = 2.0
+#: Words kept with their ids in each Python worker, which still holds memory of earlier stages.
+CACHED_WORDS = 200_000
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,7 +47,7 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def tokenized(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document and the text that they decode to, with its place in the mix."""
-    coded = bpe.encode_texts(docs, bpe.load_coder(), decoded_col="decoded", keep=("mix_pass", "mix_order"))
+    coded = bpe.encode_texts(docs, bpe.load_coder(cached_words=CACHED_WORDS), decoded_col="decoded", keep=("mix_pass", "mix_order"))
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "decoded", "mix_pass", "mix_order")
 
 
