@@ -26,7 +26,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Words kept with their ids in each Python worker; about 200 bytes each.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 200_000
 #: Longest word that is kept.
 CACHED_LENGTH = 40
 #: Characters of text encoded, or ids decoded, per Arrow batch sent back.
@@ -126,20 +126,29 @@ class BytePairCoder:
 
 
 class _WordIds(dict):
-    """Ids by word. When half of all words that may be kept are here, they become the old half, and words still in use come back."""
+    """Ids by word, from the second time that a word comes.
+
+    When half of all words that may be kept are here, they become the old half, and words still in use come back.
+    """
 
     def __init__(self, coder: BytePairCoder):
         super().__init__()
         self.coder, self.old = coder, {}
+        self.met = bytearray(1 << 20)
 
     def __missing__(self, word: str) -> bytes:
         ids = self.old.get(word)
         if ids is None:
             ids = self.coder.encode_word(word)
+            mark = hash(word) % len(self.met)
+            if not self.met[mark]:
+                self.met[mark] = 1
+                return ids
         if len(word) <= CACHED_LENGTH:
             if len(self) >= self.coder.cached_words // 2:
                 self.old = dict(self)
                 self.clear()
+                self.met = bytearray(len(self.met))
             self[word] = ids
         return ids
 
