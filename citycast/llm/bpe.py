@@ -26,7 +26,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Words kept with their ids in each Python worker; about 200 bytes each.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 300_000
 #: Longest word that is kept.
 CACHED_LENGTH = 40
 #: Characters of text encoded, or ids decoded, per Arrow batch sent back.
@@ -67,6 +67,7 @@ class BytePairCoder:
         self.special = special
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
         self.pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.whole_words = r"|[\p{L}]+|" in self.pieces.pattern  # letters alone are never cut
         self.words = _WordIds(self)
 
     def __reduce__(self):
@@ -98,7 +99,7 @@ class BytePairCoder:
     def encode_word(self, word: str) -> bytes:
         """Ids of one normalised run without white space, as 32-bit integers."""
         out = []
-        for piece in self.pieces.findall(word):
+        for piece in [word] if self.whole_words and word.isalpha() else self.pieces.findall(word):
             raw = piece.encode("utf-8", "surrogatepass")
             ids = [*(self.inner[b] for b in raw[:-1]), self.final[raw[-1]]]
             out += self.merge_symbols([i for i in ids if i is not None])
