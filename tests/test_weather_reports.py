@@ -6,7 +6,6 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from citycast import jobs
 from citycast.operators import populations
