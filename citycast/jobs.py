@@ -16,11 +16,13 @@ from citycast.functions import text as X
 from citycast.operators import diagnostics as D
 from citycast.operators import documents as docs
 from citycast.operators import geography as G
+from citycast.operators import gaps
 from citycast.operators import loading
 from citycast.operators import populations
+from citycast.operators import profiles
 from citycast.operators import responses as R
 from citycast.operators import weather
-from citycast.plans import live, loads
+from citycast.plans import live, loads, star
 from citycast.session import accept_repeated_keys, new_table_name, new_work_path, read_table, stored
 from citycast.sinks import files, jdbc
 from citycast.sinks import tables as sinks
@@ -671,6 +673,37 @@ def forecast_revisions(spark: SparkSession, root: str) -> DataFrame:
     return weather.forecast_revisions(_all_forecasts(spark, root))
 
 
+def weather_spells(spark: SparkSession, root: str) -> DataFrame:
+    """When each city's rain, snow or clear sky begins and ends."""
+    return weather.weather_spells(_all_forecasts(spark, root))
+
+
+def fill_missing_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Earlier forecasts for listed cities that a run has none for; those still without go to a table."""
+    filled = gaps.fill_missing_forecasts(listed_cities(spark, root), _all_forecasts(spark, root))
+    _quarantine(spark, "open_holes", filled.still_open)
+    return filled.rows
+
+
+def forecast_star_schema(spark: SparkSession, root: str) -> DataFrame:
+    """The city dimension of a new pair of tables: newest forecasts, and the cities they are for."""
+    dimension = _new_table(spark, "cities", star.CITY_DIMENSION)
+    facts = _new_table(spark, "facts", star.FORECAST_FACTS)
+    star.build_star(_all_forecasts(spark, root), city_population_history(spark, root),
+                    read_table(spark, root, "country_stats"), dimension, facts)
+    return spark.table(dimension)
+
+
+def forecast_profile_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Range, nulls and variety of every full forecast column per run, to notice changed units or blanks."""
+    return profiles.forecast_profile(full_rows(spark, root, extra=("run_date",)))
+
+
+def forecast_field_history(spark: SparkSession, root: str) -> DataFrame:
+    """Which fields forecast documents hold, of which types and since when."""
+    return profiles.field_history(_served(spark, root, "run_date"))
+
+
 def forecast_coverage_by_run(spark: SparkSession, root: str) -> DataFrame:
     """How complete each run's load is, from listed countries to cities with forecast rows."""
     city_rows = stored(listed_cities(spark, root))
