@@ -16,11 +16,12 @@ import hashlib
 import re
 import struct
 import uuid
+from datetime import datetime, timezone
 
 import pyarrow as pa
 import zstandard
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citycast.llm.store import stored
@@ -124,18 +125,20 @@ def seek_table(bundle: pa.NativeFile) -> list[tuple[int, int, int]]:
 
 
 def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-                  min_revisit_bytes: int = MIN_REVISIT_BYTES, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
+                  min_revisit_bytes: int = MIN_REVISIT_BYTES, date: str | None = None) -> DataFrame:
     """Write one record per row of ``pages`` into bundles under ``folder`` and return the index.
 
     Ids are whole numbers; a null id is written as an empty one. A null page is an empty payload; a null
-    url is left out. Payloads of at least ``min_revisit_bytes`` are compared by
-    digest; rows that repeat the largest id of their group are all responses.
+    url is left out. ``date`` is when the pages were fetched, such as 2026-06-01T00:00:00Z; by default it is
+    the time of this call. Payloads of at least ``min_revisit_bytes`` are compared by SHA-256;
+    rows that repeat the largest id of their group are all responses.
     Each attempt of a task writes files of its own and only finished attempts
     enter the index, so retried tasks leave no wrong records.
     """
+    date = date or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"),
                         F.coalesce(F.col(html_col), F.lit("")).alias("html"))
-    digest = F.when(F.octet_length("html") >= min_revisit_bytes, F.sha1("html"))
+    digest = F.when(F.octet_length("html") >= min_revisit_bytes, F.sha2("html", 256))
     groups = stored(rows.select("id", digest.alias("same")).filter("same is not null").groupBy("same")
                     .agg(F.max("id").alias("kept"), F.count(F.lit(1)).alias("n")).filter("n > 1")
                     .select("same", "kept"), "page_copies")
@@ -164,6 +167,38 @@ def _index_rows(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
 
+def _record_places(frame: bytes):
+    """Id, place and length of each record of an unpacked frame."""
+    at = 0
+    while at < len(frame):
+        head = frame.index(b"\r\n\r\n", at)
+        fields = dict(line.split(b": ", 1) for line in frame[at:head].split(b"\r\n")[1:])
+        end = head + 4 + int(fields[b"Content-Length"]) + 4
+        number = fields[b"WARC-Record-ID"][len("<urn:page:"):-1]
+        yield int(number) if number else None, at, end - at
+        at = end
+
+
+def index_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The index of an archive whose own index is lost, made anew from the bundles' seek tables.
+
+    It lists every closed bundle of the folder, so records of a task that was repeated
+    after closing a bundle are listed twice. A bundle that was never closed fails the job.
+    """
+    def find(batches):
+        system, root = open_folder(folder)
+        for batch in batches:
+            for name in batch.column(0).to_pylist():
+                with system.open_input_file(f"{root}/{name}") as f:
+                    for number, (start, packed, _) in enumerate(seek_table(f)):
+                        f.seek(start)
+                        frame = zstandard.ZstdDecompressor().decompress(f.read(packed))
+                        yield _index_rows([(i, name, number, start, packed, at, n) for i, at, n in _record_places(frame)])
+
+    bundles = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(folder)
+    return bundles.select(F.element_at(F.split("path", "/"), -1)).mapInArrow(find, INDEX)
+
+
 def read_archive(index: DataFrame, folder: str, task_bytes: int = 32 << 20) -> DataFrame:
     """Read the records that ``index`` lists, each frame once.
 

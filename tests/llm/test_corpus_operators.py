@@ -248,6 +248,23 @@ def test_archive_round_trip(spark, scratch):
     assert [r.record_id for r in warc.read_archive(index.filter("record_id = 7"), f"{scratch}/archive").collect()] == [7]
 
 
+def test_archive_index_made_anew_from_its_bundles(spark, scratch):
+    rows = [(i, "http://example.org/a b", text) for i, text in enumerate([None, "", "\r\n\r\n", "é" * 700_000, "x", "y" * 1_500_000, "z", "z"])]
+    pages = spark.createDataFrame([*rows, (None, None, "lost"), (4, None, "x")], "page_id long, url string, html string")
+    folder = f"{scratch}/archive"
+    index = warc.write_archive(pages.coalesce(1), folder)
+    found = warc.index_archive(spark, folder)
+    listed = sorted(map(str, index.collect()))
+    assert len(listed) == 10 and sorted(map(str, found.collect())) == listed
+    assert found.select("frame").distinct().count() > 1
+    assert warc.read_archive(found.filter("record_id = 3"), folder).first().payload.decode() == rows[3][2]
+
+
+def test_archive_of_no_pages(spark, scratch):
+    index = warc.write_archive(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/archive")
+    assert warc.read_archive(index, f"{scratch}/archive").collect() == []
+
+
 def test_languages_of_held_out_texts(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     model = language_id.learn_languages(docs.filter("doc_id % 4 <> 2"))
